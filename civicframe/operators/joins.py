@@ -1,0 +1,30 @@
+"""Joins against dimension tables, with a broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is shipped to every task; beyond it
+# the join is left to the planner (sort-merge, or a broadcast chosen by
+# adaptive execution from measured sizes).
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: Sequence[str] | Column | list[Column],
+    how: str = "left",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join facts to a dimension, broadcasting the dimension only when it is proven small."""
+    side = F.broadcast(dim) if is_small(dim, max_rows) else dim
+    return facts.join(side, on, how)
