@@ -65,3 +65,31 @@ def sorted_options(df: DataFrame, column: str, label: str = "label", value: str
     distinct = df.where(F.col(column).isNotNull()).select(F.col(column).alias(value)).distinct()
     ranked = rank_within(distinct, [], [F.col(value).asc()])
     return ranked.select(F.col("position").cast("int"), F.col(value).alias(label), F.col(value))
+
+
+def distinct_page(
+    df: DataFrame, order: Sequence[str], limit: int, offset: int = 0, name: str = "position"
+) -> DataFrame:
+    """One page of the distinct rows of ``df`` ordered by the (non-null) columns ``order``.
+
+    Removing repeats from a whole table only to show a few rows would
+    shuffle the table. Instead every partition keeps its first
+    ``offset + limit`` distinct rows in ``mapInPandas`` (any row of the global
+    page is among the first distinct rows of its own partition), and only
+    those candidates are deduplicated, sorted and paged.
+    """
+    k = offset + limit
+    cols = list(order)
+
+    def first_distinct(batches):
+        import pandas as pd
+
+        best = None
+        for batch in batches:
+            pool = batch if best is None else pd.concat([best, batch], ignore_index=True)
+            best = pool.drop_duplicates().sort_values(cols, kind="mergesort").head(k)
+        if best is not None:
+            yield best
+
+    candidates = df.mapInPandas(first_distinct, df.schema)
+    return page_rows(candidates.dropDuplicates(), [F.col(c).asc() for c in cols], limit, offset, name)
