@@ -12,6 +12,7 @@ a group holding a third of the table from becoming one huge task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,4 +151,6 @@ def heavy_hitters(df: DataFrame, by: Sequence[str], item: str, min_share: float,
     """
     counts = df.groupBy(*by, item).agg(F.count(F.lit(1)).alias(count_name))
     totals = counts.withColumn("_group_total", F.sum(count_name).over(Window.partitionBy(*by)))
-    return totals.where(F.col(count_name) >= F.lit(min_share) * F.col("_group_total")).drop("_group_total")
+    # The share is a decimal literal so the threshold is exact (0.01 * 300 is 3, not 3.0000000000000004).
+    threshold = F.lit(Decimal(repr(min_share))) * F.col("_group_total")
+    return totals.where(F.col(count_name) >= threshold).drop("_group_total")
