@@ -20,31 +20,37 @@ def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _smallest_distinct(df: DataFrame, k: int) -> dict[str, list]:
-    """The ``k`` smallest distinct non-null values of every column.
+def _column_facts(df: DataFrame, k: int) -> tuple[dict[str, int], dict[str, list]]:
+    """Null counts and the ``k`` smallest distinct non-null values of every column.
 
-    Runs ``k`` global aggregates: each takes, for every column at once, the
-    minimum above the previous round's minimum. Each round is one scan with
-    partial aggregation and a one-row result; no value set is collected.
+    Runs ``k`` global aggregates over the table. The first counts nulls and
+    takes every column's minimum; each later one takes, for every column at
+    once, the minimum above the previous round's. Each round is one scan with
+    partial aggregation and a one-row result, so no value set is collected.
     """
     found: dict[str, list] = {c: [] for c in df.columns}
-    for _ in range(k):
+    nulls: dict[str, int] = {}
+    for round_ in range(k):
         aggs = []
-        for c in df.columns:
+        for i, c in enumerate(df.columns):
             col = F.col(c)
             if found[c]:
                 col = F.when(F.col(c) > F.lit(found[c][-1]), F.col(c))
-            aggs.append(F.min(col).alias(c))
+            aggs.append(F.min(col).alias(f"m{i}"))
+            if round_ == 0:
+                aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
         row = df.agg(*aggs).collect()[0]
         progressed = False
-        for c in df.columns:
-            v = row[c]
-            if v is not None and (not found[c] or v != found[c][-1]):
+        for i, c in enumerate(df.columns):
+            if round_ == 0:
+                nulls[c] = row[f"n{i}"]
+            v = row[f"m{i}"]
+            if v is not None and (round_ == 0 or found[c]) and len(found[c]) == round_:
                 found[c].append(v)
                 progressed = True
         if not progressed:
             break
-    return found
+    return nulls, found
 
 
 def table_structure(spark: SparkSession, tables: Mapping[str, DataFrame], n_examples: int = 3) -> DataFrame:
@@ -52,30 +58,26 @@ def table_structure(spark: SparkSession, tables: Mapping[str, DataFrame], n_exam
 
     ``data_type`` is the lower-case SQL type name; ``n_null`` counts nulls
     (NaN is a value); ``examples`` holds up to ``n_examples`` smallest
-    distinct non-null values, ascending by value, as text.
+    distinct non-null values, ascending by value, as text. The result has one
+    row per column, built from the few values the aggregates return.
     """
-    parts = []
+    rows = []
     for name, df in tables.items():
-        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
-        examples = _smallest_distinct(df, n_examples)
-        rows = []
+        nulls, examples = _column_facts(df, n_examples)
         for pos, field in enumerate(df.schema.fields, start=1):
-            vals = examples[field.name]
-            rows.append((name, pos, field.name, field.dataType.simpleString(), vals))
-        meta = spark.createDataFrame(
-            [(t, p, c, d) for t, p, c, d, _ in rows],
-            "table_name string, position int, column_name string, data_type string",
-        )
-        ex_cols = [
-            F.array(*[F.lit(v).cast("string") for v in vals]).cast("array<string>").alias(c)
-            for (_, _, c, _, vals) in rows
-        ]
-        ex_row = spark.range(1).select(*ex_cols)
-        stacked_nulls = nulls.unpivot([], df.columns, "column_name", "n_null")
-        stacked_ex = ex_row.unpivot([], df.columns, "column_name", "examples")
-        parts.append(
-            meta.join(stacked_nulls, "column_name").join(stacked_ex, "column_name").select(
-                "table_name", "position", "column_name", "data_type", "n_null", "examples"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+            rows.append((name, pos, field.name, field.dataType.simpleString(), nulls[field.name], examples[field.name]))
+    meta = spark.createDataFrame(
+        [(t, p, c, d, n) for t, p, c, d, n, _ in rows],
+        "table_name string, position int, column_name string, data_type string, n_null bigint",
+    )
+    # Examples keep their original types until cast to text by Spark, so
+    # timestamps and doubles print the way Spark prints them.
+    texts = []
+    for t, _, c, _, _, vals in rows:
+        arr = F.array(*[F.lit(v).cast("string") for v in vals]) if vals else F.array()
+        texts.append(F.struct(F.lit(t).alias("t"), F.lit(c).alias("c"), arr.cast("array<string>").alias("e")))
+    ex = spark.range(1).select(F.explode(F.array(*texts)).alias("x")).select(
+        F.col("x.t").alias("table_name"), F.col("x.c").alias("column_name"), F.col("x.e").alias("examples")
+    )
+    out = meta.join(ex, ["table_name", "column_name"])
+    return out.select("table_name", "position", "column_name", "data_type", "n_null", "examples")

@@ -60,9 +60,18 @@ def nth_largest_group(df: DataFrame, key: str, n: int) -> DataFrame:
     return counts.orderBy(F.col("_rows").desc(), F.col(key).asc_nulls_last()).offset(n - 1).limit(1).select(key)
 
 
-def sorted_options(df: DataFrame, column: str, label: str = "label", value: str = "value") -> DataFrame:
-    """Distinct non-null values as (position, label, value), sorted ascending."""
-    distinct = df.where(F.col(column).isNotNull()).select(F.col(column).alias(value)).distinct()
+def sorted_options(
+    df: DataFrame, column: str, label: str = "label", value: str = "value", drop_nulls: bool = True
+) -> DataFrame:
+    """Distinct non-null values as (position, label, value), sorted ascending.
+
+    Pass ``drop_nulls=False`` when the column cannot be null: the null filter
+    would otherwise be pushed below earlier aggregates and evaluate an
+    expensive column expression once per input row.
+    """
+    present = df.where(F.col(column).isNotNull()) if drop_nulls else df
+    present = present.select(F.col(column).alias(value))
+    distinct = present.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).select(value)
     ranked = rank_within(distinct, [], [F.col(value).asc()])
     return ranked.select(F.col("position").cast("int"), F.col(value).alias(label), F.col(value))
 

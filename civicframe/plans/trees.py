@@ -48,14 +48,53 @@ def distinct_trees(trees: DataFrame, *columns: str) -> DataFrame:
     return distinct_copies(trees, "tree_id", columns)
 
 
+def _distinct_names(trees: DataFrame) -> DataFrame:
+    """Distinct non-null raw species texts.
+
+    A plain ``distinct()`` under a later distinct is removed by the optimizer
+    (the later one would drop the duplicates anyway), and the per-name text
+    functions then run on every census row. Grouping with a row count and a
+    HAVING-style filter on it keeps this pre-aggregation in the plan, so the
+    text functions run once per distinct name.
+    """
+    named = trees.where(F.col("spc_common").isNotNull())
+    counts = named.groupBy("spc_common").agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > F.lit(0)).select("spc_common")
+
+
 def with_species(df: DataFrame, name: str = "spc_common") -> DataFrame:
     """Replace the raw common name with the normalized species."""
     return df.withColumn(name, normalize_name("spc_common"))
 
 
+def species_rows(trees: DataFrame, *columns: str, where=None) -> DataFrame:
+    """Distinct census rows on tree_id and ``columns``, kept by ``where`` on raw values, species normalized.
+
+    The filter runs before deduplication (copies agree on every column), so
+    the shuffle carries only kept rows, and it tests raw columns: a test on
+    the normalized species would be pushed to the scan and evaluate the text
+    functions on every row. The normalized species is null exactly when the
+    raw name is.
+    """
+    source = trees if where is None else trees.where(where)
+    rows = distinct_trees(source, *columns)
+    return with_species(rows) if "spc_common" in columns else rows
+
+
+def _known(*columns: str):
+    cond = F.col(columns[0]).isNotNull()
+    for c in columns[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def _alive():
+    return F.col("status") == F.lit(ALIVE)
+
+
 def tree_counts(trees: DataFrame) -> DataFrame:
     """Trees per (borough, species, health, stewardship); nulls are groups of their own."""
-    rows = with_species(distinct_trees(trees, "boroname", "spc_common", "health", "steward"))
+    rows = species_rows(trees, "boroname", "spc_common", "health", "steward")
     return rows.groupBy("boroname", "spc_common", "health", "steward").agg(F.count("tree_id").alias("count_tree_id"))
 
 
@@ -65,8 +104,7 @@ def tree_health_share(trees: DataFrame) -> DataFrame:
     Trees of unknown health count in the total but get no row, so shares can
     sum below 1. The species is title-cased after grouping, as displayed.
     """
-    rows = with_species(distinct_trees(trees, "boroname", "spc_common", "health"))
-    rows = rows.where(F.col("boroname").isNotNull() & F.col("spc_common").isNotNull())
+    rows = species_rows(trees, "boroname", "spc_common", "health", where=_known("boroname", "spc_common"))
     shares = category_share(
         rows, ["boroname", "spc_common"], "health", "total", "total_for_specie_in_borough", "ratio"
     )
@@ -82,17 +120,14 @@ def tree_health_share(trees: DataFrame) -> DataFrame:
 
 def tree_health_share_by_borough(trees: DataFrame) -> DataFrame:
     """Share of each health grade among all of a borough's trees that have a species."""
-    rows = distinct_trees(trees, "boroname", "spc_common", "health")
-    rows = rows.where(F.col("boroname").isNotNull() & F.col("spc_common").isNotNull())
+    rows = distinct_trees(trees.where(_known("boroname", "spc_common")), "boroname", "spc_common", "health")
     shares = category_share(rows, ["boroname"], "health", "total", "total_in_borough", "ratio")
     return shares.select("boroname", "health", "total", "total_in_borough", "ratio")
 
 
 def _steward_index(trees: DataFrame, by: list[str]) -> DataFrame:
-    rows = with_species(distinct_trees(trees, "boroname", "spc_common", "health", "steward"))
-    rows = rows.where(
-        F.col("boroname").isNotNull() & F.col("spc_common").isNotNull() & F.col("steward").isNotNull()
-    )
+    known = _known("boroname", "spc_common", "steward")
+    rows = species_rows(trees, "boroname", "spc_common", "health", "steward", where=known)
     out = weighted_index(rows, by, "health", HEALTH_SCORE, "overall_health_index", count_name="n_trees")
     return out.withColumn("steward_level", recode("steward", STEWARD_LEVEL))
 
@@ -117,14 +152,14 @@ def steward_index_by_borough(trees: DataFrame) -> DataFrame:
 
 def tree_species_options(trees: DataFrame) -> DataFrame:
     """Distinct title-cased species names, sorted, as (position, label, value) for a picker."""
-    names = trees.select(title_case(normalize_name("spc_common")).alias("species"))
-    return sorted_options(names, "species")
+    names = _distinct_names(trees).select(title_case(normalize_name("spc_common")).alias("species"))
+    return sorted_options(names, "species", drop_nulls=False)
 
 
 def borough_species_counts(trees: DataFrame, borough: str = "Bronx") -> DataFrame:
     """Trees per species within one borough (exact borough text); null species is a group."""
-    rows = distinct_trees(trees, "boroname", "spc_common").where(F.col("boroname") == F.lit(borough))
-    return with_species(rows).groupBy("spc_common").agg(F.count("tree_id").alias("count_tree_id"))
+    rows = species_rows(trees, "boroname", "spc_common", where=F.col("boroname") == F.lit(borough))
+    return rows.groupBy("spc_common").agg(F.count("tree_id").alias("count_tree_id"))
 
 
 def tree_health_series(trees: DataFrame) -> DataFrame:
@@ -144,14 +179,12 @@ def tree_page(trees: DataFrame, limit: int = 5, offset: int = 5) -> DataFrame:
 
 def species_title_case(trees: DataFrame) -> DataFrame:
     """Every distinct raw species text with its display form."""
-    raw = trees.where(F.col("spc_common").isNotNull()).select(F.col("spc_common").alias("raw")).distinct()
-    return raw.select("raw", title_case("raw").alias("title"))
+    return _distinct_names(trees).select(F.col("spc_common").alias("raw"), title_case("spc_common").alias("title"))
 
 
 def species_query_terms(trees: DataFrame) -> DataFrame:
     """Distinct species with spaces written as ``%20`` for use in query addresses."""
-    species = trees.select(normalize_name("spc_common").alias("spc_common")).where(F.col("spc_common").isNotNull())
-    species = species.distinct()
+    species = _distinct_names(trees).select(normalize_name("spc_common").alias("spc_common")).distinct()
     return species.select("spc_common", replace_literal("spc_common", " ", "%20").alias("term"))
 
 
@@ -160,8 +193,7 @@ def tree_health_pivot(trees: DataFrame) -> DataFrame:
 
     Conditional counts in one aggregate; missing combinations are 0.
     """
-    rows = with_species(distinct_trees(trees, "boroname", "spc_common", "health"))
-    rows = rows.where(F.col("boroname").isNotNull() & F.col("spc_common").isNotNull())
+    rows = species_rows(trees, "boroname", "spc_common", "health", where=_known("boroname", "spc_common"))
     h = F.col("health")
     known = h.isin("Good", "Fair", "Poor")
     out = rows.groupBy("boroname", "spc_common").agg(
@@ -176,8 +208,7 @@ def tree_health_pivot(trees: DataFrame) -> DataFrame:
 
 def top_species_per_borough(trees: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most common species of each borough with their counts and rank."""
-    rows = with_species(distinct_trees(trees, "boroname", "spc_common"))
-    rows = rows.where(F.col("boroname").isNotNull() & F.col("spc_common").isNotNull())
+    rows = species_rows(trees, "boroname", "spc_common", where=_known("boroname", "spc_common"))
     counts = rows.groupBy("boroname", "spc_common").agg(F.count(F.lit(1)).alias("n_trees"))
     top = top_k_per_group(counts, ["boroname"], [F.col("n_trees").desc(), F.col("spc_common").asc()], k)
     return top.select("boroname", F.col("position").cast("int"), "spc_common", "n_trees")
@@ -190,7 +221,7 @@ def species_share_by_district(trees: DataFrame) -> DataFrame:
     aggregated (district, species) rows, not over trees, so the most common
     species adds one row per district to the window, not its tree count.
     """
-    rows = with_species(distinct_trees(trees, "status", "cb_num", "spc_common")).where(F.col("status") == F.lit(ALIVE))
+    rows = species_rows(trees, "cb_num", "spc_common", where=_alive())
     shares = category_share(rows, ["cb_num"], "spc_common", "n_trees", "district_total", "share")
     ranked = rank_within(shares, ["cb_num"], [F.col("n_trees").desc(), F.col("spc_common").asc()])
     return ranked.select("cb_num", "spc_common", "n_trees", "district_total", "share", "position")
@@ -198,32 +229,27 @@ def species_share_by_district(trees: DataFrame) -> DataFrame:
 
 def tree_dbh_box_by_species(trees: DataFrame) -> DataFrame:
     """Box-plot statistics of trunk diameter per species of live trees."""
-    rows = with_species(distinct_trees(trees, "status", "spc_common", "tree_dbh"))
-    rows = rows.where((F.col("status") == F.lit(ALIVE)) & F.col("spc_common").isNotNull())
+    rows = species_rows(trees, "spc_common", "tree_dbh", where=_alive() & _known("spc_common"))
     return box_stats(rows, ["spc_common"], "tree_dbh")
 
 
 def dbh_median_approx(trees: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median trunk diameter of live trees per borough and species."""
-    rows = with_species(distinct_trees(trees, "status", "boroname", "spc_common", "tree_dbh"))
-    rows = rows.where(
-        (F.col("status") == F.lit(ALIVE)) & F.col("spc_common").isNotNull() & F.col("boroname").isNotNull()
-    )
+    rows = species_rows(trees, "boroname", "spc_common", "tree_dbh", where=_alive() & _known("spc_common", "boroname"))
     out = approx_quantiles(rows, ["boroname", "spc_common"], "tree_dbh", [0.5], ["median_dbh"], accuracy)
     return out.select("boroname", "spc_common", "n", "median_dbh")
 
 
 def distinct_species_approx(trees: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct species per borough with HyperLogLog++; repeats cannot change it."""
-    rows = trees.select("boroname", normalize_name("spc_common").alias("species"))
-    rows = rows.where(F.col("boroname").isNotNull() & F.col("species").isNotNull())
+    rows = trees.where(_known("boroname", "spc_common"))
+    rows = rows.select("boroname", normalize_name("spc_common").alias("species"))
     return approx_distinct(rows, ["boroname"], "species", "n_species", rsd)
 
 
 def species_heavy_hitters(trees: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Species making up at least ``min_share`` of a borough's live trees that have a species."""
-    rows = with_species(distinct_trees(trees, "status", "boroname", "spc_common"))
-    rows = rows.where((F.col("status") == F.lit(ALIVE)) & F.col("spc_common").isNotNull())
+    rows = species_rows(trees, "boroname", "spc_common", where=_alive() & _known("spc_common"))
     return heavy_hitters(rows, ["boroname"], "spc_common", min_share, "n_trees").select(
         "boroname", "spc_common", "n_trees"
     )
