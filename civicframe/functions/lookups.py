@@ -18,25 +18,25 @@ def recode(c: ColumnOrName, mapping: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*pairs), to_col(c))
 
 
-def _band(c: ColumnOrName, lower_bounds: Sequence[float], outputs: Sequence[object]) -> Column:
-    if len(lower_bounds) != len(outputs):
+def _band(c: ColumnOrName, ranges: Sequence[tuple[float, float | None]], outputs: Sequence[object]) -> Column:
+    if len(ranges) != len(outputs):
         raise ValueError("one output per band is needed")
     v = to_col(c)
     expr = None
-    # Bands are checked from the highest lower bound down; each is inclusive at
-    # its lower bound and the last is open above. Values below the first bound
-    # (negatives) and nulls match no band.
-    for lo, out in sorted(zip(lower_bounds, outputs), key=lambda t: t[0], reverse=True):
-        cond = v >= F.lit(lo)
+    # Each band is an inclusive range; an open upper end is written as None.
+    # Values outside every range (negatives, fractions between two integer
+    # ranges) and nulls match no band.
+    for (lo, hi), out in zip(ranges, outputs):
+        cond = v >= F.lit(lo) if hi is None else v.between(F.lit(lo), F.lit(hi))
         expr = F.when(cond, F.lit(out)) if expr is None else expr.when(cond, F.lit(out))
     return expr
 
 
-def band_ordinal(c: ColumnOrName, lower_bounds: Sequence[float]) -> Column:
-    """Band number 1..n for ``lower_bounds[i] <= v < lower_bounds[i+1]``; below the first is null."""
-    return _band(c, lower_bounds, list(range(1, len(lower_bounds) + 1)))
+def band_ordinal(c: ColumnOrName, ranges: Sequence[tuple[float, float | None]]) -> Column:
+    """Band number 1..n of the inclusive range holding the value; outside every range is null."""
+    return _band(c, ranges, list(range(1, len(ranges) + 1)))
 
 
-def band_label(c: ColumnOrName, lower_bounds: Sequence[float], labels: Sequence[str]) -> Column:
-    """Band label for ``lower_bounds[i] <= v < lower_bounds[i+1]``; below the first is null."""
-    return _band(c, lower_bounds, labels)
+def band_label(c: ColumnOrName, ranges: Sequence[tuple[float, float | None]], labels: Sequence[str]) -> Column:
+    """Label of the inclusive range holding the value; outside every range is null."""
+    return _band(c, ranges, labels)

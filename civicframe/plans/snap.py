@@ -25,8 +25,8 @@ from civicframe.sources.store import table_location
 
 SEPTEMBER = 9
 YEARS = [2016, 2017, 2018, 2019, 2020]
-# Recipient bands of the map legend: lower bounds, inclusive, and their labels.
-BAND_BOUNDS = [0, 15000, 30000, 45000, 60000]
+# Recipient bands of the map legend: inclusive ranges (the last is open above) and their labels.
+BAND_BOUNDS = [(0, 14999), (15000, 29999), (30000, 44999), (45000, 59999), (60000, None)]
 BAND_LABELS = ["Less Than 15k", "Between 15k-30k", "Between 30k-45k", "Between 45k-60k", "Greater Than 60k"]
 
 
