@@ -17,6 +17,7 @@ from civicframe.functions.numbers import (
     safe_ratio,
 )
 from civicframe.functions.lookups import band_label, band_ordinal, recode
+from civicframe.functions.udf import apply_scalar
 from civicframe.functions.dates import (
     date_from_epoch_days,
     month_label,
@@ -28,6 +29,7 @@ from civicframe.functions.dates import (
 )
 
 __all__ = [
+    "apply_scalar",
     "band_label",
     "band_ordinal",
     "cast_double",
