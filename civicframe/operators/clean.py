@@ -71,12 +71,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFra
 def split_key_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split distinct rows into (clean, conflicting) by whether their key is unique.
 
-    Rows with a null key count as conflicting. The input is partitioned by the
-    key once; the all-column distinct and the per-key count both reuse that
-    partitioning, so the split costs a single shuffle.
+    Rows with a null key count as conflicting. Repeats are removed first by
+    an aggregate with a map-side partial step, so even a row copied into a
+    third of the table reaches the shuffle once per map task; only then are
+    the distinct rows partitioned by key to count versions per key.
     """
-    by_key = df.repartition(F.col(key)).dropDuplicates()
-    counted = by_key.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    distinct = df.dropDuplicates()
+    counted = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
     clean = counted.where((F.col("_versions") == 1) & F.col(key).isNotNull()).drop("_versions")
     conflicts = counted.where((F.col("_versions") > 1) | F.col(key).isNull()).drop("_versions")
     return clean, conflicts

@@ -2,11 +2,19 @@
 
 Exact quartiles interpolate linearly between order statistics (position
 ``(n - 1) p`` counting from 0, R's default), so 1..7 and 100 give 2.75, 4.5
-and 6.25. They are computed from a value histogram: rows are first counted
-per (group, value), with a map-side partial step, and ``percentile`` then
-runs over the histogram with the counts as frequencies. Memory per group is
-bounded by its number of distinct values, not its number of rows, which keeps
-a group holding a third of the table from becoming one huge task.
+and 6.25. They are computed without holding any group in one task:
+
+1. rows are counted per (group, value), with a map-side partial step, so a
+   value repeated in a third of the table is one histogram row;
+2. the histogram is range-partitioned by (group, value) and each range
+   partition takes running counts over its own rows;
+3. a small table of per-partition totals gives every partition its offset,
+   turning running counts into global ranks;
+4. only the histogram rows holding the two order statistics around each
+   requested position are kept, and interpolated per group.
+
+Each task sorts one range partition, whatever the size of the largest group
+or the number of distinct values.
 """
 
 from __future__ import annotations
@@ -27,14 +35,110 @@ def value_histogram(df: DataFrame, by: Sequence[str], value: str, count_name: st
     return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def _quartile_window(hist: DataFrame, by: Sequence[str], value: str, coef: float) -> DataFrame:
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    q = F.percentile(F.col(value), F.array(*[F.lit(p) for p in QUARTILES]), F.col("_n")).over(w)
-    out = hist.withColumn("_q", q)
-    iqr = F.col("_q")[2] - F.col("_q")[0]
-    return (
-        out.withColumn("low_fence", F.col("_q")[0] - F.lit(coef) * iqr)
-        .withColumn("high_fence", F.col("_q")[2] + F.lit(coef) * iqr)
+def _whole_table_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Give an ungrouped statistic one constant group key, so results join back on a key."""
+    if by:
+        return df, list(by)
+    return df.withColumn("_whole_table", F.lit(0)), ["_whole_table"]
+
+
+def _join_back(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join one-row-per-group results back onto ``rows`` on the group keys, null-safely.
+
+    The group keys of ``per_group`` are renamed first, since it usually
+    derives from ``rows`` and a self-join on shared columns is ambiguous.
+    """
+    renamed = per_group.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)],
+        *[F.col(c) for c in per_group.columns if c not in by],
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]
+    joined = rows.join(renamed, cond, how)
+    return joined.drop(*[f"_key{i}" for i in range(len(by))])
+
+
+def quantiles_from_histogram(
+    hist: DataFrame,
+    by: Sequence[str],
+    value: str,
+    count: str,
+    probabilities: Sequence[float],
+    names: Sequence[str],
+) -> DataFrame:
+    """Exact interpolated quantiles per group from a (group, value, count) histogram.
+
+    Returns the group keys, ``n`` (total count) and one double column per
+    probability. Null group keys form their own group.
+    """
+    by = list(by)
+    ranged = hist.repartitionByRange(*[F.col(k).asc_nulls_first() for k in by], F.col(value).asc())
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local_end", F.sum(count).over(within))
+
+    totals = local.groupBy("_part", *by).agg(F.sum(count).alias("_part_total"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        totals.withColumn("_offset", F.coalesce(F.sum("_part_total").over(before), F.lit(0)))
+        .withColumn("_total", F.sum("_part_total").over(Window.partitionBy(*by)))
+        .withColumnRenamed("_part", "_offset_part")
+        .drop("_part_total")
+    )
+    renamed = offsets.select(
+        "_offset_part", "_offset", "_total", *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)]
+    )
+    cond = [F.col("_part") == F.col("_offset_part"), *[F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]]
+    joined = local.join(renamed, cond, "inner")
+
+    first = F.col("_offset") + F.col("_local_end") - F.col(count)  # 0-based rank of the value's first row
+    last = F.col("_offset") + F.col("_local_end") - F.lit(1)
+    n = F.col("_total")
+    positions = [(n - F.lit(1)).cast("double") * F.lit(float(p)) for p in probabilities]
+
+    def holds(rank):
+        return (first <= rank) & (rank <= last)
+
+    picks = []
+    keep = F.lit(False)
+    for i, pos in enumerate(positions):
+        lo, hi = F.floor(pos), F.ceil(pos)
+        keep = keep | holds(lo) | holds(hi)
+        picks.append((i, holds(lo), holds(hi), pos - lo))
+    selected = joined.select(
+        *[F.col(k) for k in by],
+        n.alias("_n"),
+        F.col(value).cast("double").alias("_v"),
+        *[c.alias(f"_lo{i}") for i, c, _, _ in picks],
+        *[c.alias(f"_hi{i}") for i, _, c, _ in picks],
+        *[f.alias(f"_frac{i}") for i, _, _, f in picks],
+    ).where(keep)
+    aggs = [F.max("_n").alias("n")]
+    for i, _, _, _ in picks:
+        aggs += [
+            F.max(F.when(F.col(f"_lo{i}"), F.col("_v"))).alias(f"_vlo{i}"),
+            F.max(F.when(F.col(f"_hi{i}"), F.col("_v"))).alias(f"_vhi{i}"),
+            F.max(F.col(f"_frac{i}")).alias(f"_f{i}"),
+        ]
+    per_group = selected.groupBy(*by).agg(*aggs)
+    outs = [
+        (F.col(f"_vlo{i}") + (F.col(f"_vhi{i}") - F.col(f"_vlo{i}")) * F.col(f"_f{i}")).alias(name)
+        for i, name in enumerate(names)
+    ]
+    return per_group.select(*by, "n", *outs)
+
+
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group (nulls skipped), plus the count ``n``."""
+    hist = value_histogram(df, by, value)
+    return quantiles_from_histogram(hist, by, value, "_n", probabilities, names)
+
+
+def _fences(quartiles: DataFrame, coef: float) -> DataFrame:
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.withColumn("low_fence", F.col("q1") - F.lit(coef) * iqr).withColumn(
+        "high_fence", F.col("q3") + F.lit(coef) * iqr
     )
 
 
@@ -47,31 +151,33 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5) -
     ``n_outliers`` (values strictly outside the fences). Outliers still count
     in the mean and the quartiles. Null group keys form their own group.
 
-    Plan: histogram aggregate, one window partitioned by the group keys for
-    the quartiles, then a final aggregate that reuses that partitioning.
+    The per-group quartiles (one small row per group) are joined back to the
+    value histogram, and one more aggregate gives mean, whiskers and outliers.
     """
-    hist = value_histogram(df, by, value)
-    fenced = _quartile_window(hist, by, value, coef)
+    keyed, keys = _whole_table_group(df, by)
+    hist = value_histogram(keyed, keys, value)
+    quartiles = quantiles_from_histogram(hist, keys, value, "_n", QUARTILES, ["q1", "median", "q3"])
+    fences = _fences(quartiles, coef).withColumnRenamed("n", "_count")
+    joined = _join_back(hist, fences, keys)
     v = F.col(value)
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
-    out = fenced.groupBy(*by).agg(
-        F.sum("_n").alias("n"),
+    out = joined.groupBy(*keys).agg(
+        F.max("_count").alias("n"),
         (F.sum(v.cast("double") * F.col("_n")) / F.sum("_n")).alias("mean"),
-        F.first(F.col("_q")[0]).alias("q1"),
-        F.first(F.col("_q")[1]).alias("median"),
-        F.first(F.col("_q")[2]).alias("q3"),
+        F.max("q1").alias("q1"),
+        F.max("median").alias("median"),
+        F.max("q3").alias("q3"),
         F.min(F.when(inside, v)).alias("whisker_low"),
         F.max(F.when(inside, v)).alias("whisker_high"),
-        F.coalesce(F.sum(F.when(~inside, F.col("_n"))), F.lit(0)).alias("n_outliers"),
+        F.coalesce(F.sum(F.when(~inside, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_outliers"),
     )
-    return out
+    return out.select(*by, "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 
 def outlier_fences(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5) -> DataFrame:
     """One row per group with ``low_fence`` and ``high_fence``."""
-    hist = value_histogram(df, by, value)
-    fenced = _quartile_window(hist, by, value, coef)
-    return fenced.groupBy(*by).agg(F.first("low_fence").alias("low_fence"), F.first("high_fence").alias("high_fence"))
+    quartiles = exact_quantiles(df, by, value, [0.25, 0.75], ["q1", "q3"])
+    return _fences(quartiles, coef).select(*by, "low_fence", "high_fence")
 
 
 def flag_outliers(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5) -> DataFrame:
@@ -80,42 +186,36 @@ def flag_outliers(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.
     The fences (one row per group) are joined back null-safely on the group
     keys; adaptive execution broadcasts them when their measured size is small.
     """
-    fences = outlier_fences(df, by, value, coef)
-    cond = [df[k].eqNullSafe(fences[k]) for k in by]
-    joined = df.join(fences, cond, "left")
-    v = df[value]
+    keyed, keys = _whole_table_group(df, by)
+    fences = outlier_fences(keyed, keys, value, coef)
+    joined = _join_back(keyed, fences, keys, "left")
+    v = F.col(value)
     flag = (v < F.col("low_fence")) | (v > F.col("high_fence"))
-    return joined.select(df["*"], "low_fence", "high_fence", F.coalesce(flag, F.lit(False)).alias("is_outlier"))
+    return joined.select(*df.columns, "low_fence", "high_fence", F.coalesce(flag, F.lit(False)).alias("is_outlier"))
 
 
 def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: missing count (null or NaN), min, quartiles, mean and max.
 
     One row per column, named ``column_name``. The columns are stacked with
-    ``unpivot`` into (column_name, value) so that every statistic is one
-    grouped aggregate keyed by column name, with a histogram step below it.
+    ``unpivot`` into (column_name, value), so every statistic is a grouped
+    aggregate keyed by column name over one shared value histogram.
     """
     cleaned = nan_to_null(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
     long = cleaned.unpivot([], list(columns), "column_name", "value")
-    missing = long.groupBy("column_name").agg(F.count_if(F.col("value").isNull()).alias("n_missing"))
-    hist = value_histogram(long, ["column_name"], "value")
-    stats = hist.groupBy("column_name").agg(
+    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    present = hist.where(F.col("value").isNotNull())
+    simple = hist.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_missing"),
         F.min("value").alias("min"),
-        F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("_n")).alias("_q"),
-        (F.sum(F.col("value") * F.col("_n")) / F.sum("_n")).alias("mean"),
+        F.try_divide(F.sum(F.col("value") * F.col("_n")), F.sum(F.when(F.col("value").isNotNull(), F.col("_n")))).alias(
+            "mean"
+        ),
         F.max("value").alias("max"),
     )
-    out = missing.join(stats, "column_name", "left")
-    return out.select(
-        "column_name",
-        "n_missing",
-        "min",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        "mean",
-        F.col("_q")[2].alias("q3"),
-        "max",
-    )
+    quartiles = quantiles_from_histogram(present, ["column_name"], "value", "_n", QUARTILES, ["q1", "median", "q3"])
+    out = simple.join(quartiles.drop("n"), "column_name", "left")
+    return out.select("column_name", "n_missing", "min", "q1", "median", "mean", "q3", "max")
 
 
 def approx_quantiles(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Optional
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,42 @@ def snap_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap_ingest(spark, raw, table_location(spark, data_dir, "snap")).table
 
 
+# --- keyed tables ----------------------------------------------------------
+
+
+def _merge_by_key(
+    spark: SparkSession,
+    rows: DataFrame,
+    key: str,
+    table_path_: str,
+    reason,
+    schema=None,
+    partition_by: Optional[list[str]] = None,
+) -> IngestResult:
+    """Merge distinct rows into the table by ``key``; rows of null or conflicting keys go to quarantine.
+
+    The distinct rows and their per-key version counts are computed once and
+    kept (memory, spilling to disk) for the two writes that use them; a lost
+    executor's share is recomputed from the input.
+    """
+    clean, conflicts = split_key_conflicts(rows, key)
+    both = clean.withColumn("_clean", F.lit(True)).unionByName(conflicts.withColumn("_clean", F.lit(False)))
+    both = both.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = both.where(F.col("_clean")).drop("_clean")
+        conflicts = both.where(~F.col("_clean")).drop("_clean")
+        target = VersionedTable(spark, table_path_)
+        current = target.read(schema=schema)
+        if current is not None:
+            clean = current.join(clean.select(key), key, "left_anti").unionByName(clean)
+        target.publish(clean, partition_by=partition_by)
+        quarantine = VersionedTable(spark, table_path_ + "_quarantine")
+        quarantine.publish(conflicts.withColumn("reason", reason))
+    finally:
+        both.unpersist()
+    return IngestResult(target.read(schema=schema), quarantine.read())
+
+
 # --- company export ------------------------------------------------------
 
 
@@ -101,17 +138,8 @@ def companies_ingest(spark: SparkSession, companies: DataFrame, table_path_: str
     key, and every row of a key that appears with different values, go to
     quarantine. A company already in the table is replaced by its new row.
     """
-    rows = nan_to_null(companies, ["revenue"])
-    clean, conflicts = split_key_conflicts(rows, "company_id")
-    target = VersionedTable(spark, table_path_)
-    current = target.read()
-    if current is not None:
-        clean = current.join(clean.select("company_id"), "company_id", "left_anti").unionByName(clean)
-    target.publish(clean)
     reason = F.when(F.col("company_id").isNull(), F.lit("null company_id")).otherwise(F.lit("conflicting company_id"))
-    quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    quarantine.publish(conflicts.withColumn("reason", reason))
-    return IngestResult(target.read(), quarantine.read())
+    return _merge_by_key(spark, nan_to_null(companies, ["revenue"]), "company_id", table_path_, reason)
 
 
 def companies_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,16 +160,9 @@ def trees_ingest(spark: SparkSession, trees: DataFrame, table_path_: str) -> Ing
     nothing; new tree_ids are added; a tree_id already present is replaced by
     its newly landed row. The table is partitioned by borough.
     """
-    clean, conflicts = split_key_conflicts(trees, "tree_id")
-    target = VersionedTable(spark, table_path_)
-    current = target.read(schema=schemas.TREES)
-    if current is not None:
-        clean = current.join(clean.select("tree_id"), "tree_id", "left_anti").unionByName(clean)
-    target.publish(clean, partition_by=["boroname"])
-    quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    quarantine.publish(conflicts.withColumn("reason", F.lit("conflicting tree_id")))
-    table = target.read(schema=schemas.TREES)
-    return IngestResult(table.select(*TREE_COLUMNS), quarantine.read())
+    reason = F.when(F.col("tree_id").isNull(), F.lit("null tree_id")).otherwise(F.lit("conflicting tree_id"))
+    result = _merge_by_key(spark, trees, "tree_id", table_path_, reason, schemas.TREES, ["boroname"])
+    return IngestResult(result.table.select(*TREE_COLUMNS), result.quarantine)
 
 
 def trees_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
