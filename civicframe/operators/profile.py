@@ -20,36 +20,50 @@ def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _column_facts(df: DataFrame, k: int) -> tuple[dict[str, int], dict[str, list]]:
-    """Null counts and the ``k`` smallest distinct non-null values of every column.
+def _column_facts(tables: Mapping[str, DataFrame], k: int) -> tuple[dict, dict]:
+    """Null counts and the ``k`` smallest distinct non-null values of every column of every table.
 
-    Runs ``k`` global aggregates over the table. The first counts nulls and
-    takes every column's minimum; each later one takes, for every column at
-    once, the minimum above the previous round's. Each round is one scan with
-    partial aggregation and a one-row result, so no value set is collected.
+    Runs ``k`` rounds. In each, every table gets one global aggregate with
+    one minimum per column (above the previous round's value after the
+    first round, which also counts nulls); the single-row results of all
+    tables are unioned and collected in one job. Values travel as text and
+    are cast back to the column type for the next round's bound, so a few
+    values per column, never a value set, reach the driver.
     """
-    found: dict[str, list] = {c: [] for c in df.columns}
-    nulls: dict[str, int] = {}
+    nulls: dict = {}
+    found: dict = {(t, c): [] for t, df in tables.items() for c in df.columns}
     for round_ in range(k):
-        aggs = []
-        for i, c in enumerate(df.columns):
-            col = F.col(c)
-            if found[c]:
-                col = F.when(F.col(c) > F.lit(found[c][-1]), F.col(c))
-            aggs.append(F.min(col).alias(f"m{i}"))
+        parts = []
+        for name, df in tables.items():
+            fields = df.schema.fields
+            aggs = []
+            for i, f in enumerate(fields):
+                col = F.col(f.name)
+                prev = found[(name, f.name)]
+                if round_ > 0:
+                    if len(prev) < round_:
+                        col = F.lit(None).cast(f.dataType)
+                    else:
+                        col = F.when(col > F.lit(prev[-1]).cast(f.dataType), col)
+                aggs.append(F.min(col).cast("string").alias(f"m{i}"))
+                aggs.append((F.count_if(F.col(f.name).isNull()) if round_ == 0 else F.lit(None)).cast("bigint").alias(f"n{i}"))
+            row = df.agg(*aggs)
+            stacked = row.select(
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(F.lit(name).alias("t"), F.lit(f.name).alias("c"), F.col(f"m{i}").alias("m"), F.col(f"n{i}").alias("n"))
+                            for i, f in enumerate(fields)
+                        ]
+                    )
+                )
+            )
+            parts.append(stacked)
+        for r in reduce(DataFrame.unionByName, parts).collect():
             if round_ == 0:
-                aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        row = df.agg(*aggs).collect()[0]
-        progressed = False
-        for i, c in enumerate(df.columns):
-            if round_ == 0:
-                nulls[c] = row[f"n{i}"]
-            v = row[f"m{i}"]
-            if v is not None and (round_ == 0 or found[c]) and len(found[c]) == round_:
-                found[c].append(v)
-                progressed = True
-        if not progressed:
-            break
+                nulls[(r.t, r.c)] = r.n
+            if r.m is not None and len(found[(r.t, r.c)]) == round_:
+                found[(r.t, r.c)].append(r.m)
     return nulls, found
 
 
@@ -61,23 +75,13 @@ def table_structure(spark: SparkSession, tables: Mapping[str, DataFrame], n_exam
     distinct non-null values, ascending by value, as text. The result has one
     row per column, built from the few values the aggregates return.
     """
-    rows = []
-    for name, df in tables.items():
-        nulls, examples = _column_facts(df, n_examples)
-        for pos, field in enumerate(df.schema.fields, start=1):
-            rows.append((name, pos, field.name, field.dataType.simpleString(), nulls[field.name], examples[field.name]))
-    meta = spark.createDataFrame(
-        [(t, p, c, d, n) for t, p, c, d, n, _ in rows],
-        "table_name string, position int, column_name string, data_type string, n_null bigint",
-    )
-    # Examples keep their original types until cast to text by Spark, so
-    # timestamps and doubles print the way Spark prints them.
-    texts = []
-    for t, _, c, _, _, vals in rows:
-        arr = F.array(*[F.lit(v).cast("string") for v in vals]) if vals else F.array()
-        texts.append(F.struct(F.lit(t).alias("t"), F.lit(c).alias("c"), arr.cast("array<string>").alias("e")))
-    ex = spark.range(1).select(F.explode(F.array(*texts)).alias("x")).select(
-        F.col("x.t").alias("table_name"), F.col("x.c").alias("column_name"), F.col("x.e").alias("examples")
+    nulls, examples = _column_facts(tables, n_examples)
+    rows = [
+        (name, pos, f.name, f.dataType.simpleString(), nulls[(name, f.name)], examples[(name, f.name)])
+        for name, df in tables.items()
+        for pos, f in enumerate(df.schema.fields, start=1)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "table_name string, position int, column_name string, data_type string, n_null bigint, examples array<string>",
     )
-    out = meta.join(ex, ["table_name", "column_name"])
-    return out.select("table_name", "position", "column_name", "data_type", "n_null", "examples")
