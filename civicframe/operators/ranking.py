@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,17 +83,22 @@ def distinct_page(
     """One page of the distinct rows of ``df`` ordered by the (non-null) columns ``order``.
 
     Removing repeats from a whole table only to show a few rows would
-    shuffle the table. Instead every partition keeps its first
-    ``offset + limit`` distinct rows in ``mapInPandas`` (any row of the global
-    page is among the first distinct rows of its own partition), and only
-    those candidates are deduplicated, sorted and paged.
+    shuffle the table. Instead:
+
+    1. every partition keeps the ``offset + limit`` smallest distinct sort
+       keys it holds (``mapInPandas`` over the key columns only, bounded
+       output per partition, however many copies a key has);
+    2. the largest of the overall ``offset + limit`` smallest keys is the
+       bound, one small row brought to the driver;
+    3. only rows at or below the bound are read (a literal filter the Parquet
+       reader can use to skip row groups), deduplicated with a map-side
+       partial step, sorted and paged.
     """
     k = offset + limit
     cols = list(order)
+    keys = df.select(*cols)
 
-    def first_distinct(batches):
-        import pandas as pd
-
+    def smallest_keys(batches):
         best = None
         for batch in batches:
             pool = batch if best is None else pd.concat([best, batch], ignore_index=True)
@@ -100,5 +106,14 @@ def distinct_page(
         if best is not None:
             yield best
 
-    candidates = df.mapInPandas(first_distinct, df.schema)
-    return page_rows(candidates.dropDuplicates(), [F.col(c).asc() for c in cols], limit, offset, name)
+    candidates = keys.mapInPandas(smallest_keys, keys.schema).dropDuplicates()
+    top = candidates.orderBy(*[F.col(c).asc() for c in cols]).limit(k)
+    bound = top.agg(F.max(F.struct(*cols)).alias("b")).collect()[0]["b"]
+    if bound is None:
+        return page_rows(df.limit(0), [F.col(c).asc() for c in cols], limit, offset, name)
+    if len(cols) == 1:
+        within = F.col(cols[0]) <= F.lit(bound[0])
+    else:
+        within = F.struct(*cols) <= F.struct(*[F.lit(v).alias(c) for c, v in zip(cols, bound)])
+    rows = df.where(within).dropDuplicates()
+    return page_rows(rows, [F.col(c).asc() for c in cols], limit, offset, name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicframe.functions import safe_ratio, strip_space
 from civicframe.operators.clean import complete_cases, distinct_rows
-from civicframe.operators.ranking import head_rows, nth_largest_group, page_rows, rank_within
+from civicframe.operators.ranking import distinct_page, nth_largest_group, rank_within
 from civicframe.operators.stats import approx_quantiles, box_stats, flag_outliers, summary_stats
 from civicframe.sources.readers import read_table
 
@@ -91,13 +91,13 @@ def industry_employment_share(companies: DataFrame) -> DataFrame:
 
 def companies_head(companies: DataFrame, n: int = 6) -> DataFrame:
     """The first ``n`` companies of the ranking (rank, then company_id)."""
-    page = head_rows(distinct_rows(companies), [F.col("rank").asc(), F.col("company_id").asc()], n)
-    return page.select("position", *ALL_COLUMNS)
+    page = distinct_page(companies, ["rank", "company_id"], n, 0)
+    return page.select(F.col("position").cast("int"), *ALL_COLUMNS)
 
 
 def companies_page(companies: DataFrame, limit: int = 5, offset: int = 5) -> DataFrame:
     """One page of the company list ordered by company_id."""
-    page = page_rows(distinct_rows(companies), [F.col("company_id").asc()], limit, offset)
+    page = distinct_page(companies, ["company_id"], limit, offset)
     return page.select("position", *ALL_COLUMNS)
 
 

@@ -278,8 +278,10 @@ def tree_survey_progress(trees: DataFrame) -> DataFrame:
 
 def tree_quality_report(trees: DataFrame, districts: DataFrame) -> DataFrame:
     """Problem rows of the landed census by kind; all six kinds, zero counts included."""
-    cols = list(trees.columns)
-    grouped = trees.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Copies of a census row share its tree_id, so grouping on the id and the
+    # tested columns counts the same copies as grouping on every column.
+    tested = ["tree_id", "status", "spc_common", "health", "tree_dbh", "cb_num"]
+    grouped = trees.groupBy(*tested).agg(F.count(F.lit(1)).alias("_copies"))
     ids = district_keys(districts).where(F.col("boro_cd").isNotNull()).select(F.col("boro_cd").alias("_boro_cd")).distinct()
     joined = join_dimension(grouped, ids, grouped["cb_num"] == ids["_boro_cd"], "left")
     alive = F.col("status") == F.lit(ALIVE)
