@@ -6,15 +6,16 @@ and 6.25. They are computed without holding any group in one task:
 
 1. rows are counted per (group, value), with a map-side partial step, so a
    value repeated in a third of the table is one histogram row;
-2. the histogram is range-partitioned by (group, value) and each range
-   partition takes running counts over its own rows;
-3. a small table of per-partition totals gives every partition its offset,
-   turning running counts into global ranks;
+2. histogram rows are cut into value buckets (fixed split points from
+   approximate quantiles, applied by binary search) and running counts are
+   taken within each (group, bucket);
+3. a small table of per-(group, bucket) totals gives every bucket its
+   offset within its group, turning running counts into ranks;
 4. only the histogram rows holding the two order statistics around each
    requested position are kept, and interpolated per group.
 
-Each task sorts one range partition, whatever the size of the largest group
-or the number of distinct values.
+Each task sorts one (group, bucket) slice of the histogram, whatever the
+size of the largest group or the number of distinct values.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.operators.clean import nan_to_null
+from civicframe.sources.store import work_root
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -35,6 +38,17 @@ def value_histogram(df: DataFrame, by: Sequence[str], value: str, count_name: st
     return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    The histogram feeds the bucket split points, the running counts and the
+    bucket totals; reading one written copy computes it once and cuts the
+    lineage, so a lost executor does not recompute the input scan and shuffles.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _whole_table_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Give an ungrouped statistic one constant group key, so results join back on a key."""
     if by:
@@ -57,6 +71,27 @@ def _join_back(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: st
     return joined.drop(*[f"_key{i}" for i in range(len(by))])
 
 
+# Upper limit on value buckets; a bucket bounds the rows one task sorts, not the result.
+MAX_VALUE_BUCKETS = 10_000
+
+
+def _bucketed(hist: DataFrame, value: str) -> DataFrame:
+    """Add ``_bucket``: the index of the value range holding each histogram row.
+
+    The ranges split the histogram rows into roughly equal parts (approximate
+    quantiles of the values, computed once), and are applied with a binary
+    search. The split points are fixed literals, so every use of the result
+    assigns the same bucket to the same row.
+    """
+    spark = hist.sparkSession
+    n_buckets = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), MAX_VALUE_BUCKETS))
+    probabilities = [i / n_buckets for i in range(1, n_buckets)]
+    numeric = hist.withColumn("_vd", F.col(value).cast("double"))
+    inner = numeric.stat.approxQuantile("_vd", probabilities, 1.0 / (4 * n_buckets)) if probabilities else []
+    splits = [float("-inf"), *sorted({b for b in inner if b == b and abs(b) != float("inf")}), float("inf")]
+    return Bucketizer(splits=splits, inputCol="_vd", outputCol="_bucket").transform(numeric).drop("_vd")
+
+
 def quantiles_from_histogram(
     hist: DataFrame,
     by: Sequence[str],
@@ -69,26 +104,31 @@ def quantiles_from_histogram(
 
     Returns the group keys, ``n`` (total count) and one double column per
     probability. Null group keys form their own group.
+
+    Histogram rows are cut into value buckets; running counts are taken
+    within each (group, bucket), and a small table of per-(group, bucket)
+    totals gives each bucket its offset within its group, so running counts
+    become ranks without any task holding a whole group.
     """
     by = list(by)
-    ranged = hist.repartitionByRange(*[F.col(k).asc_nulls_first() for k in by], F.col(value).asc())
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local_end", F.sum(count).over(within))
+    bucketed = _bucketed(hist, value)
+    within = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.withColumn("_local_end", F.sum(count).over(within))
 
-    totals = local.groupBy("_part", *by).agg(F.sum(count).alias("_part_total"))
-    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum(count).alias("_bucket_total"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        totals.withColumn("_offset", F.coalesce(F.sum("_part_total").over(before), F.lit(0)))
-        .withColumn("_total", F.sum("_part_total").over(Window.partitionBy(*by)))
-        .withColumnRenamed("_part", "_offset_part")
-        .drop("_part_total")
-    )
-    renamed = offsets.select(
-        "_offset_part", "_offset", "_total", *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)]
+        totals.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)))
+        .withColumn("_total", F.sum("_bucket_total").over(Window.partitionBy(*by)))
+        .select(
+            F.col("_bucket").alias("_offset_bucket"),
+            "_offset",
+            "_total",
+            *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)],
+        )
     )
-    cond = [F.col("_part") == F.col("_offset_part"), *[F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]]
-    joined = local.join(renamed, cond, "inner")
+    cond = [F.col("_bucket") == F.col("_offset_bucket"), *[F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]]
+    joined = local.join(offsets, cond, "inner")
 
     first = F.col("_offset") + F.col("_local_end") - F.col(count)  # 0-based rank of the value's first row
     last = F.col("_offset") + F.col("_local_end") - F.lit(1)
@@ -131,7 +171,7 @@ def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group (nulls skipped), plus the count ``n``."""
-    hist = value_histogram(df, by, value)
+    hist = _materialized(value_histogram(df, by, value))
     return quantiles_from_histogram(hist, by, value, "_n", probabilities, names)
 
 
@@ -155,7 +195,7 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5) -
     value histogram, and one more aggregate gives mean, whiskers and outliers.
     """
     keyed, keys = _whole_table_group(df, by)
-    hist = value_histogram(keyed, keys, value)
+    hist = _materialized(value_histogram(keyed, keys, value))
     quartiles = quantiles_from_histogram(hist, keys, value, "_n", QUARTILES, ["q1", "median", "q3"])
     fences = _fences(quartiles, coef).withColumnRenamed("n", "_count")
     joined = _join_back(hist, fences, keys)
@@ -203,7 +243,7 @@ def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cleaned = nan_to_null(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
     long = cleaned.unpivot([], list(columns), "column_name", "value")
-    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    hist = _materialized(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
     present = hist.where(F.col("value").isNotNull())
     simple = hist.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_missing"),
