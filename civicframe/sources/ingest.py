@@ -80,10 +80,10 @@ def snap_ingest(spark: SparkSession, snap: DataFrame, table_path_: str) -> Inges
     """
     target = VersionedTable(spark, table_path_)
     merged = merge_latest(target.read(), snap_current(snap), ["month", "cd"], "fetched_at")
-    target.publish(merged)
+    written = target.publish(merged)
     quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    quarantine.publish(snap_unreadable(snap))
-    return IngestResult(target.read(), quarantine.read())
+    set_aside = quarantine.publish(snap_unreadable(snap))
+    return IngestResult(target.load(written), quarantine.load(set_aside))
 
 
 def snap_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +120,12 @@ def _merge_by_key(
         current = target.read(schema=schema)
         if current is not None:
             clean = current.join(clean.select(key), key, "left_anti").unionByName(clean)
-        target.publish(clean, partition_by=partition_by)
+        written = target.publish(clean, partition_by=partition_by)
         quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-        quarantine.publish(conflicts.withColumn("reason", reason))
+        set_aside = quarantine.publish(conflicts.withColumn("reason", reason))
     finally:
         both.unpersist()
-    return IngestResult(target.read(schema=schema), quarantine.read())
+    return IngestResult(target.load(written, schema), quarantine.load(set_aside))
 
 
 # --- company export ------------------------------------------------------
@@ -185,10 +185,10 @@ def boundaries_ingest(spark: SparkSession, boundaries: DataFrame, table_path_: s
     )
     bad = typed.where(F.col("_id").isNull()).drop("_id").withColumn("reason", F.lit("non-numeric borough_cd_id"))
     target = VersionedTable(spark, table_path_)
-    target.publish(good)
+    written = target.publish(good)
     quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    quarantine.publish(bad)
-    return IngestResult(target.read(), quarantine.read())
+    set_aside = quarantine.publish(bad)
+    return IngestResult(target.load(written), quarantine.load(set_aside))
 
 
 def boundaries_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,12 +114,14 @@ class VersionedTable:
     def read(self, schema: Optional[StructType] = None, **options: str) -> Optional[DataFrame]:
         """The newest committed snapshot as a DataFrame, or None."""
         snap = self.current()
-        if snap is None:
-            return None
+        return None if snap is None else self.load(snap, schema, **options)
+
+    def load(self, snapshot: Snapshot, schema: Optional[StructType] = None, **options: str) -> DataFrame:
+        """A given committed snapshot as a DataFrame (for example the one ``publish`` returned)."""
         reader = self.spark.read.format(self.fmt).options(**options)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(snap.location)
+        return reader.load(snapshot.location)
 
     def publish(
         self,
