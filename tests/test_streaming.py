@@ -54,3 +54,30 @@ def test_daily_intake_counts_late_rows_in_survey_day(spark, data_root, tmp_path)
     expected = trees.dropDuplicates().groupBy("boroname", utc_date("created_at").alias("survey_date")).agg(
         F.count(F.lit(1)).alias("n_trees"))
     assert result.exceptAll(expected).isEmpty() and expected.exceptAll(result).isEmpty()
+
+
+def test_replayed_batch_is_applied_once(spark, tmp_path):
+    from civicframe.sources.store import VersionedTable
+    from civicframe.streaming.sinks import append_distinct, upsert_latest, upsert_rows
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    sink = upsert_rows(table, ["k"])
+    first = spark.createDataFrame([("a", 1), (None, 2)], "k string, n long")
+    sink(first, 0)
+    sink(first, 0)
+    assert table.current().version == 0
+    sink(spark.createDataFrame([(None, 5)], "k string, n long"), 1)
+    assert sorted(table.read().collect(), key=str) == sorted([("a", 1), (None, 5)], key=str)
+
+    latest = VersionedTable(spark, str(tmp_path / "latest"))
+    merge = upsert_latest(latest, ["k"], "t")
+    merge(spark.createDataFrame([("a", 2, "new")], "k string, t int, v string"), 0)
+    merge(spark.createDataFrame([("a", 1, "old")], "k string, t int, v string"), 1)
+    assert [r.v for r in latest.read().collect()] == ["new"]
+
+    log = VersionedTable(spark, str(tmp_path / "log"))
+    add = append_distinct(log)
+    add(spark.createDataFrame([("x",)], "s string"), 0)
+    add(spark.createDataFrame([("x",), ("y",)], "s string"), 1)
+    add(spark.createDataFrame([("x",), ("y",)], "s string"), 1)
+    assert sorted(r.s for r in log.read().collect()) == ["x", "y"]
