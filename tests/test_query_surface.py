@@ -49,3 +49,13 @@ def test_apply_scalar_passes_nulls_and_agrees_with_builtin(spark):
     out = df.select(apply_scalar("s", str.title).alias("py"), title_case("s").alias("jvm")).collect()
     assert all(r.py == r.jvm for r in out)
     assert sum(r.py is None for r in out) == 1
+
+
+def test_cluster_settings_scale_partitions():
+    from civicframe.session import cluster_settings
+
+    small = cluster_settings(10 * 1024 * 1024, 8)
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
