@@ -1,4 +1,9 @@
-"""Idempotent ``foreachBatch`` sinks that upsert micro-batches into a versioned table."""
+"""Idempotent ``foreachBatch`` sinks that upsert micro-batches into a versioned table.
+
+Each sink publishes one snapshot per micro-batch, tagged with the batch id; a
+replayed batch finds its tag and does nothing. Empty batches (such as those
+that only advance a watermark) publish nothing either.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +29,7 @@ def upsert_rows(table: VersionedTable, keys: Sequence[str]) -> BatchSink:
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if table.has_tag(_tag(batch_id)):
+        if batch.isEmpty() or table.has_tag(_tag(batch_id)):
             return
         current = table.read()
         if current is None:
@@ -44,7 +49,7 @@ def upsert_latest(table: VersionedTable, keys: Sequence[str], order_by: str) ->
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if table.has_tag(_tag(batch_id)):
+        if batch.isEmpty() or table.has_tag(_tag(batch_id)):
             return
         current = table.read()
         rows = batch if current is None else current.unionByName(batch)
@@ -57,7 +62,7 @@ def append_distinct(table: VersionedTable) -> BatchSink:
     """Add a batch's rows to the table, keeping one copy of identical rows."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if table.has_tag(_tag(batch_id)):
+        if batch.isEmpty() or table.has_tag(_tag(batch_id)):
             return
         current = table.read()
         rows = batch if current is None else current.unionByName(batch)
