@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions import safe_ratio, strip_space
-from civicframe.operators.clean import complete_cases, distinct_rows
+from civicframe.operators.clean import complete_cases, distinct_copies
 from civicframe.operators.ranking import distinct_page, nth_largest_group, rank_within
 from civicframe.operators.stats import approx_quantiles, box_stats, flag_outliers, summary_stats
 from civicframe.sources.readers import read_table
@@ -26,9 +26,28 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "companies")
 
 
+def _distinct(companies: DataFrame, *columns: str) -> DataFrame:
+    """Distinct company rows projected on company_id and ``columns``.
+
+    Repeats in the export are whole copies sharing a company_id, so the
+    projection keeps one row per distinct company and the shuffle carries
+    only the columns an analysis uses.
+    """
+    return distinct_copies(companies, "company_id", columns)
+
+
+def _complete(companies: DataFrame, *columns: str) -> DataFrame:
+    """Distinct complete rows (no null or NaN in any column) projected on company_id and ``columns``.
+
+    Completeness is judged on every column before projecting; the filter
+    runs in the scan, ahead of the deduplicating shuffle.
+    """
+    return _distinct(complete_cases(companies), *columns)
+
+
 def companies_by_state(companies: DataFrame) -> DataFrame:
     """Companies per state text, before incomplete rows are dropped, most first."""
-    counts = distinct_rows(companies).groupBy(F.col("state").alias("State")).agg(F.count(F.lit(1)).alias("Count"))
+    counts = _distinct(companies, "state").groupBy(F.col("state").alias("State")).agg(F.count(F.lit(1)).alias("Count"))
     return rank_within(counts, [], [F.col("Count").desc(), F.col("State").asc()])
 
 
@@ -38,9 +57,8 @@ def employment_by_industry(companies: DataFrame, rank: int = 3) -> DataFrame:
     The state is chosen over all distinct rows; the statistics use only its
     complete rows. Industries are numbered by mean head count, ascending.
     """
-    rows = distinct_rows(companies)
-    state = nth_largest_group(rows, "state", rank)
-    in_state = complete_cases(rows).join(state, "state", "left_semi")
+    state = nth_largest_group(_distinct(companies, "state"), "state", rank)
+    in_state = _complete(companies, "state", "industry", "employees").join(state, "state", "left_semi")
     stats = box_stats(in_state, ["state", "industry"], "employees")
     stats = stats.select(F.col("state").alias("State"), F.col("industry").alias("Industry"), *BOX_COLUMNS)
     return rank_within(stats, [], [F.col("mean").asc(), F.col("Industry").asc()])
@@ -48,7 +66,7 @@ def employment_by_industry(companies: DataFrame, rank: int = 3) -> DataFrame:
 
 def revenue_per_employee(companies: DataFrame) -> DataFrame:
     """Revenue over head count per industry: a ratio of sums over complete rows."""
-    rows = complete_cases(distinct_rows(companies))
+    rows = _complete(companies, "industry", "revenue", "employees")
     totals = rows.groupBy(F.col("industry").alias("Industry")).agg(
         F.sum("revenue").alias("Revenue"), F.sum("employees").alias("Employees")
     )
@@ -58,7 +76,7 @@ def revenue_per_employee(companies: DataFrame) -> DataFrame:
 
 def revenue_per_employee_by_state(companies: DataFrame) -> DataFrame:
     """Revenue over head count for every (state, industry) pair of complete rows."""
-    rows = complete_cases(distinct_rows(companies))
+    rows = _complete(companies, "state", "industry", "revenue", "employees")
     totals = rows.groupBy(F.col("state").alias("State"), F.col("industry").alias("Industry")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("Revenue"), F.sum("employees").alias("Employees")
     )
@@ -67,21 +85,21 @@ def revenue_per_employee_by_state(companies: DataFrame) -> DataFrame:
 
 def employment_box_by_state_industry(companies: DataFrame) -> DataFrame:
     """Head-count box plots for every (state, industry) pair of complete rows."""
-    rows = complete_cases(distinct_rows(companies))
+    rows = _complete(companies, "state", "industry", "employees")
     stats = box_stats(rows, ["state", "industry"], "employees")
     return stats.select(F.col("state").alias("State"), F.col("industry").alias("Industry"), *BOX_COLUMNS)
 
 
 def company_outlier_flags(companies: DataFrame) -> DataFrame:
     """Each complete row with its industry's fences and whether its head count lies outside."""
-    rows = complete_cases(distinct_rows(companies))
+    rows = _complete(companies, "industry", "employees")
     flagged = flag_outliers(rows, ["industry"], "employees")
     return flagged.select("company_id", "industry", "employees", "low_fence", "high_fence", "is_outlier")
 
 
 def industry_employment_share(companies: DataFrame) -> DataFrame:
     """Each industry's share of its state's head count, complete rows only."""
-    rows = complete_cases(distinct_rows(companies))
+    rows = _complete(companies, "state", "industry", "employees")
     sums = rows.groupBy(F.col("state").alias("State"), F.col("industry").alias("Industry")).agg(
         F.sum("employees").alias("employees")
     )
@@ -103,7 +121,7 @@ def companies_page(companies: DataFrame, limit: int = 5, offset: int = 5) -> Dat
 
 def companies_summary(companies: DataFrame) -> DataFrame:
     """Missing count, minimum, quartiles, mean and maximum of every numeric column."""
-    return summary_stats(distinct_rows(companies), NUMERIC_COLUMNS)
+    return summary_stats(_distinct(companies, *NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def companies_quality_report(companies: DataFrame) -> DataFrame:
@@ -135,7 +153,7 @@ def companies_quality_report(companies: DataFrame) -> DataFrame:
 
 def employment_box_approx(companies: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate head-count quartiles per (state, industry) with a bounded-memory sketch."""
-    rows = complete_cases(distinct_rows(companies))
+    rows = _complete(companies, "state", "industry", "employees")
     out = approx_quantiles(rows, ["state", "industry"], "employees", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy)
     return out.select(F.col("state").alias("State"), F.col("industry").alias("Industry"), "n", "q1", "median", "q3")
 

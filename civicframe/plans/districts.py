@@ -9,7 +9,6 @@ the tree census, and the (borough, number) pair of the district list itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicframe.functions import concat_key, parse_decimal_trunc, recode, zero_pad
 

@@ -18,7 +18,6 @@ from civicframe.functions import (
     replace_literal,
     safe_ratio,
     title_case,
-    utc_date,
     utc_month_start,
     utc_week_start,
 )
