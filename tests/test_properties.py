@@ -50,3 +50,30 @@ def test_box_stats_agree_with_numpy(spark, values):
     inside = [v for v in values if lo <= v <= hi]
     assert (r.whisker_low, r.whisker_high) == (min(inside), max(inside))
     assert r.n_outliers == len(values) - len(inside)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.floats(-1e6, 1e6, allow_nan=False, width=32)),
+        min_size=1,
+        max_size=80,
+    ),
+    hot=st.integers(0, 40),
+)
+def test_exact_quantiles_per_group_agree_with_numpy(spark, rows, hot):
+    from civicframe.operators.stats import exact_quantiles
+
+    # A hot group: many copies of one value, as a heavily repeated key would give.
+    data = rows + [("a", 7.0)] * hot
+    df = spark.createDataFrame(data, "g string, v double").repartition(5)
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["p10", "p50", "p90"]).collect()}
+    groups = {}
+    for g, v in data:
+        groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        expected = np.percentile(values, [10, 50, 90])
+        r = got[g]
+        assert r.n == len(values)
+        assert np.allclose([r.p10, r.p50, r.p90], expected, rtol=1e-9, atol=1e-6), (g, values)
