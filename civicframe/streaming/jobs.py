@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from civicframe.functions import normalize_name, utc_date
 from civicframe.sources import schemas
-from civicframe.sources.ingest import SNAP_COLUMNS, snap_current, snap_unreadable
+from civicframe.sources.ingest import snap_current, snap_unreadable
 from civicframe.sources.store import VersionedTable, table_location
 from civicframe.streaming.sinks import append_distinct, fan_out, upsert_latest, upsert_rows
 
 # Late census records arrive up to 130 days after their survey; state is kept a little longer.
 LATENESS = "140 days"
 
+SNAP_SCHEMA = (
+    "month date, boro string, cd string, bc_snap_recipients bigint, bc_snap_households bigint, fetched_at timestamp"
+)
+COUNTS_SCHEMA = "boroname string, spc_common string, health string, steward string, count_tree_id bigint"
+DAILY_SCHEMA = "boroname string, survey_date date, n_trees bigint"
+
 
 def landed_pages(spark: SparkSession, data_dir: str, name: str) -> str:
     """The file-stream path of a landed table: every ``<name>*.parquet`` page in ``data_dir``."""
@@ -30,6 +36,14 @@ def _read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger
     return reader.parquet(source)
 
 
+def _current(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
+    """The table as published so far; empty with the given schema before the first rows arrive."""
+    df = table.read()
+    if df is None:
+        return spark.createDataFrame([], schema)
+    return df.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+
+
 def _run(df: DataFrame, sink, checkpoint: str, mode: str) -> None:
     query = (
         df.writeStream.outputMode(mode)
@@ -65,7 +79,7 @@ def snap_ingest_stream(
         set_aside(snap_unreadable(batch), batch_id)
 
     _run(raw, fan_out(sink), posixpath.join(out_dir, "checkpoint"), "append")
-    return table.read().select(*SNAP_COLUMNS)
+    return _current(spark, table, SNAP_SCHEMA)
 
 
 COUNT_KEYS = ["boroname", "spc_common", "health", "steward"]
@@ -87,7 +101,7 @@ def tree_counts_stream(
         F.count("tree_id").alias("count_tree_id")
     )
     _run(counts, upsert_rows(table, COUNT_KEYS), posixpath.join(out_dir, "checkpoint"), "update")
-    return table.read().select(*COUNT_KEYS, "count_tree_id")
+    return _current(spark, table, COUNTS_SCHEMA)
 
 
 def tree_intake_daily_stream(
@@ -107,7 +121,7 @@ def tree_intake_daily_stream(
         F.count(F.lit(1)).alias("n_trees")
     )
     _run(daily, upsert_rows(table, ["boroname", "survey_date"]), posixpath.join(out_dir, "checkpoint"), "update")
-    return table.read().select("boroname", "survey_date", "n_trees")
+    return _current(spark, table, DAILY_SCHEMA)
 
 
 def snap_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

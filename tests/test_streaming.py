@@ -81,3 +81,11 @@ def test_replayed_batch_is_applied_once(spark, tmp_path):
     add(spark.createDataFrame([("x",), ("y",)], "s string"), 1)
     add(spark.createDataFrame([("x",), ("y",)], "s string"), 1)
     assert sorted(r.s for r in log.read().collect()) == ["x", "y"]
+
+
+def test_stream_with_no_pages_yet_returns_empty_table(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    result = jobs.tree_counts_stream(spark, str(landing), str(tmp_path / "out"))
+    assert result.isEmpty()
+    assert result.columns == ["boroname", "spc_common", "health", "steward", "count_tree_id"]
