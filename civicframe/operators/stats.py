@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.operators.clean import nan_to_null
+from civicframe.operators.joins import join_dimension
 from civicframe.sources.store import work_root
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -61,13 +62,15 @@ def _join_back(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: st
 
     The group keys of ``per_group`` are renamed first, since it usually
     derives from ``rows`` and a self-join on shared columns is ambiguous.
+    The per-group side is broadcast once its size is proven small, so a
+    group holding a third of the rows is never shuffled into one task.
     """
     renamed = per_group.select(
         *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)],
         *[F.col(c) for c in per_group.columns if c not in by],
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]
-    joined = rows.join(renamed, cond, how)
+    joined = join_dimension(rows, renamed, cond, how)
     return joined.drop(*[f"_key{i}" for i in range(len(by))])
 
 
