@@ -22,7 +22,9 @@ def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int =
     partition per ``partition_bytes`` of input, so partitions fit in executor
     memory at any scale; adaptive execution then merges small ones and splits
     skewed ones at run time. Streams keep their state in RocksDB, off the JVM
-    heap, because deduplication state grows with the number of keys.
+    heap, because deduplication state grows with the number of keys. The
+    histograms that exact quantiles checkpoint are removed by Spark once no
+    longer referenced.
     """
     shuffle_partitions = max(2 * total_cores, math.ceil(input_bytes / partition_bytes))
     return {
@@ -33,6 +35,7 @@ def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int =
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 128 * MiB)),
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
