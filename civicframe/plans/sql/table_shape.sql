@@ -1,15 +1,15 @@
 -- Row and column counts of the five tables.
 SELECT 'trees' AS table_name, (SELECT count(*) FROM trees) AS n_rows,
-       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'trees') AS n_columns
+       (SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE trees)) AS n_columns
 UNION ALL
 SELECT 'companies' AS table_name, (SELECT count(*) FROM companies) AS n_rows,
-       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'companies') AS n_columns
+       (SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE companies)) AS n_columns
 UNION ALL
 SELECT 'snap' AS table_name, (SELECT count(*) FROM snap) AS n_rows,
-       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'snap') AS n_columns
+       (SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE snap)) AS n_columns
 UNION ALL
 SELECT 'districts' AS table_name, (SELECT count(*) FROM districts) AS n_rows,
-       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'districts') AS n_columns
+       (SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE districts)) AS n_columns
 UNION ALL
 SELECT 'boundaries' AS table_name, (SELECT count(*) FROM boundaries) AS n_rows,
-       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'boundaries') AS n_columns
+       (SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE boundaries)) AS n_columns
