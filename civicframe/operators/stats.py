@@ -42,9 +42,11 @@ def value_histogram(df: DataFrame, by: Sequence[str], value: str, count_name: st
 def _materialized(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
-    The histogram feeds the bucket split points, the running counts and the
-    bucket totals; reading one written copy computes it once and cuts the
-    lineage, so a lost executor does not recompute the input scan and shuffles.
+    Used for intermediate tables read more than once: the histogram (bucket
+    split points, running counts, bucket totals) and the per-group fences
+    (size check, then the join). Reading one written copy computes each once
+    and cuts the lineage, so a lost executor does not recompute the input
+    scan and shuffles.
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -200,7 +202,7 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5) -
     keyed, keys = _whole_table_group(df, by)
     hist = _materialized(value_histogram(keyed, keys, value))
     quartiles = quantiles_from_histogram(hist, keys, value, "_n", QUARTILES, ["q1", "median", "q3"])
-    fences = _fences(quartiles, coef).withColumnRenamed("n", "_count")
+    fences = _materialized(_fences(quartiles, coef).withColumnRenamed("n", "_count"))
     joined = _join_back(hist, fences, keys)
     v = F.col(value)
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
@@ -230,7 +232,7 @@ def flag_outliers(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.
     keys; adaptive execution broadcasts them when their measured size is small.
     """
     keyed, keys = _whole_table_group(df, by)
-    fences = outlier_fences(keyed, keys, value, coef)
+    fences = _materialized(outlier_fences(keyed, keys, value, coef))
     joined = _join_back(keyed, fences, keys, "left")
     v = F.col(value)
     flag = (v < F.col("low_fence")) | (v > F.col("high_fence"))
