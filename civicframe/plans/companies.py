@@ -51,14 +51,19 @@ def companies_by_state(companies: DataFrame) -> DataFrame:
     return rank_within(counts, [], [F.col("Count").desc(), F.col("State").asc()])
 
 
-def employment_by_industry(companies: DataFrame, rank: int = 3) -> DataFrame:
+def employment_by_industry(companies: DataFrame, rank: int = 3, state: str | None = None) -> DataFrame:
     """Head-count box plots per industry in the state with the ``rank``-th most companies.
 
-    The state is chosen over all distinct rows; the statistics use only its
-    complete rows. Industries are numbered by mean head count, ascending.
+    The state is chosen over all distinct rows (or given as ``state``); the
+    statistics use only its complete rows. Industries are numbered by mean
+    head count, ascending.
     """
-    state = nth_largest_group(_distinct(companies, "state"), "state", rank)
-    in_state = _complete(companies, "state", "industry", "employees").join(state, "state", "left_semi")
+    rows = _complete(companies, "state", "industry", "employees")
+    if state is None:
+        chosen = nth_largest_group(_distinct(companies, "state"), "state", rank)
+        in_state = rows.join(chosen, "state", "left_semi")
+    else:
+        in_state = rows.where(F.col("state") == F.lit(state))
     stats = box_stats(in_state, ["state", "industry"], "employees")
     stats = stats.select(F.col("state").alias("State"), F.col("industry").alias("Industry"), *BOX_COLUMNS)
     return rank_within(stats, [], [F.col("mean").asc(), F.col("Industry").asc()])

@@ -91,11 +91,19 @@ def snap_enriched(snap: DataFrame, districts: DataFrame) -> DataFrame:
     return _enriched(snap, districts).select(*ENRICHED_COLUMNS)
 
 
-def snap_district_ranking(snap: DataFrame, districts: DataFrame, boundaries: DataFrame) -> DataFrame:
+def snap_district_ranking(
+    snap: DataFrame,
+    districts: DataFrame,
+    boundaries: DataFrame,
+    borough: str | None = None,
+    year: str | None = None,
+) -> DataFrame:
     """Districts of every borough and year numbered by September recipients, largest first.
 
     Only districts with a shape are kept (a semi join on the shape id), so
-    facts without a district drop out.
+    facts without a district drop out. ``borough`` and ``year`` select one
+    ranking (as a dashboard does); they filter after ranking, so positions
+    do not change.
     """
     ids = shape_ids(boundaries).select(F.col("borough_cd_id").alias("boro_cd")).where(F.col("boro_cd").isNotNull())
     rows = _enriched(snap, districts).join(ids, "boro_cd", "left_semi")
@@ -104,14 +112,23 @@ def snap_district_ranking(snap: DataFrame, districts: DataFrame, boundaries: Dat
         ["borough", "Yr"],
         [F.col("bc_snap_recipients").desc_nulls_last(), F.col("cd").asc()],
     )
-    return ranked
+    return _select(ranked, borough=borough, Yr=year)
+
+
+def _select(df: DataFrame, **choices: str | None) -> DataFrame:
+    """Keep rows equal to every given choice (``None`` means all); nulls never match."""
+    for column, value in choices.items():
+        if value is not None:
+            df = df.where(F.col(column) == F.lit(value))
+    return df
 
 
-def snap_band_map(snap: DataFrame, districts: DataFrame, boundaries: DataFrame) -> DataFrame:
+def snap_band_map(snap: DataFrame, districts: DataFrame, boundaries: DataFrame, year: str | None = None) -> DataFrame:
     """Each district shape and year with its September recipient band 1-5, for a map.
 
-    Facts are reduced to one row per district and year before the shapes,
-    the widest column, are attached; shapes with no fact give no row.
+    Facts are reduced to one row per district and year (or the one ``year``
+    chosen) before the shapes, the widest column, are attached; shapes with
+    no fact give no row.
     """
     facts = _enriched(snap, districts).select(
         "boro_cd",
@@ -120,6 +137,7 @@ def snap_band_map(snap: DataFrame, districts: DataFrame, boundaries: DataFrame)
         band_ordinal("bc_snap_recipients", BAND_BOUNDS).alias("SnapRecipientLevels"),
         F.col("bc_snap_recipients").cast("double").alias("bc_snap_recipients"),
     )
+    facts = _select(facts, Yr=year)
     shapes = shape_ids(boundaries).select("borough_cd_id", "geometry")
     joined = shapes.join(facts, shapes["borough_cd_id"] == facts["boro_cd"], "inner")
     return joined.select("borough_cd_id", "geometry", "cd", "Yr", "SnapRecipientLevels", "bc_snap_recipients")

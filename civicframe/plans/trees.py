@@ -97,17 +97,18 @@ def tree_counts(trees: DataFrame) -> DataFrame:
     return rows.groupBy("boroname", "spc_common", "health", "steward").agg(F.count("tree_id").alias("count_tree_id"))
 
 
-def tree_health_share(trees: DataFrame) -> DataFrame:
+def tree_health_share(trees: DataFrame, species: str | None = None) -> DataFrame:
     """Share of each health grade among a borough's trees of one species.
 
     Trees of unknown health count in the total but get no row, so shares can
-    sum below 1. The species is title-cased after grouping, as displayed.
+    sum below 1. The species is title-cased after grouping, as displayed;
+    ``species`` selects one displayed name.
     """
     rows = species_rows(trees, "boroname", "spc_common", "health", where=_known("boroname", "spc_common"))
     shares = category_share(
         rows, ["boroname", "spc_common"], "health", "total", "total_for_specie_in_borough", "ratio"
     )
-    return shares.select(
+    out = shares.select(
         "boroname",
         title_case("spc_common").alias("spc_common"),
         "health",
@@ -115,6 +116,7 @@ def tree_health_share(trees: DataFrame) -> DataFrame:
         "total_for_specie_in_borough",
         "ratio",
     )
+    return out if species is None else out.where(F.col("spc_common") == F.lit(species))
 
 
 def tree_health_share_by_borough(trees: DataFrame) -> DataFrame:
@@ -131,16 +133,17 @@ def _steward_index(trees: DataFrame, by: list[str]) -> DataFrame:
     return out.withColumn("steward_level", recode("steward", STEWARD_LEVEL))
 
 
-def tree_steward_index(trees: DataFrame) -> DataFrame:
+def tree_steward_index(trees: DataFrame, species: str | None = None) -> DataFrame:
     """Count-weighted health index per borough, species and stewardship level.
 
     Poor 1, Fair 2, Good 3; unscored trees weigh in with no score; 0 when no
-    tree of the group is scored.
+    tree of the group is scored. ``species`` selects one displayed name.
     """
     out = _steward_index(trees, ["boroname", "spc_common", "steward"])
-    return out.select(
+    out = out.select(
         "boroname", title_case("spc_common").alias("spc_common"), "steward", "overall_health_index", "steward_level"
     )
+    return out if species is None else out.where(F.col("spc_common") == F.lit(species))
 
 
 def steward_index_by_borough(trees: DataFrame) -> DataFrame:

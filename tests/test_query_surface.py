@@ -59,3 +59,27 @@ def test_cluster_settings_scale_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_selections_filter_without_changing_positions(spark, data_root):
+    from civicframe.plans import companies
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    s, d, b = (read_table(spark, data_dir, t) for t in ["snap", "districts", "boundaries"])
+    full = snap.snap_district_ranking(s, d, b)
+    one = snap.snap_district_ranking(s, d, b, borough="Bronx", year="2019")
+    expected = full.where((F.col("borough") == "Bronx") & (F.col("Yr") == "2019"))
+    assert one.exceptAll(expected).isEmpty() and expected.exceptAll(one).isEmpty()
+    assert snap.snap_band_map(s, d, b, year="2020").where(F.col("Yr") != "2020").isEmpty()
+
+    t = read_table(spark, data_dir, "trees")
+    name = trees.tree_health_share(t).select("spc_common").first()[0]
+    picked = trees.tree_health_share(t, species=name)
+    assert picked.select("spc_common").distinct().collect()[0][0] == name
+    assert trees.tree_steward_index(t, species=name).where(F.col("spc_common") != name).isEmpty()
+
+    c = read_table(spark, data_dir, "companies")
+    third = companies.employment_by_industry(c).select("State").first()[0]
+    given = companies.employment_by_industry(c, state=third)
+    base = companies.employment_by_industry(c)
+    assert given.exceptAll(base).isEmpty() and base.exceptAll(given).isEmpty()
