@@ -83,3 +83,14 @@ def test_selections_filter_without_changing_positions(spark, data_root):
     given = companies.employment_by_industry(c, state=third)
     base = companies.employment_by_industry(c)
     assert given.exceptAll(base).isEmpty() and base.exceptAll(given).isEmpty()
+
+
+def test_command_line_publishes_a_job(spark, data_root, tmp_path):
+    from civicframe.__main__ import available_jobs, main
+    from civicframe.sources.sinks import read_export
+
+    assert {"tree_counts", "snap_year_over_year", "companies_by_state"} <= set(available_jobs())
+    out = str(tmp_path / "counts")
+    assert main(["companies_by_state", os.path.join(data_root, "sf0.001"), out]) == 0
+    written = read_export(spark, out, None, "parquet")
+    assert written.count() == available_jobs()["companies_by_state"](spark, os.path.join(data_root, "sf0.001")).count()
