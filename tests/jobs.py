@@ -1,15 +1,9 @@
-"""Name -> job lookup over the library's analysis modules, for tests."""
+"""Name -> job lookup for tests, using the package's own registry of analyses."""
 
-from civicframe.plans import companies, neighbourhoods, overview, snap, trees
-from civicframe.sources import ingest
-from civicframe.streaming import jobs as streams
+from civicframe.__main__ import available_jobs
 
-MODULES = [companies, snap, trees, neighbourhoods, overview, ingest, streams]
+JOBS = available_jobs()
 
 
 def job(name: str):
-    for module in MODULES:
-        fn = getattr(module, f"{name}_job", None)
-        if fn is not None:
-            return fn
-    raise KeyError(name)
+    return JOBS[name]
