@@ -94,7 +94,9 @@ def _bucketed(hist: DataFrame, value: str) -> DataFrame:
     numeric = hist.withColumn("_vd", F.col(value).cast("double"))
     inner = numeric.stat.approxQuantile("_vd", probabilities, 1.0 / (4 * n_buckets)) if probabilities else []
     splits = [float("-inf"), *sorted({b for b in inner if b == b and abs(b) != float("inf")}), float("inf")]
-    return Bucketizer(splits=splits, inputCol="_vd", outputCol="_bucket").transform(numeric).drop("_vd")
+    # NaN sorts above every number in Spark; "keep" puts it in an extra last bucket, in the same order.
+    bucketizer = Bucketizer(splits=splits, inputCol="_vd", outputCol="_bucket", handleInvalid="keep")
+    return bucketizer.transform(numeric).drop("_vd")
 
 
 def quantiles_from_histogram(

@@ -233,3 +233,11 @@ def test_summary_stats_quartiles_and_missing(spark):
     r = summary_stats(df, ["x"]).collect()[0]
     assert (r.n_missing, r.min, r.q1, r.median, r.q3, r.max) == (2, 1.0, 2.75, 4.5, 6.25, 100.0)
     assert r.mean == 16.0
+
+
+def test_exact_quantiles_keep_nan_as_the_largest_value(spark):
+    from civicframe.operators.stats import exact_quantiles
+
+    df = spark.createDataFrame([("g", v) for v in [1.0, 2.0, 3.0, float("nan")]], "g string, v double")
+    r = exact_quantiles(df, ["g"], "v", [0.0, 0.5], ["lo", "mid"]).collect()[0]
+    assert (r.n, r.lo, r.mid) == (4, 1.0, 2.5)
