@@ -223,16 +223,16 @@ def snap_band_counts(snap: DataFrame) -> DataFrame:
 def snap_coverage_gaps(snap: DataFrame, districts: DataFrame) -> DataFrame:
     """Each (district code, month) in the published span with no benefit row at all.
 
-    The span's first and last months are scalar subqueries, so the month
-    grid is generated per district with ``sequence`` (no cross join), then
-    rows present in the pages are removed with an anti join.
+    The span's first and last months come from one scalar subquery, so the
+    month grid is generated per district with ``sequence`` (no cross join),
+    then rows present in the pages are removed with an anti join.
     """
     present = snap.select("cd", F.substring("month", 1, 10).try_cast("date").alias("month"))
-    span = present.where(F.col("month").isNotNull())
-    first = span.agg(F.min(F.trunc("month", "month"))).scalar()
-    last = span.agg(F.max(F.trunc("month", "month"))).scalar()
+    month = F.trunc("month", "month")
+    span = present.agg(F.struct(F.min(month).alias("first"), F.max(month).alias("last"))).scalar()
     codes = district_keys(districts).where(F.col("cd").isNotNull()).select("cd").distinct()
-    grid = codes.select("cd", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    months = F.sequence(span.getField("first"), span.getField("last"), F.expr("INTERVAL 1 MONTH"))
+    grid = codes.select("cd", F.explode(months).alias("month"))
     return grid.join(present.distinct(), ["cd", "month"], "left_anti")
 
 
