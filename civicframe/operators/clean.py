@@ -86,9 +86,9 @@ def split_key_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 def distinct_copies(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Distinct rows projected on ``key`` and ``columns``, for tables whose repeats are whole copies.
 
-    When rows that share a key are identical copies (the landing contract of
-    the census and company tables), the distinct projected rows correspond
-    one to one with the distinct full rows. Projecting first lets the scan
+    When rows that share a key are identical copies (as the census and
+    company exports guarantee: a repeat is a page landed twice), the distinct
+    projected rows correspond one to one with the distinct full rows. Projecting first lets the scan
     read, and the shuffle move, only the columns an analysis needs.
     """
     cols = [key, *[c for c in columns if c != key]]
