@@ -77,3 +77,25 @@ def test_exact_quantiles_per_group_agree_with_numpy(spark, rows, hot):
         r = got[g]
         assert r.n == len(values)
         assert np.allclose([r.p10, r.p50, r.p90], expected, rtol=1e-9, atol=1e-6), (g, values)
+
+
+@SETTINGS
+@given(
+    versions=st.lists(
+        st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0, 10_000), st.integers(-5, 5)),
+        min_size=1,
+        max_size=40,
+        unique_by=lambda t: (t[0], t[1]),
+    ),
+    parts=st.integers(1, 6),
+)
+def test_newest_row_wins_whatever_the_order(spark, versions, parts):
+    from civicframe.operators.clean import latest_per_key
+
+    df = spark.createDataFrame(versions, "k string, t int, v int").repartition(parts, F.rand())
+    got = {r.k: (r.t, r.v) for r in latest_per_key(df, ["k"], "t").collect()}
+    expected = {}
+    for k, t, v in versions:
+        if k not in expected or t > expected[k][0]:
+            expected[k] = (t, v)
+    assert got == expected
