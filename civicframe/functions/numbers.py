@@ -47,11 +47,13 @@ def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(to_col(numerator).cast("double"), to_col(denominator))
 
 
-def rounded_percent(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+def rounded_percent(numerator: ColumnOrName, denominator: ColumnOrName, null_as_zero: bool = False) -> Column:
     """Percentage with one decimal: ``round(1000 * n / d) / 10``, halves away from zero.
 
-    Null when a part is null or the divisor is 0. Adding 0.0 turns a negative
-    zero into zero so equal results hash equally.
+    Null when a part is null or the divisor is 0; with ``null_as_zero`` such
+    cases show as 0.0 instead, as spreadsheet-style reports print them.
+    Adding 0.0 turns a negative zero into zero so equal results hash equally.
     """
     ratio = F.try_divide(to_col(numerator).cast("double") * F.lit(1000.0), to_col(denominator))
-    return F.round(ratio) / F.lit(10.0) + F.lit(0.0)
+    percent = F.round(ratio) / F.lit(10.0) + F.lit(0.0)
+    return F.coalesce(percent, F.lit(0.0)) if null_as_zero else percent

@@ -35,14 +35,17 @@ def pivot_wide(
     return df.groupBy(*ids).agg(*cells)
 
 
-def period_change(df: DataFrame, periods: Sequence[str], names: Sequence[str]) -> DataFrame:
+def period_change(
+    df: DataFrame, periods: Sequence[str], names: Sequence[str], null_as_zero: bool = False
+) -> DataFrame:
     """Percent change between adjacent period columns, one decimal place.
 
     ``names[i]`` receives the change from ``periods[i]`` to ``periods[i + 1]``:
     ``round(1000 * (b - a) / a) / 10``, null when either is null or ``a`` is 0,
-    so a missing year never shows as a 0% change.
+    so a missing year never shows as a 0% change (unless ``null_as_zero``
+    asks for the spreadsheet-style 0.0).
     """
     out = df
     for (a, b), name in zip(zip(periods, periods[1:]), names):
-        out = out.withColumn(name, rounded_percent(F.col(b) - F.col(a), F.col(a)))
+        out = out.withColumn(name, rounded_percent(F.col(b) - F.col(a), F.col(a), null_as_zero))
     return out

@@ -241,3 +241,11 @@ def test_exact_quantiles_keep_nan_as_the_largest_value(spark):
     df = spark.createDataFrame([("g", v) for v in [1.0, 2.0, 3.0, float("nan")]], "g string, v double")
     r = exact_quantiles(df, ["g"], "v", [0.0, 0.5], ["lo", "mid"]).collect()[0]
     assert (r.n, r.lo, r.mid) == (4, 1.0, 2.5)
+
+
+def test_undefined_change_can_show_as_zero(spark):
+    df = spark.createDataFrame([("b", None, 500), ("c", 0, 10)], "id string, y1 long, y2 long")
+    default = {r.id: r.c for r in period_change(df, ["y1", "y2"], ["c"]).collect()}
+    zeroed = {r.id: r.c for r in period_change(df, ["y1", "y2"], ["c"], null_as_zero=True).collect()}
+    assert default == {"b": None, "c": None}
+    assert zeroed == {"b": 0.0, "c": 0.0}
