@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions import safe_ratio, strip_space
-from civicframe.operators.clean import complete_cases, distinct_copies
+from civicframe.operators.clean import complete_cases, distinct_copies, incomplete
 from civicframe.operators.ranking import distinct_page, nth_largest_group, rank_within
 from civicframe.operators.stats import approx_quantiles, box_stats, flag_outliers, summary_stats
 from civicframe.sources.readers import read_table
@@ -58,12 +58,16 @@ def employment_by_industry(companies: DataFrame, rank: int = 3, state: str | Non
     statistics use only its complete rows. Industries are numbered by mean
     head count, ascending.
     """
-    rows = _complete(companies, "state", "industry", "employees")
+    # One deduplication serves both steps: the state ranking counts every
+    # distinct row, the statistics use those flagged complete.
+    flagged = companies.withColumn("_complete", ~incomplete(companies))
+    rows = _distinct(flagged, "state", "industry", "employees", "_complete")
+    complete = rows.where(F.col("_complete")).drop("_complete")
     if state is None:
-        chosen = nth_largest_group(_distinct(companies, "state"), "state", rank)
-        in_state = rows.join(chosen, "state", "left_semi")
+        chosen = nth_largest_group(rows, "state", rank)
+        in_state = complete.join(chosen, "state", "left_semi")
     else:
-        in_state = rows.where(F.col("state") == F.lit(state))
+        in_state = complete.where(F.col("state") == F.lit(state))
     stats = box_stats(in_state, ["state", "industry"], "employees")
     stats = stats.select(F.col("state").alias("State"), F.col("industry").alias("Industry"), *BOX_COLUMNS)
     return rank_within(stats, [], [F.col("mean").asc(), F.col("Industry").asc()])
