@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicframe.functions import band_label, band_ordinal, month_label, rounded_percent, year_label
+from civicframe.functions import (
+    band_label,
+    band_ordinal,
+    is_plain_decimal,
+    month_label,
+    rounded_percent,
+    strip_space,
+    year_label,
+)
 from civicframe.operators.joins import join_dimension
 from civicframe.operators.ranking import page_rows, rank_within
 from civicframe.operators.reshape import period_change, pivot_wide
@@ -245,8 +253,8 @@ def snap_quality_report(snap: DataFrame, districts: DataFrame) -> DataFrame:
     marked = keyed.withColumn("_superseded", F.col("fetched_at") < latest)
     codes = district_keys(districts).where(F.col("cd").isNotNull()).select(F.col("cd").alias("_code")).distinct()
     with_district = join_dimension(marked, codes, marked["cd"] == codes["_code"], "left")
-    text = F.regexp_replace(F.col("bc_snap_recipients"), r"^\s+|\s+$", "")
-    number = F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("decimal(38,9)"))
+    text = strip_space("bc_snap_recipients")
+    number = F.when(is_plain_decimal("bc_snap_recipients"), text.try_cast("decimal(38,9)"))
     kept = ~F.col("_superseded")
     counts = with_district.agg(
         F.coalesce(F.sum(F.col("_copies") - F.lit(1)), F.lit(0)).alias("duplicate_row"),
