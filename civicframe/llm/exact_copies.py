@@ -1,9 +1,9 @@
 """Finding equal texts by deterministic naming of their blocks.
 
-Texts are cut into blocks of a fixed size. The distinct blocks are sorted and numbered,
+Texts are cut into blocks of a fixed size. Each task sorts and numbers its distinct blocks,
 which names each block by an integer. Then adjacent pairs of names are named in the same
-way, level by level, until one name is left for each text. Names are positions in a sorted
-list and not hashes, so two texts of one length get the same name only if they are equal.
+way, level by level, until one name is left for each text. Names are positions in sorted
+lists and not hashes, so two texts of one length get the same name only if they are equal.
 
 A text that differs from all others in its length, first or last bytes is told apart by
 these alone and needs no further names.
@@ -21,10 +21,9 @@ EDGE_BYTES = 48
 
 
 def _named(rows: DataFrame, content: list[str]) -> DataFrame:
-    """``rows`` with ``name`` in place of ``content``: its position among the distinct values, in order."""
-    names = settled(
-        rows.select(*content).distinct().orderBy(*content).withColumn("name", F.monotonically_increasing_id())
-    )
+    """``rows`` with ``name`` in place of ``content``: its place among the sorted distinct values of all tasks."""
+    distinct = rows.select(*content).distinct().sortWithinPartitions(*content)
+    names = settled(distinct.withColumn("name", F.monotonically_increasing_id()))
     return rows.join(names, content).drop(*content)
 
 
@@ -37,7 +36,7 @@ def text_names(texts: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.octet_length("text") - 1, F.lit(0)), F.lit(BLOCK_BYTES))
     blocks = texts.select("row", text.alias("bytes"), F.posexplode(starts).alias("at", "start"))
     block = F.substring("bytes", F.col("start") + 1, F.lit(BLOCK_BYTES))
-    level = settled(_named(blocks.select("row", "at", block.alias("block")), ["block"]))
+    level = settled(_named(settled(blocks.select("row", "at", block.alias("block"))), ["block"]))
     done, depth = None, 0
     while True:
         sizes = level.groupBy("row").agg(F.max("at").alias("last"), F.max("name").alias("name"))

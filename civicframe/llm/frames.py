@@ -14,6 +14,8 @@ from civicframe.sources.store import work_root
 
 #: Entries that a worker's cache of words may hold before it starts anew.
 CACHE_ENTRIES = 400_000
+#: Characters of text that a task works on at a time; a longer text is worked on alone.
+BLOCK_CHARS = 1 << 20
 
 
 class Memo(dict):
@@ -30,14 +32,17 @@ class Memo(dict):
         return value
 
 
-def per_text(docs: DataFrame, columns: str, start: Callable, block_chars: int = 1 << 20) -> DataFrame:
-    """``doc_id`` and ``columns`` computed from every text, in one pass without a shuffle.
+def per_text(docs: DataFrame, columns: str, start: Callable, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the ``carried`` columns and new ``columns`` computed from every text, without a shuffle.
 
     In each task, ``start()`` returns a function that takes a list of texts (null as
-    empty) and returns the values of each column. A call gets whole texts, of about
-    ``block_chars`` characters together, which bounds the memory of a task.
+    empty) and returns the values of each new column. A call gets whole texts, of about
+    ``BLOCK_CHARS`` characters together, which bounds the memory of a task.
     """
-    schema = f"doc_id long, {columns}"
+    others = [c for c in carried if c != "text"]
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *others, "text")
+    kept = ["doc_id", *carried]
+    names = [*kept, *(part.split()[0] for part in columns.split(", "))]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = start()
@@ -46,14 +51,14 @@ def per_text(docs: DataFrame, columns: str, start: Callable, block_chars: int =
             first = size = 0
             for last, text in enumerate(texts, 1):
                 size += len(text)
-                if size >= block_chars or last == len(texts):
-                    ids = batch.column("doc_id").slice(first, last - first)
-                    arrays = [pa.array(v) for v in values(texts[first:last])]
-                    yield pa.RecordBatch.from_arrays([ids, *arrays], ["doc_id", *names])
+                if size >= BLOCK_CHARS or last == len(texts):
+                    old = [batch.column(c).slice(first, last - first) for c in kept]
+                    new = [pa.array(v) for v in values(texts[first:last])]
+                    yield pa.RecordBatch.from_arrays([*old, *new], names)
                     first, size = last, 0
 
-    names = [part.split()[0] for part in columns.split(", ")]
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, schema)
+    fields = [f"`{name}` {source.schema[name].dataType.simpleString()}" for name in kept]
+    return source.mapInArrow(work, ", ".join([*fields, columns]))
 
 
 def settled(df: DataFrame) -> DataFrame:

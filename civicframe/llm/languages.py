@@ -97,9 +97,13 @@ def learn_prototypes(labelled: DataFrame, sample_size: int = 8_000) -> dict[str,
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(totals.items()) if np.linalg.norm(v) > 0}
 
 
-def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, prototypes: dict[str, np.ndarray], carried: tuple[str, ...] = ()
+) -> DataFrame:
     """``lang_pred`` and ``score`` (its cosine, 0 at least) of every text, one row for each row of ``docs``.
 
+    ``doc_id`` and the ``carried`` columns stay as they are.
+
     Null texts and texts without a letter, or all texts if there are no prototypes, are ``und``
     with score 0. Of languages with equal scores, the first in the alphabet is named.
     """
@@ -125,7 +129,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
 
         return predict
 
-    return per_text(docs, "lang_pred string, score double", start)
+    return per_text(docs, "lang_pred string, score double", start, carried)
 
 
 def cross_checked_languages(docs: DataFrame, sample_size: int = 8_000) -> DataFrame:

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicframe.llm import encoding, exact_copies, languages, licenses, packing, token_counts, toxicity
+from civicframe.llm import (
+    cover_tree,
+    encoding,
+    exact_copies,
+    languages,
+    licenses,
+    near_copies,
+    packing,
+    repeats,
+    token_counts,
+    toxicity,
+)
 from civicframe.llm.frames import tokenizer_spec
 from civicframe.sources.readers import table_path
 
@@ -37,6 +48,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), spec)
 
 
+def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_copies.near_copies(_table(spark, data_dir, "documents"), width=4)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more."""
+    return cover_tree.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    return repeats.without_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
     return languages.cross_checked_languages(_table(spark, data_dir, "documents"))
