@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from civicframe.llm.frames import settled
 
 #: Bytes of the substrings whose smallest hash assigns a passage; bytes of text in one index.
-SEED, INDEX_BYTES = 16, 1_000_000
+SEED, INDEX_BYTES = 64, 500_000
 #: No byte of UTF-8 has this value, so it ends a segment.
 END = 0xFF
 
@@ -81,28 +81,40 @@ def text_segments(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(cut, "row long, start long, passages long, key long, twice boolean, digest long")
 
 
+def sorted_ranks(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the values and the rank of each; equal values have equal ranks."""
+    size = len(packed)
+    if size < 1 << 21:  # a value of 42 bits and its place fit into one number, which sorts much faster
+        both = np.sort(packed << np.uint64(21) | np.arange(size, dtype=np.uint64))
+        order, values = (both & np.uint64((1 << 21) - 1)).astype(np.int64), both >> np.uint64(21)
+    else:
+        order = np.argsort(packed)
+        values = packed[order]
+    rank = np.empty(size, dtype=np.int32)
+    rank[order] = np.concatenate([[0], np.cumsum(values[1:] != values[:-1])])
+    return order, rank
+
+
 def covered(segments: list[bytes], width: int) -> list[list[tuple[int, int]]]:
     """The spans of each segment that passages of ``width`` bytes cover which the segments hold more than once."""
     text = np.frombuffer(b"".join(s + bytes([END]) for s in segments), dtype=np.uint8)
     size, longest = len(text), max(map(len, segments))
     ends = np.cumsum([len(s) + 1 for s in segments])
 
-    # Sort the suffixes by their first 8 bytes, then by twice as many again and again.
-    first = np.concatenate([text, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
+    # Sort the suffixes by their first 5 bytes, then by twice as many again and again.
+    first = np.concatenate([text, np.zeros(4, dtype=np.uint8)]).astype(np.uint64)
     packed = np.zeros(size, dtype=np.uint64)
-    for at in range(8):
+    for at in range(5):
         packed = packed << np.uint64(8) | first[at : at + size]
-    levels, reach = [], 8
+    bits = np.uint64(21 if size < 1 << 21 else 32)
+    levels, reach = [], 5
     while True:
-        order = np.argsort(packed, kind="stable")
-        rank = np.empty(size, dtype=np.int32)
-        rank[order] = np.concatenate([[0], np.cumsum(packed[order][1:] != packed[order][:-1])])
+        order, rank = sorted_ranks(packed)
         levels.append((reach, rank))
         if reach > longest or rank[order[-1]] == size - 1:
             break
-        after = np.zeros(size, dtype=np.uint64)
-        after[:-reach] = rank[reach:].astype(np.uint64) + np.uint64(1)
-        packed = rank.astype(np.uint64) << np.uint64(32) | after
+        packed = rank.astype(np.uint64) << bits
+        packed[:-reach] |= rank[reach:].astype(np.uint64) + np.uint64(1)
         reach *= 2
 
     # Where the byte before the suffix changes, one run of the transform ends and another begins.
@@ -123,7 +135,7 @@ def covered(segments: list[bytes], width: int) -> list[list[tuple[int, int]]]:
             same[fits] = rank[x[fits]] == rank[y[fits]]
             length[same] += reach
         open_matches = np.ones(len(a), dtype=bool)
-        for _ in range(7):  # what is left is shorter than the smallest level
+        for _ in range(4):  # what is left is shorter than the smallest level
             x, y = np.minimum(a + length, size - 1), np.minimum(b + length, size - 1)
             open_matches &= (text[x] == text[y]) & (a + length < size) & (b + length < size)
             length += open_matches
