@@ -70,6 +70,19 @@ def near_pairs(first: np.ndarray, second: np.ndarray, cosine: float, same: bool)
             open_pairs += [((a[h], centre_a, 0.0), (b, centre_b, radius_b)) for h in np.array_split(np.arange(len(a)), 2)]
 
 
+def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Joins the trees of each pair (i, j); afterwards ``root`` holds the root of every row again."""
+    while True:
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
+            return
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _unit(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``unit``, the vector in length 1, of usable vectors."""
     values = F.transform("embedding", lambda x: x.cast("double"))
@@ -144,7 +157,7 @@ def _top_nodes(kinds: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
 
 
 def _links_between(nodes: DataFrame, centres: dict[int, np.ndarray], cosine: float) -> DataFrame:
-    """For each pair of nodes and vector with links there: ``first``, its number of ``links`` and the smallest id reached."""
+    """For each pair of nodes and vector with links there: ``first``, its number of ``links`` and one id for all that links connect."""
     limit = math.sqrt(2 - 2 * cosine)
     tops = nodes.groupBy("width", "top").agg(F.first("radius").alias("radius"), F.first("parts").alias("parts")).collect()
     near = [
@@ -170,17 +183,16 @@ def _links_between(nodes: DataFrame, centres: dict[int, np.ndarray], cosine: flo
                 counts = np.concatenate([np.frombuffer(row[c], dtype=np.int64) for c in ("counts", "other_counts")])
                 same = (row["top"], row["part"]) == (row["other_top"], row["other_part"])
                 shift = 0 if same else len(a)
-                links, root = np.zeros(len(ids), dtype=np.int64), ids.copy()
+                links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
                 for i, j in near_pairs(a, b, cosine, same):
                     j = j + shift
                     np.add.at(links, i, counts[j])
                     np.add.at(links, j, counts[i])
-                    np.minimum.at(root, i, ids[j])
-                    np.minimum.at(root, j, ids[i])
+                    join_roots(root, i, j)
                 linked = np.flatnonzero(links)
                 if len(linked):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[linked]), pa.array(links[linked]), pa.array(root[linked])], ["first", "links", "root"]
+                        [pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[root[linked]])], ["first", "links", "root"]
                     )
 
     return joined.repartition("top", "part", "other_top", "other_part").mapInArrow(compare, "first long, links long, root long")
