@@ -29,7 +29,9 @@ def parse_decimal_trunc(c: ColumnOrName) -> Column:
     other non-plain numbers give null, as do values beyond the bigint range.
     """
     s = strip_space(c)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("decimal(38,9)").try_cast("bigint"))
+    whole = F.regexp_replace(s, r"\..*$", "")
+    number = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(s.rlike(PLAIN_DECIMAL), number)
 
 
 def cast_integer(c: ColumnOrName) -> Column:

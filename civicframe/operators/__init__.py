@@ -5,7 +5,6 @@
 * ``stats``      exact box plots and quantiles, outlier flags, column summaries, sketches
 * ``ranking``    ranks, top-k, pages (plain and deduplicated), nth largest group, options
 * ``reshape``    pivot with a duplicate guard, period-over-period change
-* ``joins``      dimension joins with a size-checked broadcast
 * ``search``     case-insensitive search over every column
 * ``series``     chart series as ordered (x, y) lists per group
 * ``profile``    table shape and per-column structure

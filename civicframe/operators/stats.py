@@ -22,13 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.operators.clean import nan_to_null
-from civicframe.operators.joins import join_dimension
 from civicframe.sources.store import work_root
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -64,15 +65,15 @@ def _join_back(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: st
 
     The group keys of ``per_group`` are renamed first, since it usually
     derives from ``rows`` and a self-join on shared columns is ambiguous.
-    The per-group side is broadcast once its size is proven small, so a
-    group holding a third of the rows is never shuffled into one task.
+    Adaptive execution broadcasts the per-group side when its measured size is
+    small and splits skewed partitions otherwise.
     """
     renamed = per_group.select(
         *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)],
         *[F.col(c) for c in per_group.columns if c not in by],
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]
-    joined = join_dimension(rows, renamed, cond, how)
+    joined = rows.join(renamed, reduce(and_, cond), how)
     return joined.drop(*[f"_key{i}" for i in range(len(by))])
 
 
@@ -93,6 +94,8 @@ def _bucketed(hist: DataFrame, value: str) -> DataFrame:
     probabilities = [i / n_buckets for i in range(1, n_buckets)]
     numeric = hist.withColumn("_vd", F.col(value).cast("double"))
     inner = numeric.stat.approxQuantile("_vd", probabilities, 1.0 / (4 * n_buckets)) if probabilities else []
+    if not inner:  # one partition, or no values
+        return numeric.withColumn("_bucket", F.lit(0.0)).drop("_vd")
     splits = [float("-inf"), *sorted({b for b in inner if b == b and abs(b) != float("inf")}), float("inf")]
     # NaN sorts above every number in Spark; "keep" puts it in an extra last bucket, in the same order.
     bucketizer = Bucketizer(splits=splits, inputCol="_vd", outputCol="_bucket", handleInvalid="keep")
@@ -261,8 +264,11 @@ def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max"),
     )
     quartiles = quantiles_from_histogram(present, ["column_name"], "value", "_n", QUARTILES, ["q1", "median", "q3"])
-    out = simple.join(quartiles.drop("n"), "column_name", "left")
-    return out.select("column_name", "n_missing", "min", "q1", "median", "mean", "q3", "max")
+    # An empty table has no values to stack, but its columns still get their rows.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = names.join(simple, "column_name", "left").join(quartiles.drop("n"), "column_name", "left")
+    n_missing = F.coalesce("n_missing", F.lit(0)).alias("n_missing")
+    return out.select("column_name", n_missing, "min", "q1", "median", "mean", "q3", "max")
 
 
 def approx_quantiles(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicframe.functions import safe_ratio, strip_space
 from civicframe.operators.clean import complete_cases, distinct_copies, incomplete
 from civicframe.operators.ranking import distinct_page, nth_largest_group, rank_within
-from civicframe.operators.stats import approx_quantiles, box_stats, flag_outliers, summary_stats
+from civicframe.operators.stats import approx_quantiles, box_stats, exact_quantiles, flag_outliers, summary_stats
 from civicframe.sources.readers import read_table
 
 NUMERIC_COLUMNS = ["company_id", "rank", "growth_rate", "revenue", "employees"]
@@ -83,6 +83,15 @@ def revenue_per_employee(companies: DataFrame) -> DataFrame:
     return rank_within(out, [], [F.col("RevenuePerEmployee").desc_nulls_last(), F.col("Industry").asc()])
 
 
+def companies_growth_by_industry(companies: DataFrame) -> DataFrame:
+    """Median growth rate per industry beside its revenue per employee, complete rows only."""
+    rows = _complete(companies, "industry", "growth_rate", "revenue", "employees")
+    medians = exact_quantiles(rows, ["industry"], "growth_rate", [0.5], ["median_growth_rate"])
+    totals = rows.groupBy("industry").agg(safe_ratio(F.sum("revenue"), F.sum("employees")).alias("RevenuePerEmployee"))
+    joined = medians.join(totals, "industry")
+    return joined.select(F.col("industry").alias("Industry"), "n", "median_growth_rate", "RevenuePerEmployee")
+
+
 def revenue_per_employee_by_state(companies: DataFrame) -> DataFrame:
     """Revenue over head count for every (state, industry) pair of complete rows."""
     rows = _complete(companies, "state", "industry", "revenue", "employees")
@@ -219,3 +228,7 @@ def companies_quality_report_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def employment_box_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return employment_box_approx(load(spark, data_dir))
+
+
+def companies_growth_by_industry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies_growth_by_industry(load(spark, data_dir))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.functions import recode, safe_ratio
-from civicframe.operators.joins import join_dimension
 from civicframe.operators.ranking import rank_within
 from civicframe.plans.districts import district_keys, shape_ids
 from civicframe.plans.trees import ALIVE, HEALTH_SCORE, distinct_trees
@@ -41,7 +40,7 @@ def tree_health_by_district(trees: DataFrame, districts: DataFrame) -> DataFrame
     keys = district_keys(districts).where(F.col("boro_cd").isNotNull()).select(
         F.col("boro_cd").alias("cb_num"), "cd", "cd_name"
     )
-    joined = join_dimension(per_district, keys, "cb_num", "left")
+    joined = per_district.join(keys, "cb_num", "left")
     alive = F.when(F.col("n_alive") > 0, F.col("n_alive"))
     return joined.select(
         "cb_num",
@@ -83,8 +82,8 @@ def district_profile(trees: DataFrame, snap: DataFrame, districts: DataFrame, ye
     facts = snap_current(snap).where(
         (F.year("month") == F.lit(year)) & (F.month("month") == F.lit(9))
     ).select("cd", F.col("bc_snap_recipients").alias("recipients_2020"))
-    joined = join_dimension(keys, per_district, "boro_cd", "left")
-    joined = join_dimension(joined, facts, "cd", "left")
+    joined = keys.join(per_district, "boro_cd", "left")
+    joined = joined.join(facts, "cd", "left")
     n_alive = F.coalesce(F.col("n_alive"), F.lit(0))
     positive = F.when(F.col("recipients_2020") > 0, F.col("recipients_2020"))
     out = joined.select(

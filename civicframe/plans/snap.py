@@ -18,10 +18,10 @@ from civicframe.functions import (
     is_plain_decimal,
     month_label,
     rounded_percent,
+    safe_ratio,
     strip_space,
     year_label,
 )
-from civicframe.operators.joins import join_dimension
 from civicframe.operators.ranking import page_rows, rank_within
 from civicframe.operators.reshape import period_change, pivot_wide
 from civicframe.operators.search import search_table
@@ -61,7 +61,7 @@ def _september_facts(snap: DataFrame) -> DataFrame:
 def _enriched(snap: DataFrame, districts: DataFrame) -> DataFrame:
     keys = district_keys(districts).select("cd", "borough", "cd_name", "cd_number", "cd_number2", "boro_cd")
     facts = _september_facts(snap).drop("bc_snap_households", "fetched_at")
-    joined = join_dimension(facts, keys, "cd", "left")
+    joined = facts.join(keys, "cd", "left")
     out = (
         _with_totals(joined)
         .withColumn("Mth", month_label("month"))
@@ -252,16 +252,17 @@ def snap_quality_report(snap: DataFrame, districts: DataFrame) -> DataFrame:
     latest = F.max("fetched_at").over(Window.partitionBy("_month", "cd"))
     marked = keyed.withColumn("_superseded", F.col("fetched_at") < latest)
     codes = district_keys(districts).where(F.col("cd").isNotNull()).select(F.col("cd").alias("_code")).distinct()
-    with_district = join_dimension(marked, codes, marked["cd"] == codes["_code"], "left")
+    with_district = marked.join(codes, marked["cd"] == codes["_code"], "left")
     text = strip_space("bc_snap_recipients")
-    number = F.when(is_plain_decimal("bc_snap_recipients"), text.try_cast("decimal(38,9)"))
+    readable = is_plain_decimal("bc_snap_recipients")
+    negative = readable & text.startswith("-") & text.rlike("[1-9]")
     kept = ~F.col("_superseded")
     counts = with_district.agg(
         F.coalesce(F.sum(F.col("_copies") - F.lit(1)), F.lit(0)).alias("duplicate_row"),
         F.count_if(F.col("_superseded")).alias("superseded"),
         F.count_if(kept & (F.col("bc_snap_recipients").isNull() | (text == F.lit("")))).alias("missing_count"),
-        F.count_if(kept & (text != F.lit("")) & number.isNull()).alias("unreadable_count"),
-        F.count_if(kept & (number < F.lit(0))).alias("negative_count"),
+        F.count_if(kept & (text != F.lit("")) & ~readable).alias("unreadable_count"),
+        F.count_if(kept & negative).alias("negative_count"),
         F.count_if(kept & F.col("_code").isNull()).alias("unknown_district"),
     )
     issues = ["duplicate_row", "superseded", "missing_count", "unreadable_count", "negative_count", "unknown_district"]
@@ -292,7 +293,7 @@ def snap_recipient_projection(snap: DataFrame, districts: DataFrame) -> DataFram
 
     Per code: the number of Septembers with a count, the last year and its
     count, the fitted yearly slope, and the projection for the year after the
-    last one, never below zero. A code with one September is projected flat.
+    last one that any district has, never below zero. A code with one September is projected flat.
     Uses the built-in regression aggregates, one grouped pass over the facts.
     """
     rows = _enriched(snap, districts).where(F.col("bc_snap_recipients").isNotNull())
@@ -304,7 +305,8 @@ def snap_recipient_projection(snap: DataFrame, districts: DataFrame) -> DataFram
         F.regr_slope(F.col("bc_snap_recipients").cast("double"), year.cast("double")).alias("slope"),
         F.regr_intercept(F.col("bc_snap_recipients").cast("double"), year.cast("double")).alias("intercept"),
     )
-    next_year = F.col("last_year") + F.lit(1)
+    # One row per district, so the latest September of all of them is found in a single task.
+    next_year = F.max("last_year").over(Window.partitionBy(F.lit(0))) + F.lit(1)
     line = F.col("intercept") + F.col("slope") * next_year.cast("double")
     projected = F.when(F.col("n_years") >= 2, line).otherwise(F.col("last_recipients").cast("double"))
     return fit.select(
@@ -320,6 +322,24 @@ def snap_recipient_projection(snap: DataFrame, districts: DataFrame) -> DataFram
     )
 
 
+def snap_households_per_recipient(snap: DataFrame) -> DataFrame:
+    """Households per recipient, and recipients per household, of every district and September.
+
+    Both are null where a count is missing or negative or the divisor is 0.
+    """
+    people, households = F.col("bc_snap_recipients"), F.col("bc_snap_households")
+    counted = (people >= 0) & (households >= 0)
+    return _september_facts(snap).select(
+        "cd",
+        year_label("month").alias("Yr"),
+        "bc_snap_recipients",
+        "bc_snap_households",
+        F.when(counted, safe_ratio(households, people)).alias("households_per_recipient"),
+        F.when(counted, safe_ratio(people, households)).alias("household_size"),
+        band_label("bc_snap_recipients", BAND_BOUNDS, BAND_LABELS).alias("SnapRecipientLevels"),
+    )
+
+
 def snap_table_export(spark: SparkSession, snap: DataFrame, districts: DataFrame, out_dir: str) -> DataFrame:
     """Write the year-over-year table as CSV with a header and the enriched rows as Parquet by year.
 
@@ -400,3 +420,7 @@ def snap_table_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     snap, districts = _tables(spark, data_dir, "snap", "districts")
     out_dir = table_location(spark, data_dir, "exports")
     return snap_table_export(spark, snap, districts, out_dir)
+
+
+def snap_households_per_recipient_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snap_households_per_recipient(read_table(spark, data_dir, "snap"))

@@ -23,7 +23,6 @@ from civicframe.functions import (
 )
 from civicframe.operators.aggregate import category_share, weighted_index
 from civicframe.operators.clean import distinct_copies
-from civicframe.operators.joins import join_dimension
 from civicframe.operators.ranking import distinct_page, rank_within, sorted_options, top_k_per_group
 from civicframe.operators.series import series_by_group
 from civicframe.operators.stats import approx_distinct, approx_quantiles, box_stats, heavy_hitters
@@ -97,6 +96,17 @@ def tree_counts(trees: DataFrame) -> DataFrame:
     return rows.groupBy("boroname", "spc_common", "health", "steward").agg(F.count("tree_id").alias("count_tree_id"))
 
 
+def tree_problem_counts(trees: DataFrame) -> DataFrame:
+    """Trees per borough and problem tag; a tree counts once under each of its tags.
+
+    Trees whose problems are null count under a null tag; empty tags are left out.
+    """
+    tags = F.filter(F.transform(F.split("problems", ","), F.trim), lambda tag: tag != F.lit(""))
+    tags = F.coalesce(F.array_distinct(tags), F.array(F.lit(None).cast("string")))
+    rows = distinct_trees(trees, "boroname", "problems").select("boroname", F.explode(tags).alias("problem"))
+    return rows.groupBy("boroname", "problem").agg(F.count(F.lit(1)).alias("count_tree_id"))
+
+
 def tree_health_share(trees: DataFrame, species: str | None = None) -> DataFrame:
     """Share of each health grade among a borough's trees of one species.
 
@@ -285,7 +295,7 @@ def tree_quality_report(trees: DataFrame, districts: DataFrame) -> DataFrame:
     tested = ["tree_id", "status", "spc_common", "health", "tree_dbh", "cb_num"]
     grouped = trees.groupBy(*tested).agg(F.count(F.lit(1)).alias("_copies"))
     ids = district_keys(districts).where(F.col("boro_cd").isNotNull()).select(F.col("boro_cd").alias("_boro_cd")).distinct()
-    joined = join_dimension(grouped, ids, grouped["cb_num"] == ids["_boro_cd"], "left")
+    joined = grouped.join(ids, grouped["cb_num"] == ids["_boro_cd"], "left")
     alive = F.col("status") == F.lit(ALIVE)
     counts = joined.agg(
         F.coalesce(F.sum(F.col("_copies") - F.lit(1)), F.lit(0)).alias("duplicate_row"),
@@ -395,3 +405,7 @@ def tree_survey_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_quality_report(load(spark, data_dir), read_table(spark, data_dir, "districts"))
+
+
+def tree_problem_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tree_problem_counts(load(spark, data_dir))

@@ -71,6 +71,12 @@ def merge_latest(current: Optional[DataFrame], incoming: DataFrame, keys: list[s
     return latest_per_key(current.unionByName(incoming), keys, order_by)
 
 
+def _with_earlier(quarantine: VersionedTable, rows: DataFrame) -> DataFrame:
+    """``rows`` and those that earlier loads set aside, once each."""
+    earlier = quarantine.read()
+    return rows if earlier is None else earlier.unionByName(rows).dropDuplicates()
+
+
 def snap_ingest(spark: SparkSession, snap: DataFrame, table_path_: str) -> IngestResult:
     """Merge landed benefit pages into the typed table at ``table_path_``.
 
@@ -82,7 +88,7 @@ def snap_ingest(spark: SparkSession, snap: DataFrame, table_path_: str) -> Inges
     merged = merge_latest(target.read(), snap_current(snap), ["month", "cd"], "fetched_at")
     written = target.publish(merged)
     quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    set_aside = quarantine.publish(snap_unreadable(snap))
+    set_aside = quarantine.publish(_with_earlier(quarantine, snap_unreadable(snap)))
     return IngestResult(target.load(written), quarantine.load(set_aside))
 
 
@@ -106,22 +112,25 @@ def _merge_by_key(
 ) -> IngestResult:
     """Merge distinct rows into the table by ``key``; rows of null or conflicting keys go to quarantine.
 
+    Rows that earlier loads kept or set aside take part again, so the result doesn't depend on how rows are
+    dealt to loads: a key that a later load contradicts is set aside then, and stays there.
+
     The distinct rows and their per-key version counts are computed once and
     kept (memory, spilling to disk) for the two writes that use them; a lost
     executor's share is recomputed from the input.
     """
+    target = VersionedTable(spark, table_path_)
+    quarantine = VersionedTable(spark, table_path_ + "_quarantine")
+    for earlier in (target.read(schema=schema), quarantine.read()):
+        if earlier is not None:
+            rows = rows.unionByName(earlier.select(*rows.columns))
     clean, conflicts = split_key_conflicts(rows, key)
     both = clean.withColumn("_clean", F.lit(True)).unionByName(conflicts.withColumn("_clean", F.lit(False)))
     both = both.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = both.where(F.col("_clean")).drop("_clean")
         conflicts = both.where(~F.col("_clean")).drop("_clean")
-        target = VersionedTable(spark, table_path_)
-        current = target.read(schema=schema)
-        if current is not None:
-            clean = current.join(clean.select(key), key, "left_anti").unionByName(clean)
         written = target.publish(clean, partition_by=partition_by)
-        quarantine = VersionedTable(spark, table_path_ + "_quarantine")
         set_aside = quarantine.publish(conflicts.withColumn("reason", reason))
     finally:
         both.unpersist()
@@ -135,8 +144,8 @@ def companies_ingest(spark: SparkSession, companies: DataFrame, table_path_: str
     """Merge a company export into the table at ``table_path_``, keyed by company_id.
 
     NaN revenue becomes null; identical repeats count once; rows without a
-    key, and every row of a key that appears with different values, go to
-    quarantine. A company already in the table is replaced by its new row.
+    key, and every row of a key that appears with different values, in one load
+    or in several, go to quarantine.
     """
     reason = F.when(F.col("company_id").isNull(), F.lit("null company_id")).otherwise(F.lit("conflicting company_id"))
     return _merge_by_key(spark, nan_to_null(companies, ["revenue"]), "company_id", table_path_, reason)
@@ -157,8 +166,8 @@ def trees_ingest(spark: SparkSession, trees: DataFrame, table_path_: str) -> Ing
 
     Page-overlap repeats (identical rows) collapse to one; a tree_id landed
     with differing values is quarantined whole. Reloading the same pages adds
-    nothing; new tree_ids are added; a tree_id already present is replaced by
-    its newly landed row. The table is partitioned by borough.
+    nothing; new tree_ids are added; a tree_id that a later load contradicts is
+    set aside too. The table is partitioned by borough.
     """
     reason = F.when(F.col("tree_id").isNull(), F.lit("null tree_id")).otherwise(F.lit("conflicting tree_id"))
     result = _merge_by_key(spark, trees, "tree_id", table_path_, reason, schemas.TREES, ["boroname"])
@@ -187,7 +196,7 @@ def boundaries_ingest(spark: SparkSession, boundaries: DataFrame, table_path_: s
     target = VersionedTable(spark, table_path_)
     written = target.publish(good)
     quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    set_aside = quarantine.publish(bad)
+    set_aside = quarantine.publish(_with_earlier(quarantine, bad))
     return IngestResult(target.load(written), quarantine.load(set_aside))
 
 

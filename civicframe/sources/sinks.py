@@ -5,11 +5,25 @@ from __future__ import annotations
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from civicframe.sources.store import Snapshot, VersionedTable
 
 
+#: Quotes inside a value are doubled; outer white space and line breaks stay.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+#: Stands for an empty text while a file is read, where an empty field means null.
+EMPTY = "\ue000empty"
+
+
 def export_table(
     df: DataFrame,
     path: str,
@@ -22,11 +36,15 @@ def export_table(
     driver. CSV nulls are written as empty fields. The new output becomes
     visible in one step, so a reader sees either the old or the new export.
     """
-    options = {"header": "true", "nullValue": "", "emptyValue": '""'} if fmt == "csv" else {}
+    options = {**CSV_OPTIONS, "emptyValue": '""'} if fmt == "csv" else {}
     return VersionedTable(df.sparkSession, path, fmt).publish(df, partition_by=partition_by, **options)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> Optional[DataFrame]:
-    """Read the current export at ``path`` back with a declared schema."""
-    options = {"header": "true", "nullValue": ""} if fmt == "csv" else {}
-    return VersionedTable(spark, path, fmt).read(schema=schema, **options)
+    """Read the current export at ``path`` back with a declared schema; texts are as they were written."""
+    if fmt != "csv":
+        return VersionedTable(spark, path, fmt).read(schema=schema)
+    df = VersionedTable(spark, path, fmt).read(schema=schema, **CSV_OPTIONS, multiLine="true", emptyValue=EMPTY)
+    texts = {f.name for f in schema.fields if f.dataType == StringType()}
+    restored = lambda c: F.when(F.col(c) == EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
+    return None if df is None else df.select(*map(restored, df.columns))

@@ -17,8 +17,10 @@ from civicframe.sources.store import VersionedTable
 BatchSink = Callable[[DataFrame, int], None]
 
 
-def _tag(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+def _tag(batch: DataFrame, batch_id: int) -> str:
+    """Names a batch of one stream; a stream with a new checkpoint counts its batches anew."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-batch-{batch_id}"
 
 
 def upsert_rows(table: VersionedTable, keys: Sequence[str]) -> BatchSink:
@@ -29,7 +31,7 @@ def upsert_rows(table: VersionedTable, keys: Sequence[str]) -> BatchSink:
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or table.has_tag(_tag(batch_id)):
+        if batch.isEmpty() or table.has_tag(_tag(batch, batch_id)):
             return
         current = table.read()
         if current is None:
@@ -37,7 +39,7 @@ def upsert_rows(table: VersionedTable, keys: Sequence[str]) -> BatchSink:
         else:
             cond = [current[k].eqNullSafe(batch[k]) for k in keys]
             merged = current.join(batch, cond, "left_anti").unionByName(batch)
-        table.publish(merged, tag=_tag(batch_id))
+        table.publish(merged, tag=_tag(batch, batch_id))
 
     return sink
 
@@ -49,11 +51,11 @@ def upsert_latest(table: VersionedTable, keys: Sequence[str], order_by: str) ->
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or table.has_tag(_tag(batch_id)):
+        if batch.isEmpty() or table.has_tag(_tag(batch, batch_id)):
             return
         current = table.read()
         rows = batch if current is None else current.unionByName(batch)
-        table.publish(latest_per_key(rows, keys, order_by), tag=_tag(batch_id))
+        table.publish(latest_per_key(rows, keys, order_by), tag=_tag(batch, batch_id))
 
     return sink
 
@@ -62,11 +64,11 @@ def append_distinct(table: VersionedTable) -> BatchSink:
     """Add a batch's rows to the table, keeping one copy of identical rows."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or table.has_tag(_tag(batch_id)):
+        if batch.isEmpty() or table.has_tag(_tag(batch, batch_id)):
             return
         current = table.read()
         rows = batch if current is None else current.unionByName(batch)
-        table.publish(rows.dropDuplicates(), tag=_tag(batch_id))
+        table.publish(rows.dropDuplicates(), tag=_tag(batch, batch_id))
 
     return sink
 

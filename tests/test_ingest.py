@@ -58,10 +58,15 @@ def test_trees_ingest_sets_aside_conflicts_and_merges(spark, data_root, tmp_path
     assert result.quarantine.where(F.col("tree_id") == ids[0]).count() >= 2
     n = result.table.count()
     assert n == raw.select("tree_id").distinct().count() - 1
-    # Reloading the clean pages adds the set-aside tree and no copies.
-    reloaded = ingest.trees_ingest(spark, raw, target).table
-    assert reloaded.count() == n + 1
-    assert reloaded.groupBy("tree_id").count().where("count > 1").isEmpty()
+    # Reloading the clean pages adds no copies, and the contradicted tree stays set aside.
+    reloaded = ingest.trees_ingest(spark, raw, target)
+    assert reloaded.table.count() == n
+    assert reloaded.quarantine.where(F.col("tree_id") == ids[0]).count() >= 2
+    # A later load that contradicts a kept tree sets it aside.
+    later = raw.where(F.col("tree_id") == ids[1]).limit(1).withColumn("tree_dbh", F.lit(998))
+    result = ingest.trees_ingest(spark, later, target)
+    assert result.table.count() == n - 1
+    assert {r.tree_id for r in result.quarantine.collect()} >= set(ids)
 
 
 def test_companies_ingest_keeps_text_and_nulls_nan(spark, data_root, tmp_path):
