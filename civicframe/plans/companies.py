@@ -18,6 +18,7 @@ from civicframe.operators.stats import approx_quantiles, box_stats, exact_quanti
 from civicframe.sources.readers import read_table
 
 NUMERIC_COLUMNS = ["company_id", "rank", "growth_rate", "revenue", "employees"]
+TEXT_COLUMNS = ["name", "industry", "city", "state"]
 ALL_COLUMNS = ["company_id", "rank", "name", "growth_rate", "revenue", "industry", "employees", "city", "state"]
 BOX_COLUMNS = ["n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 
@@ -172,6 +173,37 @@ def companies_quality_report(companies: DataFrame) -> DataFrame:
     return counts.select(*[F.col(c).cast("bigint").alias(c) for c in issues]).unpivot([], issues, "issue", "n_rows")
 
 
+def companies_text_summary(companies: DataFrame, top: int = 6) -> DataFrame:
+    """Missing and distinct values of each text column, its ``top`` most frequent values and the rows with others.
+
+    Values are compared exactly and ties are ordered by value. The limited rank lets every
+    task drop all but its own first values before the window's shuffle.
+    """
+    values = _distinct(companies, *TEXT_COLUMNS).unpivot([], TEXT_COLUMNS, "column_name", "value")
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = counts.where(F.col("value").isNotNull())
+    totals = counts.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_missing"),
+        F.count("value").alias("n_distinct"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_known"),
+    )
+    order = Window.partitionBy("column_name").orderBy(F.desc("n"), "value")
+    first = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
+    first = first.groupBy("column_name").agg(
+        F.sort_array(F.collect_list(F.struct("place", "value", "n"))).alias("ranked"), F.sum("n").alias("n_top")
+    )
+    columns = companies.sparkSession.createDataFrame([(c,) for c in TEXT_COLUMNS], "column_name string")
+    pairs = F.transform("ranked", lambda x: F.struct(x["value"].alias("value"), x["n"].alias("n")))
+    count = lambda name: F.coalesce(name, F.lit(0))
+    return columns.join(totals, "column_name", "left").join(first, "column_name", "left").select(
+        "column_name",
+        count("n_missing").alias("n_missing"),
+        count("n_distinct").alias("n_distinct"),
+        F.coalesce(pairs, F.array().cast("array<struct<value:string,n:bigint>>")).alias("top"),
+        (count("n_known") - count("n_top")).alias("n_other"),
+    )
+
+
 def employment_box_approx(companies: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate head-count quartiles per (state, industry) with a bounded-memory sketch."""
     rows = _complete(companies, "state", "industry", "employees")
@@ -222,6 +254,10 @@ def companies_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies_summary(load(spark, data_dir))
 
 
+def companies_text_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return companies_text_summary(load(spark, data_dir))
+
+
 def companies_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies_quality_report(load(spark, data_dir))
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicframe.operators.profile import table_shape, table_structure
-from civicframe.sources.readers import read_table
+from civicframe.sources.readers import read_stored
 
 TABLE_NAMES = ["trees", "companies", "snap", "districts", "boundaries"]
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}
+    return {name: read_stored(spark, data_dir, name) for name in TABLE_NAMES}
 
 
 def table_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:

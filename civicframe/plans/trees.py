@@ -23,6 +23,7 @@ from civicframe.functions import (
 )
 from civicframe.operators.aggregate import category_share, weighted_index
 from civicframe.operators.clean import distinct_copies
+from civicframe.operators.independence import independence_test
 from civicframe.operators.ranking import distinct_page, rank_within, sorted_options, top_k_per_group
 from civicframe.operators.series import series_by_group
 from civicframe.operators.stats import approx_distinct, approx_quantiles, box_stats, heavy_hitters
@@ -107,6 +108,13 @@ def tree_problem_counts(trees: DataFrame) -> DataFrame:
     return rows.groupBy("boroname", "problem").agg(F.count(F.lit(1)).alias("count_tree_id"))
 
 
+def steward_health_test(trees: DataFrame) -> DataFrame:
+    """Whether health depends on stewardship, for each borough and species; unknown values are left out."""
+    known = _known("spc_common", "steward", "health")
+    rows = species_rows(trees, "boroname", "spc_common", "steward", "health", where=known)
+    return independence_test(rows, ["boroname", "spc_common"], "steward", "health", count="n_trees")
+
+
 def tree_health_share(trees: DataFrame, species: str | None = None) -> DataFrame:
     """Share of each health grade among a borough's trees of one species.
 
@@ -409,3 +417,7 @@ def tree_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_problem_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_problem_counts(load(spark, data_dir))
+
+
+def steward_health_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steward_health_test(load(spark, data_dir))

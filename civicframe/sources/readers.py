@@ -1,6 +1,6 @@
 """Readers for the landed tables and for the formats the source systems export.
 
-Every reader takes a declared schema. Parquet tables are read column-pruned
+Landed tables have declared schemas; the export readers take one or find the types themselves. Parquet tables are read column-pruned
 with filters pushed into the scan by Catalyst; CSV and JSON exports are read
 as text first and cast afterwards, so that one malformed value becomes a null
 in one row rather than a failed or silently mistyped column.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from civicframe.sources import schemas
+from civicframe.sources.inference import inferred_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a landed table with the columns that its files have; declared ones get their declared types."""
+    path = table_path(data_dir, name)
+    declared = {f.name: f for f in schemas.BY_NAME[name].fields}
+    stored = spark.read.parquet(path).schema.fields
+    return spark.read.schema(StructType([declared.get(f.name, f) for f in stored])).parquet(path)
+
+
 def _all_text(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
 
@@ -36,20 +45,19 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, na_marker: str = "NA") -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, na_marker: str = "NA", multi_line: bool = False
+) -> DataFrame:
     """Read a CSV export with a header, the way spreadsheet tools write it.
 
     Blank text fields stay empty strings (they are values, not missing), the
     ``na_marker`` text becomes null, and every column is cast to ``schema``
-    with ``try_cast`` so bad text is null instead of an error.
+    with ``try_cast`` so bad text is null instead of an error. Without a ``schema``, one more scan finds types that
+    hold every value. Set ``multi_line`` if quoted text has line breaks; each file is then read by one task.
     """
-    raw = (
-        spark.read.schema(_all_text(schema))
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    raw = (reader.schema(_all_text(schema)) if schema else reader).csv(path)
+    schema = schema or inferred_schema(raw, na_marker)
     text_cols = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
     cleaned = raw.select(
         *[
@@ -62,17 +70,18 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, na_marker: str
     return _typed(cleaned, schema)
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read JSON-array pages (one array per file) as text, then cast to ``schema``.
 
     Reading as text first keeps quoted numbers such as ``"1234"``; a numeric
-    schema applied directly would turn them into nulls.
+    schema applied directly would turn them into nulls. Without a ``schema``, types that hold every value are found.
     """
-    raw = spark.read.schema(_all_text(schema)).option("multiLine", True).json(path)
-    return _typed(raw, schema)
+    reader = spark.read.option("multiLine", True).option("primitivesAsString", True)
+    raw = (reader.schema(_all_text(schema)) if schema else reader).json(path)
+    return _typed(raw, schema or inferred_schema(raw))
 
 
-def scan_json_pages(spark: SparkSession, directory: str, schema: StructType) -> DataFrame:
+def scan_json_pages(spark: SparkSession, directory: str, schema: StructType | None = None) -> DataFrame:
     """Read every landed page of a paged dataset in ``directory`` as one table."""
     return scan_json(spark, posixpath.join(directory.rstrip("/"), "*.json"), schema)
 
