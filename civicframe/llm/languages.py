@@ -19,6 +19,8 @@ from civicframe.llm.frames import per_text
 from civicframe.llm.samples import bounded_sample, is_held_out
 
 DIMENSIONS = 512
+#: Tasks that share a sample; each returns one vector per language, however many files the sample comes from.
+LEARNING_TASKS = 24
 NO_LETTERS = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -92,7 +94,8 @@ def learn_prototypes(labelled: DataFrame, sample_size: int = 8_000) -> dict[str,
             yield pa.RecordBatch.from_arrays([pa.array(list(sums)), values], ["lang", "vector"])
 
     totals: dict[str, np.ndarray] = {}
-    for row in sample.select("lang", "text").mapInArrow(bundle, "lang string, vector array<double>").toLocalIterator():
+    rows = sample.select("lang", "text").repartition(LEARNING_TASKS)
+    for row in rows.mapInArrow(bundle, "lang string, vector array<double>").collect():
         totals[row.lang] = totals.get(row.lang, 0) + np.array(row.vector)
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(totals.items()) if np.linalg.norm(v) > 0}
 
