@@ -7,6 +7,9 @@ each kind of the others goes into an index: a Burrows-Wheeler transform, of whic
 ends of runs are sampled. Within a run all passages go on to the left in the same way, so each
 long match begins at the end of a run. Streaming the matches sampled there over the
 text marks every byte that a repeated passage covers.
+
+A passage that very many texts share gives more segments with one hash than an index takes. They
+are dealt out to several indexes, and what each of these holds is compared passage by passage.
 """
 
 from __future__ import annotations
@@ -36,19 +39,25 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - reach)], values[width - reach :])
 
 
+def substring_hashes(data: bytes, width: int) -> np.ndarray:
+    """A 64-bit hash of each substring of ``width`` bytes."""
+    hashes = np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:]
+        hashes ^= hashes >> np.uint64(31)
+        reach += step
+    return hashes * np.uint64(0xD6E8FEB86659FD93)
+
+
 def segments_of(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The segments of a text of at least ``width`` bytes: starts, numbers of passages, keys, and if they may repeat themselves.
 
     A segment's passages start one byte apart and have the same smallest hash, the segment's key. Two
     of them can only be equal if one of them has that hash twice.
     """
-    hashes = np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
-    reach = 1
-    while reach < SEED:
-        hashes = hashes[:-reach] * np.uint64(0x9E3779B97F4A7C15) + hashes[reach:]
-        hashes ^= hashes >> np.uint64(31)
-        reach *= 2
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes = substring_hashes(data, SEED)
     # The low bits make room for positions: the first and the last place of the smallest hash.
     places, low = np.arange(len(hashes), dtype=np.uint64), np.uint64((1 << 24) - 1)
     high = hashes & ~low
@@ -160,6 +169,29 @@ def _spans(at: np.ndarray, stop: np.ndarray, width: int, size: int, ends: np.nda
     return found
 
 
+def _repeated_across(pieces: DataFrame, width: int) -> DataFrame:
+    """``key``, ``digest``, ``from`` and ``to`` of the passages that segments of one key in different indexes share.
+
+    An index gives each passage once, so no passage has more rows than there are indexes.
+    """
+
+    def passages(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for key, own in rows.groupby("key"):
+            hashes = [substring_hashes(data, width).view(np.int64) for data in own["bytes"]]
+            many = [len(h) for h in hashes]
+            columns = {"passage": np.concatenate(hashes), "from": np.concatenate([np.arange(n) for n in many])}
+            digests = np.repeat(own["digest"].to_numpy(), many)
+            found.append(pd.DataFrame({"key": key, "digest": digests, **columns}).drop_duplicates("passage"))
+        return pd.concat(found)
+
+    each = pieces.groupBy("index").applyInPandas(passages, "key long, digest long, passage long, from long")
+    each = settled(each)
+    repeated = each.groupBy("key", "passage").agg(F.count("*").alias("many")).where("many > 1").drop("many")
+    to = (F.col("from") + width).alias("to")
+    return each.join(repeated, ["key", "passage"]).select("key", "digest", "from", to)
+
+
 def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """``row`` and ``spans`` (arrays of first and last + 1) of the bytes in repeated passages, for texts that have any.
 
@@ -178,9 +210,13 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     whole = kinds.where("many > 1").select("key", "digest", F.lit(0).cast("long").alias("from"), length.alias("to"))
 
     # One segment of each kind that others may overlap, cut out of its text and dealt out by key.
-    total = kinds.where("mixed").agg(F.coalesce(F.sum(length), F.lit(0))).first()[0]
+    by_key = kinds.where("mixed").groupBy("key").agg(F.sum(length).alias("size"))
+    total, most = by_key.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
     indexes = 1 + total // INDEX_BYTES
-    wanted = kinds.where("mixed").select("at.row", F.struct("key", "digest", "at.start", length.alias("length")).alias("segment"))
+    parts = by_key.where(F.col("size") > INDEX_BYTES).select("key", F.ceil(F.col("size") / INDEX_BYTES).alias("parts"))
+    part = F.pmod(F.xxhash64("digest"), "parts").alias("part")  # null for keys that one index takes whole
+    segment = F.struct("key", "digest", part, "at.start", length.alias("length")).alias("segment")
+    wanted = kinds.where("mixed").join(parts, "key", "left").select("at.row", segment)
     lists = wanted.groupBy("row").agg(F.collect_list("segment").alias("segments"))
 
     def cut(batches):
@@ -189,11 +225,15 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
             for text, segments in zip(batch.column("text"), batch.column("segments")):
                 data = (text.as_py() or "").encode()
                 for s in segments.as_py():
-                    rows.append((s["key"], s["digest"], data[s["start"] : s["start"] + s["length"]]))
+                    rows.append((s["key"], s["digest"], s["part"], data[s["start"] : s["start"] + s["length"]]))
             if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), ["key", "digest", "bytes"])
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "digest", "part", "bytes"])
 
-    pieces = texts.join(lists, "row").select("text", "segments").mapInArrow(cut, "key long, digest long, bytes binary")
+    pieces = texts.join(lists, "row").select("text", "segments")
+    pieces = pieces.mapInArrow(cut, "key long, digest long, part long, bytes binary")
+    pieces = pieces.withColumn("index", F.pmod(F.xxhash64("key", "part"), F.lit(indexes)))
 
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["key", "digest"])
@@ -201,8 +241,9 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
         found = [(k, d, a, b) for k, d, own in zip(rows["key"], rows["digest"], spans) for a, b in own]
         return pd.DataFrame(found, columns=["key", "digest", "from", "to"], dtype="int64")
 
-    index = F.pmod(F.xxhash64("key"), F.lit(indexes)).alias("index")
-    partial = pieces.select("*", index).groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long")
+    partial = pieces.groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long")
+    if most > INDEX_BYTES:
+        partial = partial.unionByName(_repeated_across(pieces.where("part is not null"), width))
     spans = shared.select("row", "start", "key", "digest").join(whole.unionByName(partial), ["key", "digest"])
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     return spans.groupBy("row").agg(F.collect_set(span).alias("spans"))

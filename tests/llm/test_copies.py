@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from civicframe.llm import near_copies as near
+from civicframe.llm import repeats
 from civicframe.llm.cover_tree import near_vectors
 from civicframe.llm.exact_copies import find_copies
-from civicframe.llm.repeats import without_repeats
 
 
 def grouped(ids, linked):
@@ -64,15 +66,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
 
 
-def test_repeated_passages_equal_brute_force(spark, make_docs):
+@pytest.mark.parametrize("index_bytes", [repeats.INDEX_BYTES, 1500])
+def test_repeated_passages_equal_brute_force(spark, make_docs, monkeypatch, index_bytes):
+    monkeypatch.setattr(repeats, "INDEX_BYTES", index_bytes)
     rng = random.Random(4)
     passage = words(rng, 60)
     texts = [None, "", "short", passage, words(rng, 30) + passage[20:200], passage[50:] + "é" + words(rng, 9), "ab " * 90, words(rng, 80)]
+    # One passage in many texts, some of which also share a few bytes beside it.
+    texts += [words(rng, 20) + rng.choice(["", " beside"]) + passage[20:200] + rng.choice(["", "after it"]) + words(rng, 20) for _ in range(40)]
     data, width = [(t or "").encode() for t in texts], 100
     counts = Counter(d[i : i + width] for d in data for i in range(len(d) - width + 1))
     want = {}
     for at, d in enumerate(data):
         gone = {j for i in range(len(d) - width + 1) if counts[d[i : i + width]] > 1 for j in range(i, i + width)}
         want[at] = (bytes(b for i, b in enumerate(d) if i not in gone), sum(i - 1 not in gone for i in gone))
-    found = without_repeats(make_docs(texts), width).collect()
+    found = repeats.without_repeats(make_docs(texts), width).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in found} == want
