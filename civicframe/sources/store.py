@@ -3,12 +3,14 @@
 A table is a folder of immutable snapshots plus a small commit log:
 
     <table>/v0000000003-<uuid>/...   one complete snapshot, written by Spark
-    <table>/_commits/*.parquet        one record per published snapshot
+    <table>/_commits/v0000000003.json  one record per published snapshot
 
-A snapshot becomes visible only when its commit record is appended, after
+A snapshot becomes visible only when its commit record is created, after
 Spark's job commit has finished writing it. Readers take the highest
 committed version, so they never see a half-written table, and a writer that
-dies mid-way leaves an uncommitted folder that nobody reads. Commit records can
+dies mid-way leaves an uncommitted folder that nobody reads. Each version has one
+record file that only one writer can create, so of two writers that started from
+the same version the second fails and overwrites nothing. Commit records can
 carry a tag (a streaming batch id, say) so a replayed step can tell that its
 output is already published and skip it.
 
@@ -19,12 +21,14 @@ cluster names for durable intermediate data.
 from __future__ import annotations
 
 import hashlib
+import json
 import posixpath
 import tempfile
 import uuid
 from dataclasses import dataclass
 from typing import Optional
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +82,10 @@ class Snapshot:
     tag: Optional[str]
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has published since this one read the table; run the job again."""
+
+
 class VersionedTable:
     """A folder of immutable snapshots with an append-only commit log."""
 
@@ -85,6 +93,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
+        self._read_version: Optional[int] = None  # what the next snapshot is derived from
 
     @property
     def _log_path(self) -> str:
@@ -92,7 +101,7 @@ class VersionedTable:
 
     def _log(self) -> Optional[DataFrame]:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path)
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._log_path)
         except AnalysisException:
             return None
 
@@ -114,6 +123,7 @@ class VersionedTable:
     def read(self, schema: Optional[StructType] = None, **options: str) -> Optional[DataFrame]:
         """The newest committed snapshot as a DataFrame, or None."""
         snap = self.current()
+        self._read_version = -1 if snap is None else snap.version
         return None if snap is None else self.load(snap, schema, **options)
 
     def load(self, snapshot: Snapshot, schema: Optional[StructType] = None, **options: str) -> DataFrame:
@@ -130,14 +140,34 @@ class VersionedTable:
         partition_by: Optional[list[str]] = None,
         **options: str,
     ) -> Snapshot:
-        """Write ``df`` as a new snapshot and commit it; readers switch atomically."""
-        current = self.current()
-        version = 0 if current is None else current.version + 1
+        """Write ``df`` as a new snapshot and commit it; readers switch atomically.
+
+        The snapshot follows the version that this object read last, or the newest one if it has read none
+        since it last published. If another writer has published after that, ``ConcurrentWriteError``
+        is raised and the table stays as that writer left it.
+        """
+        if self._read_version is None:
+            current = self.current()
+            self._read_version = -1 if current is None else current.version
+        version, self._read_version = self._read_version + 1, None
         location = posixpath.join(self.path, f"v{version:010d}-{uuid.uuid4().hex[:12]}")
         writer = df.write.format(self.fmt).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        record = self.spark.createDataFrame([(version, location, tag)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._log_path)
-        return Snapshot(version, location, tag)
+        snapshot = Snapshot(version, location, tag)
+        self._commit(snapshot)
+        return snapshot
+
+    def _commit(self, snapshot: Snapshot) -> None:
+        """Create the record file of a version, which fails if there is one already."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(posixpath.join(self._log_path, f"v{snapshot.version:010d}.json"))
+        try:
+            out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in error.java_exception.getClass().getName():
+                raise ConcurrentWriteError(f"version {snapshot.version} of {self.path} is already published") from error
+            raise
+        out.write(bytearray(json.dumps(vars(snapshot)), "utf-8"))
+        out.close()

@@ -100,7 +100,7 @@ def tree_counts_stream(
     counts = rows.withColumn("spc_common", normalize_name("spc_common")).groupBy(*COUNT_KEYS).agg(
         F.count("tree_id").alias("count_tree_id")
     )
-    _run(counts, upsert_rows(table, COUNT_KEYS), posixpath.join(out_dir, "checkpoint"), "update")
+    _run(counts, fan_out(upsert_rows(table, COUNT_KEYS)), posixpath.join(out_dir, "checkpoint"), "update")
     return _current(spark, table, COUNTS_SCHEMA)
 
 
@@ -120,7 +120,7 @@ def tree_intake_daily_stream(
     daily = rows.groupBy("boroname", utc_date("created_at").alias("survey_date")).agg(
         F.count(F.lit(1)).alias("n_trees")
     )
-    _run(daily, upsert_rows(table, ["boroname", "survey_date"]), posixpath.join(out_dir, "checkpoint"), "update")
+    _run(daily, fan_out(upsert_rows(table, ["boroname", "survey_date"])), posixpath.join(out_dir, "checkpoint"), "update")
     return _current(spark, table, DAILY_SCHEMA)
 
 

@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicframe.sources import ingest
 from civicframe.sources.readers import read_table
-from civicframe.sources.store import VersionedTable
+from civicframe.sources.store import ConcurrentWriteError, VersionedTable
 
 
 def test_snap_ingest_is_idempotent_and_newest_wins(spark, data_root, tmp_path):
@@ -95,3 +96,16 @@ def test_uncommitted_snapshot_is_invisible(spark, tmp_path):
     assert table.read().count() == 3
     table.publish(spark.range(5))
     assert table.read().count() == 5 and table.current().version == 1
+
+
+def test_second_of_two_writers_fails_and_overwrites_nothing(spark, tmp_path):
+    first, second = (VersionedTable(spark, str(tmp_path / "t")) for _ in range(2))
+    first.publish(spark.range(2))
+    mine, other = first.read(), second.read()
+    second.publish(other.unionByName(spark.range(10, 11)))
+    with pytest.raises(ConcurrentWriteError):
+        first.publish(mine.unionByName(spark.range(20, 21)))
+    assert sorted(r.id for r in first.read().collect()) == [0, 1, 10]
+    # Having read the newer version, the same writer succeeds.
+    first.publish(first.read().unionByName(spark.range(20, 21)))
+    assert sorted(r.id for r in second.read().collect()) == [0, 1, 10, 20]
