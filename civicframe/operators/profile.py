@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, MapType, StructField, StructType, VariantType
 
 
 def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,68 +23,71 @@ def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _column_facts(tables: Mapping[str, DataFrame], k: int) -> tuple[dict, dict]:
-    """Null counts and the ``k`` smallest distinct non-null values of every column of every table.
+def _least(held: pa.Array | None, values: pa.Array, k: int) -> pa.Array:
+    """The ``k`` smallest distinct values of both arrays, ascending; NaN is the largest value."""
+    values = values.drop_null()
+    if pa.types.is_floating(values.type):
+        values = pc.add(values, pa.scalar(0.0, values.type))  # -0.0 equals 0.0
+    if held is not None:
+        if len(held) == k and held[-1].as_py() == held[-1].as_py():
+            values = values.filter(pc.less(values, held[-1]))
+        values = pa.concat_arrays([held, values])
+    values = values.unique()
+    return values.take(pc.array_sort_indices(values)[:k])
 
-    Runs ``k`` rounds. In each, every table gets one global aggregate with
-    one minimum per column (above the previous round's value after the
-    first round, which also counts nulls); the single-row results of all
-    tables are unioned and collected in one job. Values travel as text and
-    are cast back to the column type for the next round's bound, so a few
-    values per column, never a value set, reach the driver.
+
+def _condensed(df: DataFrame, k: int, counted: bool) -> DataFrame:
+    """For each task at most ``k`` rows: each column's smallest distinct values and, in the first row, its nulls.
+
+    Columns that count nulls are the second half; they are there already if ``counted``.
     """
-    nulls: dict = {}
-    found: dict = {(t, c): [] for t, df in tables.items() for c in df.columns}
-    for round_ in range(k):
-        parts = []
-        for name, df in tables.items():
-            fields = df.schema.fields
-            aggs = []
-            for i, f in enumerate(fields):
-                col = F.col(f.name)
-                prev = found[(name, f.name)]
-                if round_ > 0:
-                    if len(prev) < round_:
-                        col = F.lit(None).cast(f.dataType)
-                    else:
-                        col = F.when(col > F.lit(prev[-1]).cast(f.dataType), col)
-                aggs.append(F.min(col).cast("string").alias(f"m{i}"))
-                aggs.append((F.count_if(F.col(f.name).isNull()) if round_ == 0 else F.lit(None)).cast("bigint").alias(f"n{i}"))
-            row = df.agg(*aggs)
-            stacked = row.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(F.lit(name).alias("t"), F.lit(f.name).alias("c"), F.col(f"m{i}").alias("m"), F.col(f"n{i}").alias("n"))
-                            for i, f in enumerate(fields)
-                        ]
-                    )
-                )
-            )
-            parts.append(stacked)
-        for r in reduce(DataFrame.unionByName, parts).collect():
-            if round_ == 0:
-                nulls[(r.t, r.c)] = r.n
-            if r.m is not None and len(found[(r.t, r.c)]) == round_:
-                found[(r.t, r.c)].append(r.m)
-    return nulls, found
-
-
-def table_structure(spark: SparkSession, tables: Mapping[str, DataFrame], n_examples: int = 3) -> DataFrame:
+    fields = df.schema.fields[: len(df.columns) // 2] if counted else df.schema.fields
+    width = len(fields)
+
+    def condense(batches):
+        held, nulls = [None] * width, [0] * width
+        for batch in batches:
+            for i in range(width):
+                column = batch.column(i)
+                held[i] = _least(held[i], column, k)
+                nulls[i] += (pc.sum(batch.column(width + i)).as_py() or 0) if counted else column.null_count
+        if held and held[0] is not None:
+            rows = max(1, *map(len, held))
+            values = [pa.concat_arrays([h, pa.nulls(rows - len(h), h.type)]) for h in held]
+            counts = [pa.array([n] + [None] * (rows - 1), pa.int64()) for n in nulls]
+            yield pa.RecordBatch.from_arrays(values + counts, names)
+
+    names = [f"v{i}" for i in range(width)] + [f"n{i}" for i in range(width)]
+    types = [f.dataType for f in fields] + [LongType()] * width
+    return df.mapInArrow(condense, StructType([StructField(n, t, True) for n, t in zip(names, types)]))
+
+
+def _structure(name: str, df: DataFrame, k: int) -> DataFrame:
+    nested = (ArrayType, MapType, StructType, VariantType)
+    columns = df.toDF(*[f"v{i}" for i in range(len(df.columns))])
+    plain = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, nested) else f.name for f in columns.schema.fields]
+    # What the tasks of the scan return is condensed once more, so the last step gets little from however many.
+    few = _condensed(_condensed(columns.select(*plain), k, counted=False).hint("rebalance"), k, counted=True)
+    facts = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(i + 1).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias("n_null"),
+            F.slice(F.array_distinct(F.sort_array(F.collect_set(f"v{i}"))), 1, k).cast("array<string>").alias("examples"),
+        )
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return few.agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
+
+
+def table_structure(tables: Mapping[str, DataFrame], n_examples: int = 3) -> DataFrame:
     """One row per (table, column): position, type, null count and the smallest distinct values.
 
     ``data_type`` is the lower-case SQL type name; ``n_null`` counts nulls
     (NaN is a value); ``examples`` holds up to ``n_examples`` smallest
-    distinct non-null values, ascending by value, as text. The result has one
-    row per column, built from the few values the aggregates return.
+    distinct non-null values, ascending by value (nested ones by their text), as
+    text. Each table is scanned once.
     """
-    nulls, examples = _column_facts(tables, n_examples)
-    rows = [
-        (name, pos, f.name, f.dataType.simpleString(), nulls[(name, f.name)], examples[(name, f.name)])
-        for name, df in tables.items()
-        for pos, f in enumerate(df.schema.fields, start=1)
-    ]
-    return spark.createDataFrame(
-        rows,
-        "table_name string, position int, column_name string, data_type string, n_null bigint, examples array<string>",
-    )
+    return reduce(DataFrame.unionByName, [_structure(name, df, n_examples) for name, df in tables.items()])

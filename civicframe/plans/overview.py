@@ -21,4 +21,4 @@ def table_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_structure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, type, null count and the three smallest distinct values of every column."""
-    return table_structure(spark, _tables(spark, data_dir))
+    return table_structure(_tables(spark, data_dir))

@@ -15,25 +15,30 @@ from pyspark.sql import SparkSession
 MiB = 1024 * 1024
 
 
-def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * MiB) -> dict[str, str]:
+def cluster_settings(
+    input_bytes: int, total_cores: int, partition_bytes: int = 256 * MiB, shuffled_share: float = 0.05
+) -> dict[str, str]:
     """Spark settings sized for ``input_bytes`` of Parquet on ``total_cores`` cores.
 
     Shuffle partitions are the larger of two waves of tasks and one
-    partition per ``partition_bytes`` of input, so partitions fit in executor
-    memory at any scale; adaptive execution then merges small ones and splits
+    partition per ``partition_bytes`` of what is shuffled: the few columns an
+    analysis uses, ``shuffled_share`` of the input. Large inputs are read in larger
+    splits, up to 1 GiB for ten waves of tasks, because the driver tracks a block for each
+    pair of a read task and a shuffle partition. Adaptive execution then merges small partitions and splits
     skewed ones at run time. Streams keep their state in RocksDB, off the JVM
     heap, because deduplication state grows with the number of keys. The
     histograms that exact quantiles checkpoint are removed by Spark once no
     longer referenced.
     """
-    shuffle_partitions = max(2 * total_cores, math.ceil(input_bytes / partition_bytes))
+    shuffle_partitions = max(2 * total_cores, math.ceil(input_bytes * shuffled_share / partition_bytes))
+    split_bytes = min(1024 * MiB, max(128 * MiB, input_bytes // (10 * total_cores)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 128 * MiB)),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":

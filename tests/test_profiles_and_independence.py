@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicframe.operators.independence import chi_square_tail, independence_test
+from civicframe.operators.profile import table_structure
 from civicframe.plans import companies, overview
 from civicframe.sources.inference import column_kinds
 from civicframe.sources.readers import read_table, scan_csv, scan_json
@@ -61,6 +62,16 @@ def test_profiles_report_the_stored_columns(spark, data_root, tmp_path):
     assert [(r.position, r.data_type, r.examples) for r in added] == [(4, "int", ["7"])]
 
 
+def test_structure_keeps_the_smallest_distinct_values(spark):
+    nan = math.nan
+    rows = [(i % 7, [nan, -0.0, 0.0, 2.0][i % 4], i % 2 == 0, [i], None, f"t{i}") for i in range(40)] + [(None, None, None, None, None, "")]
+    df = spark.createDataFrame(rows, "a int, b double, c boolean, d array<int>, e date, `f.g` string").repartition(5)
+    found = {r.column_name: (r.n_null, r.examples) for r in table_structure({"t": df}).collect()}
+    assert found == {"a": (1, ["0", "1", "2"]), "b": (1, ["0.0", "2.0", "NaN"]), "c": (1, ["false", "true"]),
+                     "d": (1, ["[0]", "[10]", "[11]"]), "e": (41, []), "f.g": (0, ["", "t0", "t1"])}
+    assert [(r.n_null, r.examples) for r in table_structure({"t": df.limit(0)}).collect()] == [(0, [])] * 6
+
+
 def test_the_text_summary_of_an_empty_table_has_four_rows(spark, data_root):
     empty = read_table(spark, os.path.join(data_root, "sf0.001"), "companies").limit(0)
     found = sorted(tuple(r) for r in companies.companies_text_summary(empty).collect())

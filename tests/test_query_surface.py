@@ -57,7 +57,10 @@ def test_cluster_settings_scale_partitions():
     small = cluster_settings(10 * 1024 * 1024, 8)
     big = cluster_settings(100 * 1024**4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(big["spark.sql.shuffle.partitions"]) == 20480
+    # Blocks that the driver tracks: one for each pair of a read task and a shuffle partition.
+    read_tasks = 100 * 1024**4 / int(big["spark.sql.files.maxPartitionBytes"])
+    assert read_tasks * int(big["spark.sql.shuffle.partitions"]) < 3e9
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
