@@ -169,27 +169,17 @@ def _spans(at: np.ndarray, stop: np.ndarray, width: int, size: int, ends: np.nda
     return found
 
 
-def _repeated_across(pieces: DataFrame, width: int) -> DataFrame:
-    """``key``, ``digest``, ``from`` and ``to`` of the passages that segments of one key in different indexes share.
-
-    An index gives each passage once, so no passage has more rows than there are indexes.
-    """
-
-    def passages(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for key, own in rows.groupby("key"):
-            hashes = [substring_hashes(data, width).view(np.int64) for data in own["bytes"]]
-            many = [len(h) for h in hashes]
-            columns = {"passage": np.concatenate(hashes), "from": np.concatenate([np.arange(n) for n in many])}
-            digests = np.repeat(own["digest"].to_numpy(), many)
-            found.append(pd.DataFrame({"key": key, "digest": digests, **columns}).drop_duplicates("passage"))
-        return pd.concat(found)
-
-    each = pieces.groupBy("index").applyInPandas(passages, "key long, digest long, passage long, from long")
-    each = settled(each)
-    repeated = each.groupBy("key", "passage").agg(F.count("*").alias("many")).where("many > 1").drop("many")
-    to = (F.col("from") + width).alias("to")
-    return each.join(repeated, ["key", "passage"]).select("key", "digest", "from", to)
+def distinct_passages(rows: pd.DataFrame, width: int) -> pd.DataFrame:
+    """``key``, ``digest``, ``from``, ``to`` and ``passage``, a hash, of each different passage of segments with equal keys."""
+    found = []
+    for key, own in rows.groupby("key"):
+        hashes = [substring_hashes(data, width).view(np.int64) for data in own["bytes"]]
+        many = [len(h) for h in hashes]
+        start = np.concatenate([np.arange(n) for n in many])
+        columns = {"from": start, "to": start + width, "passage": np.concatenate(hashes)}
+        digests = np.repeat(own["digest"].to_numpy(), many)
+        found.append(pd.DataFrame({"key": key, "digest": digests, **columns}).drop_duplicates("passage"))
+    return pd.concat(found)
 
 
 def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
@@ -239,11 +229,19 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
         rows = rows.drop_duplicates(["key", "digest"])
         spans = covered(rows["bytes"].tolist(), width)
         found = [(k, d, a, b) for k, d, own in zip(rows["key"], rows["digest"], spans) for a, b in own]
-        return pd.DataFrame(found, columns=["key", "digest", "from", "to"], dtype="int64")
+        spans = pd.DataFrame(found, columns=["key", "digest", "from", "to"], dtype="int64").assign(passage=None)
+        apart = rows[rows["part"].notna()]
+        return pd.concat([spans, distinct_passages(apart, width)]).astype({"passage": "Int64"}) if len(apart) else spans
 
-    partial = pieces.groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long")
+    marked = pieces.groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long, passage long")
     if most > INDEX_BYTES:
-        partial = partial.unionByName(_repeated_across(pieces.where("part is not null"), width))
+        # Each index gives a passage once, so none has more rows here than there are indexes.
+        marked = settled(marked)
+        each = marked.where("passage is not null")
+        repeated = each.groupBy("key", "passage").agg(F.count("*").alias("many")).where("many > 1").drop("many")
+        across = each.join(repeated, ["key", "passage"])
+        marked = marked.where("passage is null").unionByName(across)
+    partial = marked.drop("passage")
     spans = shared.select("row", "start", "key", "digest").join(whole.unionByName(partial), ["key", "digest"])
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
     return spans.groupBy("row").agg(F.collect_set(span).alias("spans"))
