@@ -11,7 +11,7 @@ these alone and needs no further names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.llm.frames import ascii_lower, settled
@@ -53,6 +53,11 @@ def text_names(texts: DataFrame) -> DataFrame:
         level, depth = settled(_named(pairs, ["first", "second"])), depth + 1
 
 
+def text_digest(text: str) -> Column:
+    """The SHA-256 of a text column as ``find_copies`` compares it: A-Z lower-cased, null as empty."""
+    return F.sha2(F.encode(ascii_lower(F.coalesce(text, F.lit(""))), "UTF-8"), 256)
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``, with the document that stands for all equal texts.
 

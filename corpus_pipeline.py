@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.llm.exact_copies import find_copies
+from civicframe.llm.exact_copies import find_copies, text_digest
 from civicframe.llm.frames import tokenizer_spec
 from civicframe.llm.languages import NO_LETTERS, identify_languages, learn_prototypes
 from civicframe.llm.near_copies import near_copies
@@ -30,20 +30,27 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.where(F.col("lang_pred") != NO_LETTERS).select(*COLUMNS)
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without those whose decision isn't to keep them; rows without an id stay."""
-    dropped = decisions.where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti").select(*COLUMNS)
-
-
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the largest id of those with equal texts."""
-    return _without(docs, find_copies(docs))
+    """Keeps one row of those with equal texts: one with the largest id, or without an id if none has any."""
+    copies = find_copies(docs)
+    dropped = copies.where("not kept").select(F.concat_ws(":", "text_sha256", "doc_id").alias("row")).distinct()
+
+    # Rows that repeat an id with an equal text share a decision, so only one of them may go on.
+    row = F.concat_ws(":", text_digest("text"), F.col("doc_id").cast("long")).alias("row")
+    single = docs.groupBy(row).agg(F.min(F.struct(*COLUMNS)).alias("doc"))
+    return single.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies(docs))
+    """Keeps the row with the smallest id of each group of near copies; rows without an id come last.
+
+    Texts are compared under a number for each id and text, as ids may be missing or used for several texts.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), *COLUMNS)
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
