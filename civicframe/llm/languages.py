@@ -103,7 +103,7 @@ def learn_prototypes(labelled: DataFrame, sample_size: int = 8_000) -> dict[str,
 def identify_languages(
     docs: DataFrame, prototypes: dict[str, np.ndarray], carried: tuple[str, ...] = ()
 ) -> DataFrame:
-    """``lang_pred`` and ``score`` (its cosine, 0 at least) of every text, one row for each row of ``docs``.
+    """``lang_pred``, ``score`` (its cosine, 0 at least) and ``has_letters`` of every text, one row for each row of ``docs``.
 
     ``doc_id`` and the ``carried`` columns stay as they are.
 
@@ -117,10 +117,11 @@ def identify_languages(
         profiles = Profiles()
 
         def predict(texts):
-            found, scores = [], []
+            found, scores, letters = [], [], []
             for text in texts:
-                vector = profiles.profile(text) if names else None
-                if vector is None or not vector.any():
+                vector = profiles.profile(text)
+                letters.append(vector is not None)
+                if not names or vector is None or not vector.any():
                     found.append(NO_LETTERS)
                     scores.append(0.0)
                     continue
@@ -128,11 +129,11 @@ def identify_languages(
                 best = int(cosines.argmax())
                 found.append(names[best])
                 scores.append(float(min(1.0, max(0.0, cosines[best]))))
-            return found, pa.array(scores, pa.float64())
+            return found, pa.array(scores, pa.float64()), letters
 
         return predict
 
-    return per_text(docs, "lang_pred string, score double", start, carried)
+    return per_text(docs, "lang_pred string, score double, has_letters boolean", start, carried)
 
 
 def cross_checked_languages(docs: DataFrame, sample_size: int = 8_000) -> DataFrame:

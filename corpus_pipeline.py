@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicframe.llm.exact_copies import find_copies, text_digest
 from civicframe.llm.frames import tokenizer_spec
-from civicframe.llm.languages import NO_LETTERS, identify_languages, learn_prototypes
+from civicframe.llm.languages import identify_languages, learn_prototypes
 from civicframe.llm.near_copies import near_copies
 from civicframe.llm.packing import pack_documents
 from civicframe.llm.repeats import without_repeats
@@ -25,9 +25,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a recognizable language: null texts and texts without a letter."""
+    """Drops documents that can't have a language: null texts and texts without a letter.
+
+    Others stay, also if no row has a language to learn from.
+    """
     found = identify_languages(docs.select(*COLUMNS), learn_prototypes(docs), tuple(COLUMNS[1:]))
-    return found.where(F.col("lang_pred") != NO_LETTERS).select(*COLUMNS)
+    return found.where("has_letters").select(*COLUMNS)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

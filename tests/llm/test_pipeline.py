@@ -17,8 +17,8 @@ def prose(seed, many=90):
 def survivors(spark, tmp_path):
     """Ids and texts after all stages before packing, each written and read again."""
 
-    def run(rows, lang="aa"):
-        docs = spark.createDataFrame([(i, t, lang, "made up", len(t or "")) for i, t in rows], SCHEMA)
+    def run(rows):
+        docs = spark.createDataFrame([(i, t, "aa", "made up", len(t or "")) for i, t in rows], SCHEMA)
         for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
             stage(spark, docs, "").write.parquet(str(tmp_path / str(number)))
             docs = spark.read.parquet(str(tmp_path / str(number)))
@@ -40,3 +40,9 @@ def test_one_row_of_equal_or_near_texts_stays(survivors):
         key=str,
     )
     assert sum(t.startswith(text[4]) for _, t in found) == 1
+
+
+def test_texts_stay_without_languages_to_learn_from(spark):
+    rows = [(1, "some words", None, "made up", 10), (2, "12 !", None, "made up", 4), (3, None, None, "made up", 0)]
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert [tuple(r) for r in found.collect()] == rows[:1]
