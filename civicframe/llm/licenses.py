@@ -1,7 +1,7 @@
 """Finding licence statements through a positional index of their rarest words.
 
-Each licence has a template, the usual wording of its notice, with a key phrase that
-must be there. The rarest word of each template, by document frequency in the corpus,
+Each licence has templates, the usual wordings of its notices and of its own text, with a
+key phrase that must be there. The rarest word of each template, by document frequency in the corpus,
 is its anchor. Wherever the anchor stands in a text, the other template words are looked
 for at their positions relative to it. Only texts that hold an anchor are read by position.
 """
@@ -23,7 +23,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A licence's wording; ``key`` is the part that every statement of it has."""
+    """A wording of a licence; ``key`` is the part that every statement in this wording has."""
 
     label: str
     wording: str
@@ -36,6 +36,7 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+GPL_NOTICE = "gnu general public license as published by the free software foundation"
 TEMPLATES = (
     Template("agpl-3", "licensed under the gnu affero general public license version 3", "affero general public license"),
     Template("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
@@ -47,6 +48,20 @@ TEMPLATES = (
     Template("gpl-3", "licensed under the gnu general public license version 3", "general public license version 3"),
     Template("mit", "released under the mit license", "mit license"),
     Template("mpl-2", "licensed under the mozilla public license version 2 0", "mozilla public license"),
+    # Notices in files, and the sentences by which a licence's own text is known.
+    Template("bsd", "bsd 2 clause license", "bsd 2 clause license"),
+    Template("bsd", "bsd 3 clause license", "bsd 3 clause license"),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification", "use in source and binary forms"),
+    Template("cc-by", "creative commons attribution 3 0", "creative commons attribution 3"),
+    Template("cc-by", "creative commons attribution 4 0", "creative commons attribution 4"),
+    Template("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution noncommercial"),
+    Template("cc-by-sa", "creative commons attribution sharealike", "creative commons attribution sharealike"),
+    Template("gpl-2", f"{GPL_NOTICE} version 2 of the license", f"{GPL_NOTICE} version 2"),
+    Template("gpl-2", f"{GPL_NOTICE} either version 2 of the license", f"{GPL_NOTICE} either version 2"),
+    Template("gpl-3", f"{GPL_NOTICE} version 3 of the license", f"{GPL_NOTICE} version 3"),
+    Template("gpl-3", f"{GPL_NOTICE} either version 3 of the license", f"{GPL_NOTICE} either version 3"),
+    # The Boost and Open Font licences begin alike, but go on with other words than these.
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "any person obtaining a copy of this software"),
 )
 #: The part of a template's words that must stand in their places.
 LEAST_MATCH = 0.6
@@ -56,7 +71,7 @@ def rarest_words(padded: DataFrame, templates: tuple[Template, ...]) -> dict[str
     """The word of each template's key phrase that the fewest texts hold; ties go to the first in the alphabet."""
     words = sorted({w for t in templates for w in t.key.split()})
     held = padded.agg(*[F.count(F.when(F.col("padded").contains(f" {w} "), 1)).alias(w) for w in words]).first()
-    return {t.label: min(sorted(set(t.key.split())), key=lambda w: held[w]) for t in templates}
+    return {t.key: min(sorted(set(t.key.split())), key=lambda w: held[w]) for t in templates}
 
 
 def _places(words: Column, padded: Column, phrase: list[str], anchor: str) -> Column:
@@ -102,11 +117,11 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     rows = padded.withColumn("words", F.when(text == "  ", F.array().cast("array<string>")).otherwise(F.split(F.trim(text), " ")))
     base, scores = [], []
     for phrase, label in PHRASES.items():
-        anchor = next(anchors[t.label] for t in templates if t.label == label)
+        anchor = next(anchors[t.key] for t in templates if t.label == label and t.key in phrase)
         base.append(_verified(words, _places(words, text, phrase.split(), anchor), phrase.split()))
     for template in templates:
         key = template.key.split()
-        starts = _verified(words, _places(words, text, key, anchors[template.label]), key)
+        starts = _verified(words, _places(words, text, key, anchors[template.key]), key)
         scores.append(_best_match(words, starts, template))
 
     rows = rows.select(

@@ -46,3 +46,25 @@ def test_licences_are_found_by_position(make_docs):
         0: (0, 0, None, None, "", ""), 1: (0, 0, None, None, "", ""), 2: (5, 1, 1, 1, "mit", "mit"), 3: (4, 0, None, None, "", ""),
         4: (11, 2, 1, 6, "apache-2,cc-by-nc", "apache-2,cc-by-nc"), 5: (9, 0, None, None, "", "gpl-3"), 6: (8, 2, 0, 4, "mit", "mit"),
     }
+
+
+def test_usual_notices_and_licence_texts_are_found(make_docs):
+    gpl = "under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {} of the License, or"
+    permission = "Permission is hereby granted, free of charge, to any person {}obtaining a copy of {} software and"
+    texts = {
+        "MIT License\n\nCopyright (c) A. Person\n\n" + permission.format("", "this"): "mit",
+        permission.format("or organization ", "the"): "",
+        "BSD 3-Clause License": "bsd",
+        "Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
+        gpl.format("", ", either", 3): "gpl-3",
+        gpl.format("", "; either", 2): "gpl-2",
+        gpl.format("", ";", 2): "gpl-2",
+        gpl.format("Lesser ", ", either", 3): "",
+        gpl.format("Affero ", ", either", 3): "agpl-3",
+        "under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        "a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "with permission, free of charge, to any person": "",
+    }
+    found = {r.doc_id: (r.labels, r.n_base) for r in scan_licenses(make_docs(list(texts))).collect()}
+    assert found == {i: (label, 0) for i, label in enumerate(texts.values())}
