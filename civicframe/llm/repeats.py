@@ -55,7 +55,7 @@ def segments_of(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     """The segments of a text of at least ``width`` bytes: starts, numbers of passages, keys, and if they may repeat themselves.
 
     A segment's passages start one byte apart and have the same smallest hash, the segment's key. Two
-    of them can only be equal if one of them has that hash twice.
+    of them can only be equal if the segment has that hash in two places, be it in one passage or one after the other.
     """
     hashes = substring_hashes(data, SEED)
     # The low bits make room for positions: the first and the last place of the smallest hash.
@@ -66,8 +66,9 @@ def segments_of(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     place = places[: len(first)] + ((first - places[: len(first)]) & low)
     least = hashes[place]
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-    twice = np.logical_or.reduceat((first & low) != (~last & low), starts)
-    return starts, np.diff(np.append(starts, len(least))), least[starts].view(np.int64), twice
+    passages = np.diff(np.append(starts, len(least)))
+    twice = np.logical_or.reduceat((first & low) != (~last & low), starts) | (place[starts] != place[starts + passages - 1])
+    return starts, passages, least[starts].view(np.int64), twice
 
 
 def text_segments(texts: DataFrame, width: int) -> DataFrame:

@@ -82,3 +82,13 @@ def test_repeated_passages_equal_brute_force(spark, make_docs, monkeypatch, inde
         want[at] = (bytes(b for i, b in enumerate(d) if i not in gone), sum(i - 1 not in gone for i in gone))
     found = repeats.without_repeats(make_docs(texts), width).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in found} == want
+
+
+@pytest.mark.parametrize("period", [99 - repeats.SEED + at for at in (0, 1, 2, 3)])
+def test_lines_repeated_within_one_text_are_found(spark, make_docs, period):
+    width, line = 100, "".join(random.Random(5).choices("abcdefgh", k=period))
+    text = "start " + line * 5 + " end"
+    counts = Counter(text[i : i + width] for i in range(len(text) - width + 1))
+    gone = {j for i in range(len(text) - width + 1) if counts[text[i : i + width]] > 1 for j in range(i, i + width)}
+    (found,) = repeats.without_repeats(make_docs([text]), width).collect()
+    assert gone and bytes(found.kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
