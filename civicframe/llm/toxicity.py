@@ -23,10 +23,15 @@ from civicframe.llm.samples import bounded_sample, is_held_out
 
 #: Words, and the marks that begin or end a quotation.
 WORDS = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+#: The same, with words whole that have digits or signs in place of inner letters, and how to tell if a text has any.
+MASKED = re.compile(r"[^\W\d_]+(?:[\d*@$#!+_]+[^\W\d_]+)*|[\"“”„«»]")
+HAS_MASKED = re.compile(r"[\d*@$#!+_](?<=[^\W\d_].)[\d*@$#!+_]*[^\W\d_]")
 QUOTE = -1
 WINDOW = 40
 #: Terms that are shorter are only looked for as they are.
 LEAST_FUZZY = 5
+#: Terms that are shorter are not looked for behind digits and signs.
+LEAST_MASKED = 4
 
 
 def within_one_edit(trie: dict, word: str) -> list[int]:
@@ -77,7 +82,25 @@ class Lexicon:
         """0 for no term, ``n`` for term n, ``-1 - n`` for a misspelling of it, ``QUOTE`` for a quotation mark."""
         if not word[0].isalpha():
             return QUOTE
-        return self.numbers.get(word) or (-1 - found if (found := self.misspelled(word)) else 0)
+        return self.numbers.get(word) or (-1 - found if (found := self.masked(word) or self.misspelled(word)) else 0)
+
+    def masked(self, word: str) -> int:
+        """The first term that ``word`` spells with a digit or sign for some of its letters, or 0."""
+        if word.isalpha() or len(word) < LEAST_MASKED:
+            return 0
+        alike = (n for n, t in enumerate(self.terms, 1) if len(t) == len(word) and all(a == b or not a.isalpha() for a, b in zip(word, t)))
+        return next(alike, 0)
+
+    def words(self, text: str) -> list[str]:
+        """Words and quotation marks; digits and signs part words, unless only the whole word is a term."""
+        if not HAS_MASKED.search(text):
+            return WORDS.findall(text)
+        words = []
+        for word in MASKED.findall(text):
+            parts = [word] if word.isalpha() else WORDS.findall(word)
+            whole = len(parts) > 1 and not any(self.find[p] for p in parts) and self.find[word]
+            words += [word] if whole else parts
+        return words
 
     def misspelled(self, word: str) -> int:
         """The first term that one edit turns into ``word``, or 0."""
@@ -93,7 +116,7 @@ class Lexicon:
 
     def figures(self, text: str) -> list[float]:
         """What the logistic model weighs: hits in and out of quotations, misspellings, the densest window."""
-        words = WORDS.findall(text.lower())
+        words = self.words(text.lower())
         codes = np.fromiter(map(self.find.__getitem__, words), dtype=np.int64, count=len(words))
         hits = np.flatnonzero(codes)
         if not len(hits):

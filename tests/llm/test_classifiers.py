@@ -28,6 +28,13 @@ def test_misspelled_terms_are_found():
     assert [lexicon._find(w) for w in ("nuisance", "nuisanse", "nuisnce", "nuuisance", "xuisance", "nuisanxx", "pest", "pesd")] == [1, -2, -2, -2, -2, 0, 2, 0]
 
 
+def test_terms_with_digits_and_signs_for_letters_are_found():
+    lexicon = Lexicon({"nuisance": 2.0, "pest": 1.0})
+    texts = ["a nu1sance", "a n*is*nce", "p3st", "p**t", "nuisance!you", "b3st", "a1b", "x86 c3po"]
+    assert [[c for w in lexicon.words(t) if (c := lexicon.find[w])] for t in texts] == [[-2], [-2], [-3], [-3], [1], [], [], []]
+    assert lexicon.figures("a p3st") != lexicon.figures("a b3st") == [0.0] * 6
+
+
 def test_toxic_texts_score_higher(spark, make_docs):
     rng = random.Random(2)
     texts = [prose(rng, SYLLABLES["aa"]) + (" nuisance pest" * 3 if i % 3 == 0 else "") for i in range(240)]
