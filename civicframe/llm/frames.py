@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import posixpath
+import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +18,8 @@ from civicframe.sources.store import work_root
 
 #: Entries that a worker's cache of words may hold before it starts anew.
 CACHE_ENTRIES = 400_000
-#: Characters of text that a task works on at a time; a longer text is worked on alone.
-BLOCK_CHARS = 1 << 20
+#: Bytes of text that a task works on at a time; a longer text is worked on alone.
+BLOCK_BYTES = 1 << 20
 
 
 class Memo(dict):
@@ -32,12 +36,22 @@ class Memo(dict):
         return value
 
 
+def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``BLOCK_BYTES`` of ``text`` each, so that only so much is turned into Python objects."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = size = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, size + BLOCK_BYTES, side="right")))
+        yield batch.slice(first, last - first)
+        first, size = last, int(ends[last - 1])
+
+
 def per_text(docs: DataFrame, columns: str, start: Callable, carried: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, the ``carried`` columns and new ``columns`` computed from every text, without a shuffle.
 
     In each task, ``start()`` returns a function that takes a list of texts (null as
     empty) and returns the values of each new column. A call gets whole texts, of about
-    ``BLOCK_CHARS`` characters together, which bounds the memory of a task.
+    ``BLOCK_BYTES`` together, which bounds the memory of a task.
     """
     others = [c for c in carried if c != "text"]
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *others, "text")
@@ -47,15 +61,9 @@ def per_text(docs: DataFrame, columns: str, start: Callable, carried: tuple[str,
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = start()
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            first = size = 0
-            for last, text in enumerate(texts, 1):
-                size += len(text)
-                if size >= BLOCK_CHARS or last == len(texts):
-                    old = [batch.column(c).slice(first, last - first) for c in kept]
-                    new = [pa.array(v) for v in values(texts[first:last])]
-                    yield pa.RecordBatch.from_arrays([*old, *new], names)
-                    first, size = last, 0
+            for block in text_blocks(batch):
+                new = values([t or "" for t in block.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([*map(block.column, kept), *map(pa.array, new)], names)
 
     fields = [f"`{name}` {source.schema[name].dataType.simpleString()}" for name in kept]
     return source.mapInArrow(work, ", ".join([*fields, columns]))
@@ -67,6 +75,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from Parquet files below the checkpoint folder.
+
+    For large results: the files are smaller than a checkpoint's, and Spark can split a skewed join of them.
+    """
+    path = posixpath.join(work_root(df.sparkSession), f"step-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tokenizer_spec(spark: SparkSession, folder: str | None, name: str) -> Broadcast:
     """A tokenizer's JSON file (a few megabytes) for every executor; ``folder`` defaults to ``$TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

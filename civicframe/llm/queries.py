@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicframe.llm import (
     cover_tree,
     encoding,
     exact_copies,
     languages,
+    lexical_search,
     licenses,
     near_copies,
     packing,
     repeats,
+    shared_passages,
     token_counts,
     toxicity,
+    whitening,
 )
 from civicframe.llm.frames import tokenizer_spec
 from civicframe.sources.readers import table_path
@@ -77,3 +81,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest uncorrelated components of every embedding."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has too."""
+    return shared_passages.without_shared_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
