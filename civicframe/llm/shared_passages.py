@@ -7,8 +7,8 @@ it replaces, so all tasks name the same run or pair alike without meeting. Wheth
 depends on their names alone, so equal passages get equal symbols, except at their edges.
 
 For each symbol the rounds keep track of the words that decided it. A window of words
-is filed under the least name of the symbols that its own words decide. Equal windows
-therefore share a name. Neighbouring windows with one name form a segment; segments whose name only
+is filed under one of the symbols that its own words decide: the one with the least name, where names of long
+symbols come first, as two unrelated texts rarely share these. Equal windows therefore share a name. Neighbouring windows with one name form a segment; segments whose name only
 one document has are done with, equal ones are the same passage, and the windows of the others are compared.
 """
 
@@ -42,13 +42,15 @@ def named(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def recompress(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The symbols left of a sequence of words: their names, and the first and last + 1 of the words that decide each.
 
-    Both bounds never fall from one symbol to the next.
+    Both bounds never fall from one symbol to the next. The names of symbols that replace 6 words or
+    more are less than all others, those of 3 to 5 words less than those of 2, and those of single words are greatest.
     """
     size = len(names)
     starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     ends = np.append(starts[1:], size)
     many = (ends - starts).astype(np.uint64)
     names = np.where(many > 1, named(names[starts], many), names[starts])
+    words = np.ones(len(names), dtype=np.int64)  # a run counts as one, since it says little
     first, last = starts - 1, ends + 1  # a run is known by the words beside it
     for turn in range(ROUNDS):
         right = (names >> np.uint64(40 + turn) & np.uint64(1)).astype(bool)
@@ -59,8 +61,10 @@ def recompress(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first = np.where(right, before, first)
         last = np.where(merged, after, np.where(right, last, after))
         names = np.where(merged, named(names, np.append(names[1:], names[:1])), names)
-        names, first, last = names[~gone], first[~gone], last[~gone]
-    return names, first, last
+        words = np.where(merged, words + np.append(words[1:], 0), words)
+        names, words, first, last = names[~gone], words[~gone], first[~gone], last[~gone]
+    rank = np.searchsorted([-6, -3, -2], -words).astype(np.uint64)
+    return names >> np.uint64(2) | rank << np.uint64(62), first, last
 
 
 def least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
