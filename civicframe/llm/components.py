@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b`` in any direction. Each round links the larger neighbours of every
     vertex, then its smaller ones, to the smallest; the rounds grow with the logarithm of a component's
-    diameter. A task never needs all neighbours of a vertex together.
+    diameter. A task never needs all neighbours of a vertex together: the smallest ones are settled before they are
+    joined back, so that Spark can split the join where a vertex has very many neighbours.
     """
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     stars = settled(edges.where("a != b").select(high, low).distinct())
@@ -24,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return stars.toDF("id", "component")
         seen = digest
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = settled(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
+        larger = settled(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        least = settled(larger.groupBy("a").agg(F.min("b").alias("least")))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         stars = settled(smaller.unionByName(least.toDF("a", "b")).where("a != b").distinct())

@@ -78,16 +78,14 @@ def find_copies(docs: DataFrame) -> DataFrame:
         F.substring(data, -EDGE_BYTES, EDGE_BYTES).alias("tail"),
     ]
     rows = settled(texts.select("doc_id", row, *edges, F.sha2(data, 256).alias("text_sha256")))
-    alike = rows.groupBy("size", "head", "tail").agg(F.count("*").alias("many")).where("many > 1").drop("many")
+    # Counts are settled before they are joined back, so that Spark can split the join where very many rows are alike.
+    alike = settled(rows.groupBy("size", "head", "tail").agg(F.count("*").alias("many")).where("many > 1").drop("many"))
     open_rows = rows.join(alike, ["size", "head", "tail"], "left_semi").select("row").distinct()
     names = settled(text_names(texts.select(row, "text").join(open_rows, "row", "left_semi")))
 
     named = rows.select("doc_id", "row", "size", "text_sha256").join(names, "row", "left")
-    groups = (
-        named.where("name is not null")
-        .groupBy("size", "level", "name")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    )
+    sizes = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    groups = settled(named.where("name is not null").groupBy("size", "level", "name").agg(*sizes))
     found = named.join(groups, ["size", "level", "name"], "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return found.select(

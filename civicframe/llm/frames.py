@@ -16,23 +16,26 @@ from pyspark.sql import functions as F
 
 from civicframe.sources.store import work_root
 
-#: Entries that a worker's cache of words may hold before it starts anew.
-CACHE_ENTRIES = 400_000
+#: Bytes that a worker's cache of words may hold before it starts anew.
+CACHE_BYTES = 32 << 20
 #: Bytes of text that a task works on at a time; a longer text is worked on alone.
 BLOCK_BYTES = 1 << 20
 
 
 class Memo(dict):
-    """A bounded cache: ``memo[key]`` computes, keeps and returns ``make(key)``."""
+    """A cache of bounded size for texts: ``memo[key]`` computes, keeps and returns ``make(key)``."""
 
-    def __init__(self, make, limit: int = CACHE_ENTRIES):
+    def __init__(self, make, limit: int = CACHE_BYTES):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.size = make, limit, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.make(key)
+        self.size += 200 + len(key) + 8 * (len(value) if hasattr(value, "__len__") else 0)
+        if self.size > self.limit:
             self.clear()
-        value = self[key] = self.make(key)
+            self.size = 0
+        self[key] = value
         return value
 
 

@@ -13,6 +13,7 @@ these leave apart from the largest part of its group is then compared with every
 
 from __future__ import annotations
 
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -126,7 +127,7 @@ def linked_members(members: pd.DataFrame, width: int, percent: int, hashes: Memo
             found = likely_similarity(sketches[i], sketches[rest], sizes[i], sizes[rest])
             near = found >= percent / 100 - 0.14
             likely.append(np.column_stack([found[near], np.full(near.sum(), i), rest[near]]))
-    root, sets = list(range(len(ids))), Memo(lambda i: shingles(texts[i] or "", width, hashes), 5000)
+    root, sets = list(range(len(ids))), lru_cache(1000)(lambda i: shingles(texts[i] or "", width, hashes))
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -138,7 +139,7 @@ def linked_members(members: pd.DataFrame, width: int, percent: int, hashes: Memo
     for _, i, j in pairs[np.argsort(-pairs[:, 0], kind="stable")].tolist():
         a, b = top(int(i)), top(int(j))
         if a != b:
-            shared = len(np.intersect1d(sets[int(i)], sets[int(j)], assume_unique=True))
+            shared = len(np.intersect1d(sets(int(i)), sets(int(j)), assume_unique=True))
             if 100 * shared >= percent * (sizes[int(i)] + sizes[int(j)] - shared):
                 root[max(a, b)] = min(a, b)
                 left -= 1

@@ -8,8 +8,10 @@ ends of runs are sampled. Within a run all passages go on to the left in the sam
 long match begins at the end of a run. Streaming the matches sampled there over the
 text marks every byte that a repeated passage covers.
 
-A passage that very many texts share gives more segments with one hash than an index takes. They
-are dealt out to several indexes, and what each of these holds is compared passage by passage.
+A passage that very many texts share gives more segments with one hash than an index takes. These
+segments are cut again by the smallest hash among longer substrings. Equal passages still share it, but
+passages that only lie beside a common one no longer do. In the end the substrings are as long as the
+passages, and equal hashes alone tell which of them repeat.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.frames import settled
+from civicframe.llm.frames import text_blocks, written
 
-#: Bytes of the substrings whose smallest hash assigns a passage; bytes of text in one index.
-SEED, INDEX_BYTES = 64, 500_000
+#: Bytes of the substrings whose smallest hash first assigns a passage, how many times longer they get for crowded
+#: ones, and bytes of text in one index.
+SEED, LONGER, INDEX_BYTES = 64, 4, 500_000
 #: No byte of UTF-8 has this value, so it ends a segment.
 END = 0xFF
 
@@ -51,18 +54,18 @@ def substring_hashes(data: bytes, width: int) -> np.ndarray:
     return hashes * np.uint64(0xD6E8FEB86659FD93)
 
 
-def segments_of(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments_of(data: bytes, width: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The segments of a text of at least ``width`` bytes: starts, numbers of passages, keys, and if they may repeat themselves.
 
     A segment's passages start one byte apart and have the same smallest hash, the segment's key. Two
     of them can only be equal if the segment has that hash in two places, be it in one passage or one after the other.
     """
-    hashes = substring_hashes(data, SEED)
+    hashes = substring_hashes(data, seed)
     # The low bits make room for positions: the first and the last place of the smallest hash.
     places, low = np.arange(len(hashes), dtype=np.uint64), np.uint64((1 << 24) - 1)
     high = hashes & ~low
-    first = sliding_least(high | (places & low), width - SEED + 1)
-    last = sliding_least(high | (~places & low), width - SEED + 1)
+    first = sliding_least(high | (places & low), width - seed + 1)
+    last = sliding_least(high | (~places & low), width - seed + 1)
     place = places[: len(first)] + ((first - places[: len(first)]) & low)
     least = hashes[place]
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
@@ -71,24 +74,24 @@ def segments_of(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return starts, passages, least[starts].view(np.int64), twice
 
 
-def text_segments(texts: DataFrame, width: int) -> DataFrame:
+def text_segments(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """``row``, ``start``, ``passages``, ``key``, ``twice`` and ``digest`` of every segment; shorter texts have none."""
 
     def cut(batches):
         for batch in batches:
-            for row, text in zip(batch.column("row"), batch.column("text")):
-                data = (text.as_py() or "").encode()
-                if len(data) >= width:
-                    starts, passages, keys, twice = segments_of(data, width)
-                    ends = (starts + passages + width - 1).tolist()
-                    digests = b"".join(blake2b(data[a:b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends))
-                    columns = [starts, passages, keys, twice, np.frombuffer(digests, dtype=np.int64)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(starts), row.as_py())), *map(pa.array, columns)],
-                        ["row", "start", "passages", "key", "twice", "digest"],
-                    )
+            for row, data in zip(batch.column("row"), batch.column("bytes")):
+                data = data.as_py()
+                starts, passages, keys, twice = segments_of(data, width, seed)
+                ends = (starts + passages + width - 1).tolist()
+                digests = b"".join(blake2b(data[a:b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends))
+                columns = [starts, passages, keys, twice, np.frombuffer(digests, dtype=np.int64)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), row.as_py())), *map(pa.array, columns)],
+                    ["row", "start", "passages", "key", "twice", "digest"],
+                )
 
-    return texts.mapInArrow(cut, "row long, start long, passages long, key long, twice boolean, digest long")
+    long = texts.where(F.octet_length("bytes") >= width)
+    return long.mapInArrow(cut, "row long, start long, passages long, key long, twice boolean, digest long")
 
 
 def sorted_ranks(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,82 +173,63 @@ def _spans(at: np.ndarray, stop: np.ndarray, width: int, size: int, ends: np.nda
     return found
 
 
-def distinct_passages(rows: pd.DataFrame, width: int) -> pd.DataFrame:
-    """``key``, ``digest``, ``from``, ``to`` and ``passage``, a hash, of each different passage of segments with equal keys."""
-    found = []
-    for key, own in rows.groupby("key"):
-        hashes = [substring_hashes(data, width).view(np.int64) for data in own["bytes"]]
-        many = [len(h) for h in hashes]
-        start = np.concatenate([np.arange(n) for n in many])
-        columns = {"from": start, "to": start + width, "passage": np.concatenate(hashes)}
-        digests = np.repeat(own["digest"].to_numpy(), many)
-        found.append(pd.DataFrame({"key": key, "digest": digests, **columns}).drop_duplicates("passage"))
-    return pd.concat(found)
+def repeated_spans(texts: DataFrame, width: int, seed: int) -> DataFrame:
+    """``row``, ``from`` and ``to`` (first and last + 1) of the bytes in repeated passages.
 
-
-def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
-    """``row`` and ``spans`` (arrays of first and last + 1) of the bytes in repeated passages, for texts that have any.
-
-    ``texts`` has ``row``, a number for each text that only identical rows share, and ``text``.
+    ``texts`` has ``row``, a number for each text that only identical rows share, and ``bytes``.
     """
-    segments = text_segments(texts, width)
+    found = written(text_segments(texts, width, seed))
     mixed = (F.min("digest") != F.max("digest")) | F.max("twice")
-    keys = segments.groupBy("key").agg(F.count("*").alias("many"), mixed.alias("mixed"))
-    shared = settled(segments.drop("twice").join(keys.where("many > 1 or mixed").select("key", "mixed"), "key"))
-    kinds = settled(
+    keys = found.groupBy("key").agg(F.count("*").alias("many"), mixed.alias("mixed")).where("many > 1 or mixed")
+    shared = written(found.join(written(keys.select("key", "mixed")), "key"))
+    span = F.col("start").alias("from"), (F.col("start") + F.col("passages") + width - 1).alias("to")
+    if seed == width:  # all passages with one key are equal
+        return shared.select("row", *span)
+
+    # Segments that are equal repeat as a whole. One of each kind may overlap segments of other kinds.
+    kinds = written(
         shared.groupBy("key", "digest").agg(
             F.count("*").alias("many"), F.first("mixed").alias("mixed"), F.min(F.struct("row", "start", "passages")).alias("at")
         )
     )
     length = F.col("at.passages") + width - 1
     whole = kinds.where("many > 1").select("key", "digest", F.lit(0).cast("long").alias("from"), length.alias("to"))
-
-    # One segment of each kind that others may overlap, cut out of its text and dealt out by key.
-    by_key = kinds.where("mixed").groupBy("key").agg(F.sum(length).alias("size"))
-    total, most = by_key.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
-    indexes = 1 + total // INDEX_BYTES
-    parts = by_key.where(F.col("size") > INDEX_BYTES).select("key", F.ceil(F.col("size") / INDEX_BYTES).alias("parts"))
-    part = F.pmod(F.xxhash64("digest"), "parts").alias("part")  # null for keys that one index takes whole
-    segment = F.struct("key", "digest", part, "at.start", length.alias("length")).alias("segment")
-    wanted = kinds.where("mixed").join(parts, "key", "left").select("at.row", segment)
-    lists = wanted.groupBy("row").agg(F.collect_list("segment").alias("segments"))
+    sizes = written(kinds.where("mixed").groupBy("key").agg(F.sum(length).alias("size")))
+    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    segment = F.struct("key", "digest", "at.start", length.alias("length"), (F.col("size") > INDEX_BYTES).alias("crowded"))
+    lists = kinds.where("mixed").join(sizes, "key").groupBy("at.row").agg(F.collect_list(segment).alias("segments"))
 
     def cut(batches):
         for batch in batches:
-            rows = []
-            for text, segments in zip(batch.column("text"), batch.column("segments")):
-                data = (text.as_py() or "").encode()
-                for s in segments.as_py():
-                    rows.append((s["key"], s["digest"], s["part"], data[s["start"] : s["start"] + s["length"]]))
-            if rows:
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "digest", "part", "bytes"])
-
-    pieces = texts.join(lists, "row").select("text", "segments")
-    pieces = pieces.mapInArrow(cut, "key long, digest long, part long, bytes binary")
-    pieces = pieces.withColumn("index", F.pmod(F.xxhash64("key", "part"), F.lit(indexes)))
+            for data, segments in zip(batch.column("bytes"), batch.column("segments")):
+                data, segments = data.as_py(), segments.as_py()
+                columns = {
+                    "key": pa.array([s["key"] for s in segments], pa.int64()),
+                    "digest": pa.array([s["digest"] for s in segments], pa.int64()),
+                    "crowded": pa.array([s["crowded"] for s in segments]),
+                    "bytes": pa.array([data[s["start"] : s["start"] + s["length"]] for s in segments], pa.binary()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    pieces = texts.join(lists, "row").select("bytes", "segments")
+    pieces = written(pieces.mapInArrow(cut, "key long, digest long, crowded boolean, bytes binary"))
 
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["key", "digest"])
         spans = covered(rows["bytes"].tolist(), width)
-        found = [(k, d, a, b) for k, d, own in zip(rows["key"], rows["digest"], spans) for a, b in own]
-        spans = pd.DataFrame(found, columns=["key", "digest", "from", "to"], dtype="int64").assign(passage=None)
-        apart = rows[rows["part"].notna()]
-        return pd.concat([spans, distinct_passages(apart, width)]).astype({"passage": "Int64"}) if len(apart) else spans
-
-    marked = pieces.groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long, passage long")
-    if most > INDEX_BYTES:
-        # Each index gives a passage once, so none has more rows here than there are indexes.
-        marked = settled(marked)
-        each = marked.where("passage is not null")
-        repeated = each.groupBy("key", "passage").agg(F.count("*").alias("many")).where("many > 1").drop("many")
-        across = each.join(repeated, ["key", "passage"])
-        marked = marked.where("passage is null").unionByName(across)
-    partial = marked.drop("passage")
+        marked = [(k, d, a, b) for k, d, own in zip(rows["key"], rows["digest"], spans) for a, b in own]
+        return pd.DataFrame(marked, columns=["key", "digest", "from", "to"], dtype="int64")
+
+    index = F.pmod(F.xxhash64("key"), F.lit(1 + total // INDEX_BYTES)).alias("index")
+    single = pieces.where("not crowded").select("key", "digest", "bytes", index)
+    partial = single.groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long")
+    crowded = pieces.where("crowded").select("key", "digest", "bytes", F.xxhash64("key", "digest").alias("row"))
+    if not crowded.isEmpty():
+        again = repeated_spans(crowded.select("row", "bytes"), width, min(LONGER * seed, width))
+        again = crowded.select("row", "key", "digest").distinct().join(again, "row").drop("row")
+        partial = partial.unionByName(again)
     spans = shared.select("row", "start", "key", "digest").join(whole.unionByName(partial), ["key", "digest"])
-    span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    return spans.groupBy("row").agg(F.collect_set(span).alias("spans"))
+    return spans.select("row", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
 
 
 def without_repeats(docs: DataFrame, width: int = 400, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -258,10 +242,11 @@ def without_repeats(docs: DataFrame, width: int = 400, carried: tuple[str, ...]
     """
     row = F.xxhash64("doc_id", "text").alias("row")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text").select("*", row)
-    spans = repeated_spans(texts.select("row", "text"), width)
+    data = texts.select("row", F.encode("text", "UTF-8").alias("bytes"))
+    spans = repeated_spans(data, width, min(SEED, width)).groupBy("row").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
     def remove(batches):
-        for batch in batches:
+        for batch in (block for whole in batches for block in text_blocks(whole)):
             sizes, removed, runs, kept = [], [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
                 data, at, parts, count = (text.as_py() or "").encode(), 0, [], 0
