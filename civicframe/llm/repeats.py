@@ -10,8 +10,8 @@ text marks every byte that a repeated passage covers.
 
 A passage that very many texts share gives more segments with one hash than an index takes. These
 segments are cut again by the smallest hash among longer substrings. Equal passages still share it, but
-passages that only lie beside a common one no longer do. In the end the substrings are as long as the
-passages, and equal hashes alone tell which of them repeat.
+passages that only lie beside a common one no longer do. Each time fewer passages are left in doubt, and in the
+end the substrings are as long as the passages, so that equal hashes alone tell which of them repeat.
 """
 
 from __future__ import annotations
@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from civicframe.llm.frames import text_blocks, written
 
-#: Bytes of the substrings whose smallest hash first assigns a passage, how many times longer they get for crowded
-#: ones, and bytes of text in one index.
-SEED, LONGER, INDEX_BYTES = 64, 4, 500_000
+#: Bytes of the substrings whose smallest hash first assigns a passage, and bytes of text in one index.
+SEED, INDEX_BYTES = 64, 500_000
 #: No byte of UTF-8 has this value, so it ends a segment.
 END = 0xFF
 
@@ -225,7 +224,7 @@ def repeated_spans(texts: DataFrame, width: int, seed: int) -> DataFrame:
     partial = single.groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long")
     crowded = pieces.where("crowded").select("key", "digest", "bytes", F.xxhash64("key", "digest").alias("row"))
     if not crowded.isEmpty():
-        again = repeated_spans(crowded.select("row", "bytes"), width, min(LONGER * seed, width))
+        again = repeated_spans(crowded.select("row", "bytes"), width, width - (width - seed) // 4)
         again = crowded.select("row", "key", "digest").distinct().join(again, "row").drop("row")
         partial = partial.unionByName(again)
     spans = shared.select("row", "start", "key", "digest").join(whole.unionByName(partial), ["key", "digest"])
