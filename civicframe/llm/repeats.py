@@ -172,6 +172,21 @@ def _spans(at: np.ndarray, stop: np.ndarray, width: int, size: int, ends: np.nda
     return found
 
 
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """``row`` and ``spans``, an array of the unbroken runs (``from``, ``to``) that the ``from`` and ``to`` of each row make up."""
+    span = F.struct("from", "to")
+    empty = F.array().cast("array<struct<from:bigint,to:bigint>>")
+
+    def add(runs, s):
+        last = F.element_at(runs, -1)
+        longer = F.array(F.struct(last["from"].alias("from"), F.greatest(last["to"], s["to"]).alias("to")))
+        joins = (F.size(runs) > 0) & (s["from"] <= F.get(runs, F.size(runs) - 1)["to"])
+        return F.when(joins, F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), longer)).otherwise(F.concat(runs, F.array(s)))
+
+    runs = F.aggregate(F.array_sort(F.collect_set(span)), empty, add)
+    return spans.groupBy("row").agg(runs.alias("spans"))
+
+
 def repeated_spans(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """``row``, ``from`` and ``to`` (first and last + 1) of the bytes in repeated passages.
 
@@ -224,8 +239,8 @@ def repeated_spans(texts: DataFrame, width: int, seed: int) -> DataFrame:
     partial = single.groupBy("index").applyInPandas(mark, "key long, digest long, from long, to long")
     crowded = pieces.where("crowded").select("key", "digest", "bytes", F.xxhash64("key", "digest").alias("row"))
     if not crowded.isEmpty():
-        again = repeated_spans(crowded.select("row", "bytes"), width, width - (width - seed) // 4)
-        again = crowded.select("row", "key", "digest").distinct().join(again, "row").drop("row")
+        again = merged_spans(repeated_spans(crowded.select("row", "bytes"), width, width - (width - seed) // 4))
+        again = crowded.select("row", "key", "digest").distinct().join(again, "row").select("key", "digest", F.inline("spans"))
         partial = partial.unionByName(again)
     spans = shared.select("row", "start", "key", "digest").join(whole.unionByName(partial), ["key", "digest"])
     return spans.select("row", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
@@ -242,7 +257,7 @@ def without_repeats(docs: DataFrame, width: int = 400, carried: tuple[str, ...]
     row = F.xxhash64("doc_id", "text").alias("row")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, "text").select("*", row)
     data = texts.select("row", F.encode("text", "UTF-8").alias("bytes"))
-    spans = repeated_spans(data, width, min(SEED, width)).groupBy("row").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+    spans = merged_spans(repeated_spans(data, width, min(SEED, width)))
 
     def remove(batches):
         for batch in (block for whole in batches for block in text_blocks(whole)):
