@@ -1,9 +1,8 @@
-"""Run one analysis and publish its result: ``python -m civicframe JOB DATA_DIR OUT [--format csv]``.
+"""Run one analysis and write its result: ``python -m civicframe JOB DATA_DIR OUT [--format csv]``.
 
 ``JOB`` is an analysis name such as ``tree_health_share``; ``DATA_DIR`` holds
-the landed tables; the result is published atomically at ``OUT`` (a new
-snapshot replaces the previous output whole). With ``--list`` the available
-analyses are printed.
+the landed tables; the result is written to the new folder ``OUT``. With
+``--list`` the available analyses are printed.
 """
 
 from __future__ import annotations
@@ -48,8 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown analysis {args.job!r}; use --list")
     spark = SparkSession.builder.appName(f"civicframe-{args.job}").getOrCreate()
-    snapshot = export_table(jobs[args.job](spark, args.data_dir), args.out, args.format)
-    print(snapshot.location)
+    export_table(jobs[args.job](spark, args.data_dir), args.out, args.format)
     return 0
 
 

@@ -29,7 +29,7 @@ from civicframe.plans.districts import district_keys, shape_ids
 from civicframe.sources.ingest import snap_current
 from civicframe.sources.readers import read_table
 from civicframe.sources.sinks import export_table, read_export
-from civicframe.sources.store import table_location
+from civicframe.sources.store import new_name, table_location
 
 SEPTEMBER = 9
 YEARS = [2016, 2017, 2018, 2019, 2020]
@@ -343,7 +343,7 @@ def snap_households_per_recipient(snap: DataFrame) -> DataFrame:
 def snap_table_export(spark: SparkSession, snap: DataFrame, districts: DataFrame, out_dir: str) -> DataFrame:
     """Write the year-over-year table as CSV with a header and the enriched rows as Parquet by year.
 
-    Both outputs replace earlier ones atomically. Returns the CSV as read back
+    ``out_dir`` is a new folder for each export. Returns the CSV as read back
     with the declared types, which equals the year-over-year table.
     """
     wide = snap_year_over_year(snap, districts)
@@ -418,7 +418,7 @@ def snap_recipient_projection_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def snap_table_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     snap, districts = _tables(spark, data_dir, "snap", "districts")
-    out_dir = table_location(spark, data_dir, "exports")
+    out_dir = table_location(spark, data_dir, f"exports/{new_name()}")
     return snap_table_export(spark, snap, districts, out_dir)
 
 

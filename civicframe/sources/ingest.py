@@ -1,18 +1,15 @@
-"""Landing jobs: typed, deduplicated tables with quarantine and idempotent merge.
+"""Landing jobs: typed, deduplicated tables with quarantine.
 
-Each job reads landed rows with a declared schema, sets aside rows it cannot
-accept (with a reason), merges the rest into the current table and publishes
-the result as a new atomic snapshot (see ``civicframe.sources.store``).
-Running a job again on the same input publishes an identical table, and a
-job that stops half-way publishes nothing, so restarting is always safe.
+Each job reads landed rows with a declared schema and adds them to its table as one more load (see
+``civicframe.sources.store``); earlier loads stay as they are. Reading decides which rows are current: the
+newest of each key, or the only version of it. Other rows are set aside with a reason. So loading the same
+input again changes nothing, loads may come in any order, and a job that stops half-way adds nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Optional
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +17,18 @@ from civicframe.functions import is_plain_decimal, parse_date_prefix, parse_deci
 from civicframe.operators.clean import latest_per_key, nan_to_null, split_key_conflicts
 from civicframe.sources import schemas
 from civicframe.sources.readers import read_table, table_path
-from civicframe.sources.store import VersionedTable, table_location
+from civicframe.sources.store import add_load, read_loads, table_location
 
 SNAP_COLUMNS = ["month", "boro", "cd", "bc_snap_recipients", "bc_snap_households", "fetched_at"]
+SNAP_TYPES = (
+    "month date, boro string, cd string, bc_snap_recipients bigint, bc_snap_households bigint, fetched_at timestamp"
+)
 
 
 @dataclass
 class IngestResult:
     table: DataFrame
-    quarantine: Optional[DataFrame]
+    quarantine: DataFrame
 
 
 # --- benefit pages -------------------------------------------------------
@@ -64,32 +64,27 @@ def snap_unreadable(snap: DataFrame) -> DataFrame:
     return snap.dropDuplicates().withColumn("reason", F.concat_ws("; ", *bad)).where(F.col("reason") != F.lit(""))
 
 
-def merge_latest(current: Optional[DataFrame], incoming: DataFrame, keys: list[str], order_by: str) -> DataFrame:
-    """Upsert: per key, the row with the latest ``order_by`` of the table and the new rows."""
-    if current is None:
-        return incoming
-    return latest_per_key(current.unionByName(incoming), keys, order_by)
+def snap_landed(spark: SparkSession, table_path_: str) -> DataFrame:
+    """The current rows of a benefit table that was loaded in any number of parts."""
+    return latest_per_key(read_loads(spark, table_path_, SNAP_TYPES), ["month", "cd"], "fetched_at")
 
 
-def _with_earlier(quarantine: VersionedTable, rows: DataFrame) -> DataFrame:
-    """``rows`` and those that earlier loads set aside, once each."""
-    earlier = quarantine.read()
-    return rows if earlier is None else earlier.unionByName(rows).dropDuplicates()
+def snap_set_aside(spark: SparkSession, table_path_: str) -> DataFrame:
+    """The rows with unreadable counts that all loads of a benefit table had, once each."""
+    schema = schemas.SNAP.simpleString()[len("struct<") : -1] + ", reason: string"
+    return read_loads(spark, table_path_ + "_quarantine", schema.replace(":", " ")).dropDuplicates()
 
 
 def snap_ingest(spark: SparkSession, snap: DataFrame, table_path_: str) -> IngestResult:
-    """Merge landed benefit pages into the typed table at ``table_path_``.
+    """Add landed benefit pages to the typed table at ``table_path_``.
 
     Newer restatements win by ``fetched_at``; an older row never replaces a
     newer one. Rows with unreadable counts are kept (with null counts) and also
     written to the quarantine table next to it for review.
     """
-    target = VersionedTable(spark, table_path_)
-    merged = merge_latest(target.read(), snap_current(snap), ["month", "cd"], "fetched_at")
-    written = target.publish(merged)
-    quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    set_aside = quarantine.publish(_with_earlier(quarantine, snap_unreadable(snap)))
-    return IngestResult(target.load(written), quarantine.load(set_aside))
+    add_load(snap_current(snap), table_path_)
+    add_load(snap_unreadable(snap), table_path_ + "_quarantine")
+    return IngestResult(snap_landed(spark, table_path_), snap_set_aside(spark, table_path_))
 
 
 def snap_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,54 +96,29 @@ def snap_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- keyed tables ----------------------------------------------------------
 
 
-def _merge_by_key(
-    spark: SparkSession,
-    rows: DataFrame,
-    key: str,
-    table_path_: str,
-    reason,
-    schema=None,
-    partition_by: Optional[list[str]] = None,
-) -> IngestResult:
-    """Merge distinct rows into the table by ``key``; rows of null or conflicting keys go to quarantine.
+def _add_by_key(spark: SparkSession, rows: DataFrame, key: str, table_path_: str) -> IngestResult:
+    """Add distinct rows to the table; rows of null or conflicting keys are set aside when it is read.
 
-    Rows that earlier loads kept or set aside take part again, so the result doesn't depend on how rows are
-    dealt to loads: a key that a later load contradicts is set aside then, and stays there.
-
-    The distinct rows and their per-key version counts are computed once and
-    kept (memory, spilling to disk) for the two writes that use them; a lost
-    executor's share is recomputed from the input.
+    All loads are read together, so the result doesn't depend on how rows are dealt to loads: a key that a
+    later load contradicts is set aside from then on.
     """
-    target = VersionedTable(spark, table_path_)
-    quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    for earlier in (target.read(schema=schema), quarantine.read()):
-        if earlier is not None:
-            rows = rows.unionByName(earlier.select(*rows.columns))
-    clean, conflicts = split_key_conflicts(rows, key)
-    both = clean.withColumn("_clean", F.lit(True)).unionByName(conflicts.withColumn("_clean", F.lit(False)))
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = both.where(F.col("_clean")).drop("_clean")
-        conflicts = both.where(~F.col("_clean")).drop("_clean")
-        written = target.publish(clean, partition_by=partition_by)
-        set_aside = quarantine.publish(conflicts.withColumn("reason", reason))
-    finally:
-        both.unpersist()
-    return IngestResult(target.load(written, schema), quarantine.load(set_aside))
+    add_load(rows.dropDuplicates(), table_path_)
+    clean, conflicts = split_key_conflicts(read_loads(spark, table_path_, rows.schema), key)
+    reason = F.when(F.col(key).isNull(), F.lit(f"null {key}")).otherwise(F.lit(f"conflicting {key}"))
+    return IngestResult(clean, conflicts.withColumn("reason", reason))
 
 
 # --- company export ------------------------------------------------------
 
 
 def companies_ingest(spark: SparkSession, companies: DataFrame, table_path_: str) -> IngestResult:
-    """Merge a company export into the table at ``table_path_``, keyed by company_id.
+    """Add a company export to the table at ``table_path_``, keyed by company_id.
 
     NaN revenue becomes null; identical repeats count once; rows without a
     key, and every row of a key that appears with different values, in one load
     or in several, go to quarantine.
     """
-    reason = F.when(F.col("company_id").isNull(), F.lit("null company_id")).otherwise(F.lit("conflicting company_id"))
-    return _merge_by_key(spark, nan_to_null(companies, ["revenue"]), "company_id", table_path_, reason)
+    return _add_by_key(spark, nan_to_null(companies, ["revenue"]), "company_id", table_path_)
 
 
 def companies_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,20 +128,15 @@ def companies_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- tree census ---------------------------------------------------------
 
-TREE_COLUMNS = [f.name for f in schemas.TREES.fields]
-
-
 def trees_ingest(spark: SparkSession, trees: DataFrame, table_path_: str) -> IngestResult:
-    """Merge landed census rows into the table at ``table_path_``, keyed by tree_id.
+    """Add landed census rows to the table at ``table_path_``, keyed by tree_id.
 
     Page-overlap repeats (identical rows) collapse to one; a tree_id landed
     with differing values is quarantined whole. Reloading the same pages adds
     nothing; new tree_ids are added; a tree_id that a later load contradicts is
-    set aside too. The table is partitioned by borough.
+    set aside too.
     """
-    reason = F.when(F.col("tree_id").isNull(), F.lit("null tree_id")).otherwise(F.lit("conflicting tree_id"))
-    result = _merge_by_key(spark, trees, "tree_id", table_path_, reason, schemas.TREES, ["boroname"])
-    return IngestResult(result.table.select(*TREE_COLUMNS), result.quarantine)
+    return _add_by_key(spark, trees, "tree_id", table_path_)
 
 
 def trees_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,21 +148,19 @@ def trees_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundaries_ingest(spark: SparkSession, boundaries: DataFrame, table_path_: str) -> IngestResult:
-    """Publish shapes with an integer id; shapes whose id is not a number go to quarantine.
+    """Add shapes with an integer id to the table; shapes whose id is not a number are set aside.
 
     The id is the trimmed text read as a decimal number, truncated toward
-    zero. Geometry and measurements pass through untouched.
+    zero. Geometry and measurements pass through untouched. A shape loaded again counts once.
     """
-    typed = boundaries.withColumn("_id", parse_decimal_trunc("borough_cd_id").try_cast("int"))
+    add_load(boundaries.dropDuplicates(), table_path_)
+    landed = read_loads(spark, table_path_, boundaries.schema).dropDuplicates()
+    typed = landed.withColumn("_id", parse_decimal_trunc("borough_cd_id").try_cast("int"))
     good = typed.where(F.col("_id").isNotNull()).select(
         F.col("_id").alias("borough_cd_id"), "geometry", "shape_area", "shape_leng"
     )
     bad = typed.where(F.col("_id").isNull()).drop("_id").withColumn("reason", F.lit("non-numeric borough_cd_id"))
-    target = VersionedTable(spark, table_path_)
-    written = target.publish(good)
-    quarantine = VersionedTable(spark, table_path_ + "_quarantine")
-    set_aside = quarantine.publish(_with_earlier(quarantine, bad))
-    return IngestResult(target.load(written), quarantine.load(set_aside))
+    return IngestResult(good, bad)
 
 
 def boundaries_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

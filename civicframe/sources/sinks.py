@@ -1,16 +1,13 @@
-"""Distributed sinks: tables handed to other tools, written atomically."""
+"""Tables handed to other tools."""
 
 from __future__ import annotations
 
-from typing import Optional
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from civicframe.sources.store import Snapshot, VersionedTable
-
-
 #: Quotes inside a value are doubled; outer white space and line breaks stay.
 CSV_OPTIONS = {
     "header": "true",
@@ -24,27 +21,22 @@ CSV_OPTIONS = {
 EMPTY = "\ue000empty"
 
 
-def export_table(
-    df: DataFrame,
-    path: str,
-    fmt: str = "csv",
-    partition_by: Optional[list[str]] = None,
-) -> Snapshot:
-    """Publish ``df`` at ``path`` as CSV with a header, or Parquet, replacing earlier output whole.
+def export_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to the new folder ``path`` as CSV with a header, or Parquet; an existing folder is an error.
 
     Every executor writes its own part files; nothing passes through the
-    driver. CSV nulls are written as empty fields. The new output becomes
-    visible in one step, so a reader sees either the old or the new export.
+    driver. CSV nulls are written as empty fields.
     """
     options = {**CSV_OPTIONS, "emptyValue": '""'} if fmt == "csv" else {}
-    return VersionedTable(df.sparkSession, path, fmt).publish(df, partition_by=partition_by, **options)
+    df.write.partitionBy(*partition_by).format(fmt).options(**options).save(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> Optional[DataFrame]:
-    """Read the current export at ``path`` back with a declared schema; texts are as they were written."""
+def read_export(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "csv") -> DataFrame:
+    """Read the export at ``path`` back with a declared schema; texts are as they were written."""
+    reader = spark.read.schema(schema) if schema else spark.read
     if fmt != "csv":
-        return VersionedTable(spark, path, fmt).read(schema=schema)
-    df = VersionedTable(spark, path, fmt).read(schema=schema, **CSV_OPTIONS, multiLine="true", emptyValue=EMPTY)
-    texts = {f.name for f in schema.fields if f.dataType == StringType()}
+        return reader.format(fmt).load(path)
+    df = reader.options(**CSV_OPTIONS, multiLine="true", emptyValue=EMPTY).csv(path)
+    texts = {f.name for f in df.schema if f.dataType == StringType()}
     restored = lambda c: F.when(F.col(c) == EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else F.col(c)
-    return None if df is None else df.select(*map(restored, df.columns))
+    return df.select(*map(restored, df.columns))

@@ -1,46 +1,28 @@
-"""Atomic, versioned table outputs on any Hadoop-compatible file system.
+"""Where jobs keep their tables, and tables that grow load by load.
 
-A table is a folder of immutable snapshots plus a small commit log:
+A table of loads is a folder of Parquet folders, one for each load:
 
-    <table>/v0000000003-<uuid>/...   one complete snapshot, written by Spark
-    <table>/_commits/v0000000003.json  one record per published snapshot
+    <table>/load=20240131T120000-<uuid>/...
 
-A snapshot becomes visible only when its commit record is created, after
-Spark's job commit has finished writing it. Readers take the highest
-committed version, so they never see a half-written table, and a writer that
-dies mid-way leaves an uncommitted folder that nobody reads. Each version has one
-record file that only one writer can create, so of two writers that started from
-the same version the second fails and overwrites nothing. Commit records can
-carry a tag (a streaming batch id, say) so a replayed step can tell that its
-output is already published and skip it.
+Writing a load never touches earlier ones, so a small load costs little however large the table is. Spark makes
+the files of a load visible when all of them are written. Which rows are current is decided when the
+table is read: see ``civicframe.sources.ingest``.
 
-Outputs go under the session's ``spark.checkpoint.dir``, the shared folder a
-cluster names for durable intermediate data.
+Outputs go under the session's ``spark.checkpoint.dir``, the shared folder a cluster names for durable
+intermediate data.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import posixpath
 import tempfile
 import uuid
-from dataclasses import dataclass
-from typing import Optional
+from datetime import datetime, timezone
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-_COMMIT_SCHEMA = StructType(
-    [
-        StructField("version", LongType(), False),
-        StructField("location", StringType(), False),
-        StructField("tag", StringType(), True),
-    ]
-)
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -75,99 +57,22 @@ def table_location(spark: SparkSession, source: str, name: str) -> str:
     return posixpath.join(work_root(spark), "civicframe", dataset_namespace(source), name)
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    version: int
-    location: str
-    tag: Optional[str]
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer has published since this one read the table; run the job again."""
-
-
-class VersionedTable:
-    """A folder of immutable snapshots with an append-only commit log."""
-
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.fmt = fmt
-        self._read_version: Optional[int] = None  # what the next snapshot is derived from
-
-    @property
-    def _log_path(self) -> str:
-        return posixpath.join(self.path, "_commits")
-
-    def _log(self) -> Optional[DataFrame]:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._log_path)
-        except AnalysisException:
-            return None
-
-    def current(self) -> Optional[Snapshot]:
-        """The newest committed snapshot, or None for a table never written."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc(), F.col("location").desc()).limit(1).collect()
-        if not row:
-            return None
-        return Snapshot(row[0]["version"], row[0]["location"], row[0]["tag"])
-
-    def has_tag(self, tag: str) -> bool:
-        """Whether a snapshot carrying ``tag`` has been committed."""
-        log = self._log()
-        return log is not None and not log.where(F.col("tag") == tag).limit(1).isEmpty()
-
-    def read(self, schema: Optional[StructType] = None, **options: str) -> Optional[DataFrame]:
-        """The newest committed snapshot as a DataFrame, or None."""
-        snap = self.current()
-        self._read_version = -1 if snap is None else snap.version
-        return None if snap is None else self.load(snap, schema, **options)
-
-    def load(self, snapshot: Snapshot, schema: Optional[StructType] = None, **options: str) -> DataFrame:
-        """A given committed snapshot as a DataFrame (for example the one ``publish`` returned)."""
-        reader = self.spark.read.format(self.fmt).options(**options)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(snapshot.location)
-
-    def publish(
-        self,
-        df: DataFrame,
-        tag: Optional[str] = None,
-        partition_by: Optional[list[str]] = None,
-        **options: str,
-    ) -> Snapshot:
-        """Write ``df`` as a new snapshot and commit it; readers switch atomically.
-
-        The snapshot follows the version that this object read last, or the newest one if it has read none
-        since it last published. If another writer has published after that, ``ConcurrentWriteError``
-        is raised and the table stays as that writer left it.
-        """
-        if self._read_version is None:
-            current = self.current()
-            self._read_version = -1 if current is None else current.version
-        version, self._read_version = self._read_version + 1, None
-        location = posixpath.join(self.path, f"v{version:010d}-{uuid.uuid4().hex[:12]}")
-        writer = df.write.format(self.fmt).options(**options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(location)
-        snapshot = Snapshot(version, location, tag)
-        self._commit(snapshot)
-        return snapshot
-
-    def _commit(self, snapshot: Snapshot) -> None:
-        """Create the record file of a version, which fails if there is one already."""
-        sc = self.spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path(posixpath.join(self._log_path, f"v{snapshot.version:010d}.json"))
-        try:
-            out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
-        except Py4JJavaError as error:
-            if "AlreadyExists" in error.java_exception.getClass().getName():
-                raise ConcurrentWriteError(f"version {snapshot.version} of {self.path} is already published") from error
+def new_name() -> str:
+    """A name that no other load or run has; names sort by the time they were made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def add_load(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` as one more load of the table in the folder ``table``."""
+    rows.write.parquet(posixpath.join(table, f"load={new_name()}"))
+
+
+def read_loads(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of all loads of a table, repeated ones too; none if nothing was ever loaded."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    try:
+        return spark.read.schema(schema).parquet(table).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        out.write(bytearray(json.dumps(vars(snapshot)), "utf-8"))
-        out.close()
+        return spark.createDataFrame([], schema)

@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.functions import normalize_name, utc_date
+from civicframe.operators.clean import latest_per_key
 from civicframe.sources import schemas
-from civicframe.sources.ingest import snap_current, snap_unreadable
-from civicframe.sources.store import VersionedTable, table_location
-from civicframe.streaming.sinks import append_distinct, fan_out, upsert_latest, upsert_rows
+from civicframe.sources.ingest import snap_current, snap_landed, snap_unreadable
+from civicframe.sources.store import read_loads, table_location
+from civicframe.streaming.sinks import add_changes, add_parts
 
 # Late census records arrive up to 130 days after their survey; state is kept a little longer.
 LATENESS = "140 days"
 
-SNAP_SCHEMA = (
-    "month date, boro string, cd string, bc_snap_recipients bigint, bc_snap_households bigint, fetched_at timestamp"
-)
 COUNTS_SCHEMA = "boroname string, spc_common string, health string, steward string, count_tree_id bigint"
 DAILY_SCHEMA = "boroname string, survey_date date, n_trees bigint"
 
@@ -36,12 +34,10 @@ def _read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger
     return reader.parquet(source)
 
 
-def _current(spark: SparkSession, table: VersionedTable, schema: str) -> DataFrame:
-    """The table as published so far; empty with the given schema before the first rows arrive."""
-    df = table.read()
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+def _newest(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest value of every group that a stream has written; empty before the first rows arrive."""
+    changes = read_loads(spark, table, schema + ", written_at timestamp")
+    return latest_per_key(changes, keys, "written_at").drop("written_at")
 
 
 def _run(df: DataFrame, sink, checkpoint: str, mode: str) -> None:
@@ -63,23 +59,16 @@ def snap_ingest_stream(
 ) -> DataFrame:
     """Keep the typed benefit table current as pages land; returns the table.
 
-    Each micro-batch is reduced to its newest row per (month, cd) and merged
-    into the table, where the newest ``fetched_at`` wins, so batches may
-    arrive in any order. Rows with unreadable counts are also appended to a
+    Each micro-batch is reduced to its newest row per (month, cd) and added
+    to the table, where the newest ``fetched_at`` wins, so batches may
+    arrive in any order. Rows with unreadable counts are also added to a
     quarantine table. The table itself is the only state.
     """
-    table = VersionedTable(spark, posixpath.join(out_dir, "table"))
-    quarantine = VersionedTable(spark, posixpath.join(out_dir, "quarantine"))
+    table = posixpath.join(out_dir, "table")
     raw = _read_stream(spark, source, schemas.SNAP, max_files_per_trigger)
-    merge = upsert_latest(table, ["month", "cd"], "fetched_at")
-    set_aside = append_distinct(quarantine)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge(snap_current(batch), batch_id)
-        set_aside(snap_unreadable(batch), batch_id)
-
-    _run(raw, fan_out(sink), posixpath.join(out_dir, "checkpoint"), "append")
-    return _current(spark, table, SNAP_SCHEMA)
+    parts = {table: snap_current, table + "_quarantine": snap_unreadable}
+    _run(raw, add_parts(parts), posixpath.join(out_dir, "checkpoint"), "append")
+    return snap_landed(spark, table)
 
 
 COUNT_KEYS = ["boroname", "spc_common", "health", "steward"]
@@ -91,17 +80,17 @@ def tree_counts_stream(
     """Keep grouped tree counts current while census pages land; returns the counts table.
 
     A tree_id already seen is dropped by checkpointed deduplication state,
-    so a repeated row never adds to a count; each micro-batch upserts the
-    groups whose counts changed.
+    so a repeated row never adds to a count; each micro-batch adds the new
+    counts of the groups that changed.
     """
-    table = VersionedTable(spark, posixpath.join(out_dir, "table"))
+    table = posixpath.join(out_dir, "table")
     raw = _read_stream(spark, source, schemas.TREES, max_files_per_trigger)
     rows = raw.select("tree_id", *COUNT_KEYS).dropDuplicates(["tree_id"])
     counts = rows.withColumn("spc_common", normalize_name("spc_common")).groupBy(*COUNT_KEYS).agg(
         F.count("tree_id").alias("count_tree_id")
     )
-    _run(counts, fan_out(upsert_rows(table, COUNT_KEYS)), posixpath.join(out_dir, "checkpoint"), "update")
-    return _current(spark, table, COUNTS_SCHEMA)
+    _run(counts, add_changes(table), posixpath.join(out_dir, "checkpoint"), "update")
+    return _newest(spark, table, COUNTS_SCHEMA, COUNT_KEYS)
 
 
 def tree_intake_daily_stream(
@@ -113,15 +102,15 @@ def tree_intake_daily_stream(
     landing up to that late still count in their survey day; repeats of a
     tree_id within that window count once.
     """
-    table = VersionedTable(spark, posixpath.join(out_dir, "table"))
+    table = posixpath.join(out_dir, "table")
     raw = _read_stream(spark, source, schemas.TREES, max_files_per_trigger)
     rows = raw.select("tree_id", "boroname", "created_at").withWatermark("created_at", LATENESS)
     rows = rows.dropDuplicatesWithinWatermark(["tree_id"])
     daily = rows.groupBy("boroname", utc_date("created_at").alias("survey_date")).agg(
         F.count(F.lit(1)).alias("n_trees")
     )
-    _run(daily, fan_out(upsert_rows(table, ["boroname", "survey_date"])), posixpath.join(out_dir, "checkpoint"), "update")
-    return _current(spark, table, DAILY_SCHEMA)
+    _run(daily, add_changes(table), posixpath.join(out_dir, "checkpoint"), "update")
+    return _newest(spark, table, DAILY_SCHEMA, ["boroname", "survey_date"])
 
 
 def snap_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

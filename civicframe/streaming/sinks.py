@@ -1,86 +1,40 @@
-"""Idempotent ``foreachBatch`` sinks that upsert micro-batches into a versioned table.
+"""``foreachBatch`` sinks that add each micro-batch to a table of loads.
 
-Each sink publishes one snapshot per micro-batch, tagged with the batch id; a
-replayed batch finds its tag and does nothing. Empty batches (such as those
-that only advance a watermark) publish nothing either.
+A batch never touches what earlier ones wrote. A batch that is replayed after a stop is written again, which
+changes nothing: its rows are the same, and reading keeps one row of each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from civicframe.operators.clean import latest_per_key
-from civicframe.sources.store import VersionedTable
+from civicframe.sources.store import add_load
 
 BatchSink = Callable[[DataFrame, int], None]
 
 
-def _tag(batch: DataFrame, batch_id: int) -> str:
-    """Names a batch of one stream; a stream with a new checkpoint counts its batches anew."""
-    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{stream}-batch-{batch_id}"
-
-
-def upsert_rows(table: VersionedTable, keys: Sequence[str]) -> BatchSink:
-    """Replace the table's rows whose keys appear in the batch (null-safe), keep the rest.
-
-    For streams in update mode, where each batch carries the complete new
-    value of every group it changed, so applying a batch twice is harmless.
-    """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or table.has_tag(_tag(batch, batch_id)):
-            return
-        current = table.read()
-        if current is None:
-            merged = batch
-        else:
-            cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-            merged = current.join(batch, cond, "left_anti").unionByName(batch)
-        table.publish(merged, tag=_tag(batch, batch_id))
-
-    return sink
-
-
-def upsert_latest(table: VersionedTable, keys: Sequence[str], order_by: str) -> BatchSink:
-    """Merge a batch into the table keeping, per key, the row with the greatest ``order_by``.
-
-    An older row never replaces a newer one, so batches may arrive in any order.
-    """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or table.has_tag(_tag(batch, batch_id)):
-            return
-        current = table.read()
-        rows = batch if current is None else current.unionByName(batch)
-        table.publish(latest_per_key(rows, keys, order_by), tag=_tag(batch, batch_id))
-
-    return sink
-
-
-def append_distinct(table: VersionedTable) -> BatchSink:
-    """Add a batch's rows to the table, keeping one copy of identical rows."""
+def add_changes(table: str) -> BatchSink:
+    """Add the changed groups of a stream in update mode, with the time ``written_at`` that tells the newest value."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty() or table.has_tag(_tag(batch, batch_id)):
-            return
-        current = table.read()
-        rows = batch if current is None else current.unionByName(batch)
-        table.publish(rows.dropDuplicates(), tag=_tag(batch, batch_id))
+        if not batch.isEmpty():
+            add_load(batch.withColumn("written_at", F.current_timestamp()), table)
 
     return sink
 
 
-def fan_out(*sinks: BatchSink) -> BatchSink:
-    """Apply several sinks to each batch; the batch is cached once for all of them."""
+def add_parts(parts: dict[str, Callable[[DataFrame], DataFrame]]) -> BatchSink:
+    """Add what each function makes of a batch to its table; the batch is kept for all of them."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for s in sinks:
-                s(batch, batch_id)
+            if not batch.isEmpty():
+                for table, part in parts.items():
+                    add_load(part(batch), table)
         finally:
             batch.unpersist()
 

@@ -1,13 +1,12 @@
-"""Landing jobs: typed output, quarantine, idempotent re-runs, atomic snapshots."""
+"""Landing jobs: typed output, quarantine, idempotent re-runs, loads that leave earlier ones alone."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from civicframe.sources import ingest
 from civicframe.sources.readers import read_table
-from civicframe.sources.store import ConcurrentWriteError, VersionedTable
+from civicframe.sources.store import add_load, read_loads
 
 
 def test_snap_ingest_is_idempotent_and_newest_wins(spark, data_root, tmp_path):
@@ -19,7 +18,7 @@ def test_snap_ingest_is_idempotent_and_newest_wins(spark, data_root, tmp_path):
     again = ingest.snap_ingest(spark, raw, target)
     assert again.table.count() == n1
     assert again.table.exceptAll(first.table).isEmpty()
-    assert VersionedTable(spark, target).current().version == 1
+    assert len(os.listdir(target)) == 2
     # A restatement older than the held row never replaces it.
     row = first.table.orderBy("month", "cd").limit(1).collect()[0]
     stale = raw.where((F.col("cd") == row.cd) & (F.substring("month", 1, 10) == str(row.month))).limit(1)
@@ -88,24 +87,20 @@ def test_boundaries_ingest_quarantines_non_numeric_ids(spark, tmp_path):
     assert [r.borough_cd_id for r in result.quarantine.collect()] == ["x1"]
 
 
-def test_uncommitted_snapshot_is_invisible(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    table.publish(spark.range(3))
-    # A writer that died after writing data but before committing leaves a folder nobody reads.
-    spark.range(100).write.parquet(str(tmp_path / "t" / "v0000000001-deadbeef0000"))
-    assert table.read().count() == 3
-    table.publish(spark.range(5))
-    assert table.read().count() == 5 and table.current().version == 1
-
-
-def test_second_of_two_writers_fails_and_overwrites_nothing(spark, tmp_path):
-    first, second = (VersionedTable(spark, str(tmp_path / "t")) for _ in range(2))
-    first.publish(spark.range(2))
-    mine, other = first.read(), second.read()
-    second.publish(other.unionByName(spark.range(10, 11)))
-    with pytest.raises(ConcurrentWriteError):
-        first.publish(mine.unionByName(spark.range(20, 21)))
-    assert sorted(r.id for r in first.read().collect()) == [0, 1, 10]
-    # Having read the newer version, the same writer succeeds.
-    first.publish(first.read().unionByName(spark.range(20, 21)))
-    assert sorted(r.id for r in second.read().collect()) == [0, 1, 10, 20]
+def test_a_load_leaves_earlier_files_alone(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert read_loads(spark, table, "id long").isEmpty()
+    files = lambda: {os.path.join(a, f): os.path.getmtime(os.path.join(a, f)) for a, _, names in os.walk(table) for f in names}
+    add_load(spark.range(3), table)
+    before = files()
+    add_load(spark.range(3, 5), table)
+    assert sorted(r.id for r in read_loads(spark, table, "id long").collect()) == [0, 1, 2, 3, 4]
+    assert before.items() < files().items()
+
+
+def test_a_load_that_stopped_half_way_is_invisible(spark, tmp_path):
+    table = str(tmp_path / "t")
+    add_load(spark.range(3), table)
+    # What a writer leaves that was stopped before it was done.
+    spark.range(100).write.parquet(str(tmp_path / "t" / "load=20200101T000000-stopped" / "_temporary" / "0"))
+    assert read_loads(spark, table, "id long").count() == 3

@@ -3,6 +3,9 @@
 import json
 import os
 
+import pytest
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from civicframe.plans import overview, snap
@@ -50,12 +53,13 @@ def test_csv_export_round_trip_equals_table(spark, data_root, tmp_path):
     assert by_year.exceptAll(enriched).isEmpty() and enriched.exceptAll(by_year).isEmpty()
 
 
-def test_export_replaces_whole_output(spark, tmp_path):
+def test_export_never_overwrites(spark, tmp_path):
     path = str(tmp_path / "out")
-    export_table(spark.range(10).withColumn("s", F.lit("a")), path, "csv")
-    export_table(spark.range(3).withColumn("s", F.lit(None).cast("string")), path, "csv")
-    back = read_export(spark, path, spark.range(1).withColumn("s", F.lit("a")).schema)
-    assert sorted((r.id, r.s) for r in back.collect()) == [(0, None), (1, None), (2, None)]
+    table = spark.range(3).withColumn("s", F.lit(None).cast("string"))
+    export_table(table, path, "csv")
+    with pytest.raises(AnalysisException):
+        export_table(spark.range(10).withColumn("s", F.lit("a")), path, "csv")
+    assert sorted((r.id, r.s) for r in read_export(spark, path, table.schema).collect()) == [(0, None), (1, None), (2, None)]
 
 
 def test_table_structure_counts_and_examples(spark, data_root):

@@ -6,10 +6,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civicframe.functions import utc_date
+from civicframe.operators.clean import latest_per_key
 from civicframe.plans.trees import tree_counts
 from civicframe.sources.ingest import snap_current
 from civicframe.sources.readers import read_table
+from civicframe.sources.store import read_loads
 from civicframe.streaming import jobs
+from civicframe.streaming.sinks import add_changes
 
 
 def land_in_pages(df, folder, prefix, n_pages, order_col):
@@ -57,30 +60,13 @@ def test_daily_intake_counts_late_rows_in_survey_day(spark, data_root, tmp_path)
 
 
 def test_replayed_batch_is_applied_once(spark, tmp_path):
-    from civicframe.sources.store import VersionedTable
-    from civicframe.streaming.sinks import append_distinct, upsert_latest, upsert_rows
-
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    sink = upsert_rows(table, ["k"])
+    sink = add_changes(str(tmp_path / "t"))
     first = spark.createDataFrame([("a", 1), (None, 2)], "k string, n long")
     sink(first, 0)
     sink(first, 0)
-    assert table.current().version == 0
     sink(spark.createDataFrame([(None, 5)], "k string, n long"), 1)
-    assert sorted(table.read().collect(), key=str) == sorted([("a", 1), (None, 5)], key=str)
-
-    latest = VersionedTable(spark, str(tmp_path / "latest"))
-    merge = upsert_latest(latest, ["k"], "t")
-    merge(spark.createDataFrame([("a", 2, "new")], "k string, t int, v string"), 0)
-    merge(spark.createDataFrame([("a", 1, "old")], "k string, t int, v string"), 1)
-    assert [r.v for r in latest.read().collect()] == ["new"]
-
-    log = VersionedTable(spark, str(tmp_path / "log"))
-    add = append_distinct(log)
-    add(spark.createDataFrame([("x",)], "s string"), 0)
-    add(spark.createDataFrame([("x",), ("y",)], "s string"), 1)
-    add(spark.createDataFrame([("x",), ("y",)], "s string"), 1)
-    assert sorted(r.s for r in log.read().collect()) == ["x", "y"]
+    found = latest_per_key(read_loads(spark, str(tmp_path / "t"), "k string, n long, written_at timestamp"), ["k"], "written_at")
+    assert sorted(((r.k, r.n) for r in found.collect()), key=str) == sorted([("a", 1), (None, 5)], key=str)
 
 
 def test_stream_with_no_pages_yet_returns_empty_table(spark, tmp_path):
