@@ -12,12 +12,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from civicframe.plans import companies, neighbourhoods, overview, snap, trees
+from civicframe.plans import companies, dashboards, history, neighbourhoods, overview, places, snap, trees
 from civicframe.sources import ingest
 from civicframe.sources.sinks import export_table
 from civicframe.streaming import jobs as streams
 
-MODULES = [companies, snap, trees, neighbourhoods, overview, ingest, streams]
+MODULES = [companies, snap, history, trees, places, neighbourhoods, dashboards, overview, ingest, streams]
 
 
 def available_jobs() -> dict:

@@ -8,9 +8,11 @@ from typing import Optional, Union
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.operators.ranking import page_rows
+from civicframe.operators.ranking import numbered_rows, page_rows
 
 Condition = Union[Column, str]
+#: Rows that an open-data service returns at a time if no limit is given.
+DEFAULT_PAGE = 1000
 
 
 def dataset_query(
@@ -43,3 +45,13 @@ def dataset_query(
     if not order_by:
         raise ValueError("paging needs an explicit order")
     return page_rows(out, order_by, limit, offset)
+
+
+def dataset_pages(df: DataFrame, order_by: Sequence[Column], page_rows: int = DEFAULT_PAGE, **request) -> DataFrame:
+    """All pages of a ``dataset_query`` at once: its rows with their ``page``, from 0, and ``position``, from 1.
+
+    A client that asks for one page after the other gets the same rows; here the request is computed once.
+    """
+    rows = numbered_rows(dataset_query(df, **request), order_by)
+    page = F.floor((F.col("position") - 1) / page_rows).cast("int").alias("page")
+    return rows.select(page, "position", *[c for c in rows.columns if c != "position"])

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicframe.sources.store import work_root
+
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... within each group in the given order.
@@ -117,3 +119,20 @@ def distinct_page(
         within = F.struct(*cols) <= F.struct(*[F.lit(v).alias(c) for c, v in zip(cols, bound)])
     rows = df.where(within).dropDuplicates()
     return page_rows(rows, [F.col(c).asc() for c in cols], limit, offset, name)
+
+
+def numbered_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number all rows 1, 2, ... in the given order, however many there are.
+
+    Rows are sorted in ranges, one for each task; the sizes of the ranges before it turn a row's place in its
+    range into its number. The order has to tell all rows apart.
+    """
+    work_root(df.sparkSession)
+    # The id of a row: the number of its range in the upper bits and its place there in the lower 33.
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_id", 33).alias("_part")
+    sizes = placed.groupBy(part).agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # as many rows as there are ranges
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    number = F.col("_offset") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+    return placed.withColumn("_part", part).join(offsets, "_part").select(*df.columns, number.alias(name))

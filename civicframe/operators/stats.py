@@ -40,7 +40,7 @@ def value_histogram(df: DataFrame, by: Sequence[str], value: str, count_name: st
     return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
     Used for intermediate tables read more than once: the histogram (bucket
@@ -114,34 +114,11 @@ def quantiles_from_histogram(
 
     Returns the group keys, ``n`` (total count) and one double column per
     probability. Null group keys form their own group.
-
-    Histogram rows are cut into value buckets; running counts are taken
-    within each (group, bucket), and a small table of per-(group, bucket)
-    totals gives each bucket its offset within its group, so running counts
-    become ranks without any task holding a whole group.
     """
     by = list(by)
-    bucketed = _bucketed(hist, value)
-    within = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.withColumn("_local_end", F.sum(count).over(within))
-
-    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum(count).alias("_bucket_total"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        totals.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)))
-        .withColumn("_total", F.sum("_bucket_total").over(Window.partitionBy(*by)))
-        .select(
-            F.col("_bucket").alias("_offset_bucket"),
-            "_offset",
-            "_total",
-            *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)],
-        )
-    )
-    cond = [F.col("_bucket") == F.col("_offset_bucket"), *[F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]]
-    joined = local.join(offsets, cond, "inner")
-
-    first = F.col("_offset") + F.col("_local_end") - F.col(count)  # 0-based rank of the value's first row
-    last = F.col("_offset") + F.col("_local_end") - F.lit(1)
+    joined = ranked_histogram(hist, by, value, count)
+    first = F.col("_first")
+    last = first + F.col(count) - F.lit(1)
     n = F.col("_total")
     positions = [(n - F.lit(1)).cast("double") * F.lit(float(p)) for p in probabilities]
 
@@ -177,11 +154,41 @@ def quantiles_from_histogram(
     return per_group.select(*by, "n", *outs)
 
 
+def ranked_histogram(hist: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
+    """A (group, value, count) histogram with ``_first``, the 0-based rank of each value's first row, and ``_total`` of the group.
+
+    Histogram rows are cut into value buckets; running counts are taken
+    within each (group, bucket), and a small table of per-(group, bucket)
+    totals gives each bucket its offset within its group, so running counts
+    become ranks without any task holding a whole group.
+    """
+    by = list(by)
+    bucketed = _bucketed(hist, value)
+    within = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.withColumn("_local_end", F.sum(count).over(within))
+
+    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum(count).alias("_bucket_total"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        totals.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)))
+        .withColumn("_total", F.sum("_bucket_total").over(Window.partitionBy(*by)))
+        .select(
+            F.col("_bucket").alias("_offset_bucket"),
+            "_offset",
+            "_total",
+            *[F.col(k).alias(f"_key{i}") for i, k in enumerate(by)],
+        )
+    )
+    cond = [F.col("_bucket") == F.col("_offset_bucket"), *[F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(by)]]
+    joined = local.join(offsets, cond, "inner").drop("_offset_bucket", *[f"_key{i}" for i in range(len(by))])
+    return joined.withColumn("_first", F.col("_offset") + F.col("_local_end") - F.col(count))
+
+
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group (nulls skipped), plus the count ``n``."""
-    hist = _materialized(value_histogram(df, by, value))
+    hist = materialized(value_histogram(df, by, value))
     return quantiles_from_histogram(hist, by, value, "_n", probabilities, names)
 
 
@@ -205,9 +212,9 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.5) -
     value histogram, and one more aggregate gives mean, whiskers and outliers.
     """
     keyed, keys = _whole_table_group(df, by)
-    hist = _materialized(value_histogram(keyed, keys, value))
+    hist = materialized(value_histogram(keyed, keys, value))
     quartiles = quantiles_from_histogram(hist, keys, value, "_n", QUARTILES, ["q1", "median", "q3"])
-    fences = _materialized(_fences(quartiles, coef).withColumnRenamed("n", "_count"))
+    fences = materialized(_fences(quartiles, coef).withColumnRenamed("n", "_count"))
     joined = _join_back(hist, fences, keys)
     v = F.col(value)
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
@@ -237,7 +244,7 @@ def flag_outliers(df: DataFrame, by: Sequence[str], value: str, coef: float = 1.
     keys; adaptive execution broadcasts them when their measured size is small.
     """
     keyed, keys = _whole_table_group(df, by)
-    fences = _materialized(outlier_fences(keyed, keys, value, coef))
+    fences = materialized(outlier_fences(keyed, keys, value, coef))
     joined = _join_back(keyed, fences, keys, "left")
     v = F.col(value)
     flag = (v < F.col("low_fence")) | (v > F.col("high_fence"))
@@ -253,7 +260,7 @@ def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cleaned = nan_to_null(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
     long = cleaned.unpivot([], list(columns), "column_name", "value")
-    hist = _materialized(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
+    hist = materialized(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
     present = hist.where(F.col("value").isNotNull())
     simple = hist.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_missing"),

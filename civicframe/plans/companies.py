@@ -8,13 +8,25 @@ value. Text is compared exactly: ``ny`` and ``NY`` are different states.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicframe.functions import safe_ratio, strip_space
+from civicframe.functions import apply_scalar, safe_ratio, strip_space
 from civicframe.operators.clean import complete_cases, distinct_copies, incomplete
 from civicframe.operators.ranking import distinct_page, nth_largest_group, rank_within
-from civicframe.operators.stats import approx_quantiles, box_stats, exact_quantiles, flag_outliers, summary_stats
+from civicframe.operators.stats import (
+    approx_quantiles,
+    box_stats,
+    exact_quantiles,
+    flag_outliers,
+    materialized,
+    ranked_histogram,
+    summary_stats,
+    value_histogram,
+)
 from civicframe.sources.readers import read_table
 
 NUMERIC_COLUMNS = ["company_id", "rank", "growth_rate", "revenue", "employees"]
@@ -211,6 +223,39 @@ def employment_box_approx(companies: DataFrame, accuracy: int = 1000) -> DataFra
     return out.select(F.col("state").alias("State"), F.col("industry").alias("Industry"), "n", "q1", "median", "q3")
 
 
+def search_key(name: str) -> str:
+    """A plain key that finds a name however its accents, capitals and punctuation are typed."""
+    plain = "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c)[0] != "M").lower()
+    kept = (c if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" else " " for c in plain)
+    return "-".join("".join(kept).split())
+
+
+def company_search_keys(companies: DataFrame, key: Callable[[str], str] = search_key) -> DataFrame:
+    """Every company's name beside what the function ``key`` makes of it."""
+    return _distinct(companies, "name").select("company_id", "name", apply_scalar("name", key).alias("search_key"))
+
+
+def company_peer_rank(companies: DataFrame) -> DataFrame:
+    """Where each complete company stands within its industry by revenue per employee.
+
+    Equal values share a position. Values are ranked as a histogram in parts, so no task holds a whole industry.
+    """
+    rows = _complete(companies, "industry", "revenue", "employees").where("employees > 0")
+    rows = rows.select("company_id", "industry", (F.col("revenue") / F.col("employees")).alias("revenue_per_employee"))
+    hist = materialized(value_histogram(rows, ["industry"], "revenue_per_employee"))
+    ranks = ranked_histogram(hist, ["industry"], "revenue_per_employee", "_n")
+    above = F.col("_total") - F.col("_first") - F.col("_n")
+    ranks = ranks.select(
+        "industry",
+        "revenue_per_employee",
+        F.col("_total").alias("n_peers"),
+        (above + 1).alias("position"),
+        safe_ratio("_first", F.col("_total") - 1).alias("share_below"),
+    )
+    found = rows.join(ranks, ["industry", "revenue_per_employee"])
+    return found.select("company_id", "industry", "revenue_per_employee", "n_peers", "position", "share_below")
+
+
 # Entry points: read the landed table from ``data_dir`` and run one analysis.
 
 
@@ -268,3 +313,12 @@ def employment_box_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def companies_growth_by_industry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies_growth_by_industry(load(spark, data_dir))
+
+
+def apply_scalar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search keys of company names, made by a plain Python function."""
+    return company_search_keys(load(spark, data_dir))
+
+
+def company_peer_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_peer_rank(load(spark, data_dir))

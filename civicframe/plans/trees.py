@@ -9,7 +9,8 @@ or stewardship values are groups of their own where an analysis keeps them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions import (
@@ -24,6 +25,7 @@ from civicframe.functions import (
 from civicframe.operators.aggregate import category_share, weighted_index
 from civicframe.operators.clean import distinct_copies
 from civicframe.operators.independence import independence_test
+from civicframe.operators.query import dataset_pages
 from civicframe.operators.ranking import distinct_page, rank_within, sorted_options, top_k_per_group
 from civicframe.operators.series import series_by_group
 from civicframe.operators.stats import approx_distinct, approx_quantiles, box_stats, heavy_hitters
@@ -97,12 +99,17 @@ def tree_counts(trees: DataFrame) -> DataFrame:
     return rows.groupBy("boroname", "spc_common", "health", "steward").agg(F.count("tree_id").alias("count_tree_id"))
 
 
+def problem_tags() -> Column:
+    """The tags in the comma-separated ``problems``, without spaces around them; empty ones are left out."""
+    return F.filter(F.transform(F.split("problems", ","), F.trim), lambda tag: tag != F.lit(""))
+
+
 def tree_problem_counts(trees: DataFrame) -> DataFrame:
     """Trees per borough and problem tag; a tree counts once under each of its tags.
 
     Trees whose problems are null count under a null tag; empty tags are left out.
     """
-    tags = F.filter(F.transform(F.split("problems", ","), F.trim), lambda tag: tag != F.lit(""))
+    tags = problem_tags()
     tags = F.coalesce(F.array_distinct(tags), F.array(F.lit(None).cast("string")))
     rows = distinct_trees(trees, "boroname", "problems").select("boroname", F.explode(tags).alias("problem"))
     return rows.groupBy("boroname", "problem").agg(F.count(F.lit(1)).alias("count_tree_id"))
@@ -327,6 +334,48 @@ def tree_quality_report(trees: DataFrame, districts: DataFrame) -> DataFrame:
 # Entry points: read the landed census from ``data_dir`` and run one analysis.
 
 
+def tree_counts_cube(trees: DataFrame) -> DataFrame:
+    """The grouped tree counts with every subtotal; ``grouped_by`` names the keys that a row is grouped by.
+
+    Trees are grouped by all keys first, so the 16 groupings only add up the few rows that this leaves.
+    """
+    keys = ["boroname", "spc_common", "health", "steward"]
+    cube = tree_counts(trees).cube(*keys).agg(F.sum("count_tree_id").alias("count_tree_id"), F.grouping_id().alias("left_out"))
+    chosen = [F.when(F.col("left_out").bitwiseAND(1 << (len(keys) - 1 - at)) == 0, key) for at, key in enumerate(keys)]
+    return cube.select(F.concat_ws(",", *chosen).alias("grouped_by"), *keys, "count_tree_id")
+
+
+def tree_problem_sets(trees: DataFrame, least_share: float = 0.01) -> DataFrame:
+    """Sets of problems that at least ``least_share`` of the trees with a known state have together.
+
+    ``lift`` compares this share with that of problems that meet by chance. Spark's frequent-pattern growth finds the sets.
+    """
+    baskets = distinct_trees(trees, "problems").where("problems is not null").select(F.array_distinct(problem_tags()).alias("items"))
+    n = baskets.count()
+    columns = "problems string, n_tags int, n_trees bigint, share double, lift double"
+    if not n:
+        return trees.sparkSession.createDataFrame([], columns)
+    # A little less than the share, as it is rounded; the exact share is checked below.
+    found = FPGrowth(minSupport=least_share * (1 - 1e-9)).fit(baskets).freqItemsets.where(F.col("freq") >= F.lit(least_share) * n - 1e-6)
+    share = F.col("freq") / n
+    single = found.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("tag"), share.alias("tag_share"))
+    sets = found.where(F.size("items") > 1).select(F.array_join(F.sort_array("items"), ",").alias("problems"), "items", "freq")
+    tags = sets.select("problems", F.size("items").alias("n_tags"), "freq", F.explode("items").alias("tag")).join(single, "tag")
+    by_chance = tags.groupBy("problems", "n_tags", "freq").agg(F.product("tag_share").alias("by_chance"))
+    return by_chance.select("problems", "n_tags", F.col("freq").alias("n_trees"), share.alias("share"), (share / F.col("by_chance")).alias("lift"))
+
+
+def live_trees_per_block(trees: DataFrame) -> DataFrame:
+    """Live trees per city block, most first, in pages as an open-data service returns them."""
+    return dataset_pages(
+        distinct_trees(trees, "block_id", "status"),
+        [F.desc("count_tree_id"), F.asc("block_id")],
+        where=F.col("status") == ALIVE,
+        group=["block_id"],
+        count=["tree_id"],
+    )
+
+
 def tree_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_counts(load(spark, data_dir))
 
@@ -421,3 +470,16 @@ def tree_problem_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steward_health_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return steward_health_test(load(spark, data_dir))
+
+
+def tree_counts_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tree_counts_cube(load(spark, data_dir))
+
+
+def tree_problem_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tree_problem_sets(load(spark, data_dir))
+
+
+def dataset_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live trees per city block, as pages of a request to the source."""
+    return live_trees_per_block(load(spark, data_dir))

@@ -44,3 +44,15 @@ def inferred_schema(text: DataFrame, na_marker: str | None = None) -> StructType
     kinds = {r.column_name: r for r in column_kinds(text, na_marker).collect()}
     fits = lambda r: r.kind != "integer" or r.longest <= MOST_DIGITS
     return StructType([StructField(c, TYPES[kinds[c].kind] if fits(kinds[c]) else StringType()) for c in text.columns])
+
+
+def load_report(tables: dict[str, tuple[DataFrame, str | None]]) -> DataFrame:
+    """The kind and the missing values of every column of several all-text tables, each with its own marker for them."""
+    parts = [
+        column_kinds(text, marker).select(F.lit(name).alias("table_name"), "column_name", "kind", "n_missing")
+        for name, (text, marker) in tables.items()
+    ]
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.unionByName(part)
+    return whole

@@ -45,6 +45,17 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A CSV export with a header as text, with the columns that its header names; blank fields are empty texts."""
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path)
+    return raw.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
+
+
+def json_text(spark: SparkSession, path: str) -> DataFrame:
+    """JSON records, one in a line, as text, with all columns that any record has."""
+    return spark.read.option("primitivesAsString", True).json(path)
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, na_marker: str = "NA", multi_line: bool = False
 ) -> DataFrame:

@@ -5,20 +5,21 @@ from __future__ import annotations
 import posixpath
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions import normalize_name, utc_date
 from civicframe.operators.clean import latest_per_key
 from civicframe.sources import schemas
-from civicframe.sources.ingest import snap_current, snap_landed, snap_unreadable
-from civicframe.sources.store import read_loads, table_location
+from civicframe.sources.ingest import snap_current, snap_landed, snap_typed, snap_unreadable
+from civicframe.sources.store import add_load, read_loads, table_location
 from civicframe.streaming.sinks import add_changes, add_parts
 
 # Late census records arrive up to 130 days after their survey; state is kept a little longer.
 LATENESS = "140 days"
 
 COUNTS_SCHEMA = "boroname string, spc_common string, health string, steward string, count_tree_id bigint"
+TOTALS_SCHEMA = "boro string, month date, recipients bigint, n_restated bigint, revised_by bigint"
 DAILY_SCHEMA = "boroname string, survey_date date, n_trees bigint"
 
 
@@ -113,6 +114,52 @@ def tree_intake_daily_stream(
     return _newest(spark, table, DAILY_SCHEMA, ["boroname", "survey_date"])
 
 
+def benefit_totals(versions: DataFrame) -> DataFrame:
+    """Per borough and month: current recipients, restated districts and what restatements changed.
+
+    ``versions`` holds the first and the last version of each district's month, in any number of parts.
+    """
+    first, last = F.min("first").alias("first"), F.max("last").alias("last")
+    single = versions.groupBy("month", "cd").agg(first, last)
+    change = F.coalesce(F.sum(F.col("last.n") - F.col("first.n")), F.lit(0))
+    return single.groupBy(F.col("last.boro").alias("boro"), "month").agg(
+        F.sum("last.n").alias("recipients"),
+        F.count_if(F.col("last.fetched_at") > F.col("first.fetched_at")).alias("n_restated"),
+        change.alias("revised_by"),
+    )
+
+
+def snap_totals_stream(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: Optional[int] = None
+) -> DataFrame:
+    """Keep each borough's monthly recipients right while restated pages land; returns the totals.
+
+    Each micro-batch adds the first and the last version that it has of each district's month to the ``versions``, then
+    the new totals of the months it touched to the ``totals``. A restated count so takes the place of the old one. Pages
+    may come in any order, and a batch that is replayed after a stop changes nothing.
+    """
+    versions, totals = (posixpath.join(out_dir, name) for name in ("versions", "totals"))
+    version = "struct<fetched_at:timestamp,n:bigint,boro:string>"
+    kept = f"month date, cd string, first {version}, last {version}"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        value = F.struct("fetched_at", F.col("bc_snap_recipients").alias("n"), "boro")
+        rows = snap_typed(batch).groupBy("month", "cd").agg(F.min(value).alias("first"), F.max(value).alias("last"))
+        add_load(rows, versions)
+        months = rows.select(F.col("month").alias("touched")).distinct()
+        touched = read_loads(spark, versions, kept).join(months, F.col("month").eqNullSafe(F.col("touched")), "left_semi")
+        add_load(benefit_totals(touched).withColumn("written_at", F.current_timestamp()), totals)
+
+    raw = _read_stream(spark, source, schemas.SNAP, max_files_per_trigger)
+    _run(raw, sink, posixpath.join(out_dir, "checkpoint"), "append")
+    # A month is written as a whole, so what its newest batch didn't write is out of date.
+    written = read_loads(spark, totals, TOTALS_SCHEMA + ", written_at timestamp")
+    newest = F.max("written_at").over(Window.partitionBy("month"))
+    return written.withColumn("newest", newest).where("written_at = newest").drop("written_at", "newest")
+
+
 def snap_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = table_location(spark, data_dir, "streams/snap_ingest")
     return snap_ingest_stream(spark, landed_pages(spark, data_dir, "snap"), out)
@@ -126,3 +173,8 @@ def tree_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_intake_daily_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = table_location(spark, data_dir, "streams/tree_intake_daily")
     return tree_intake_daily_stream(spark, landed_pages(spark, data_dir, "trees"), out)
+
+
+def snap_totals_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = table_location(spark, data_dir, "streams/snap_totals")
+    return snap_totals_stream(spark, landed_pages(spark, data_dir, "snap"), out)
