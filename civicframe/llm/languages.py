@@ -8,10 +8,9 @@ belongs to the prototype with the largest cosine.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ DIMENSIONS = 512
 #: Tasks that share a sample; each returns one vector per language, however many files the sample comes from.
 LEARNING_TASKS = 24
 NO_LETTERS = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 class Profiles:

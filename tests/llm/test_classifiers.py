@@ -2,7 +2,7 @@
 
 import random
 
-from civicframe.llm.languages import identify_languages, learn_prototypes
+from civicframe.llm.languages import Profiles, identify_languages, learn_prototypes
 from civicframe.llm.licenses import scan_licenses
 from civicframe.llm.toxicity import Lexicon, learn_toxicity, score_toxicity
 
@@ -23,6 +23,12 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_numerals_are_no_letters(make_docs):
+    docs = make_docs([(1, "½ ②"), (2, "① 2 ٣ Ⅳ"), (3, "2 x"), (4, "_²_")])
+    found = identify_languages(docs, {"aa": Profiles().profile("x")}).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "aa", 4: "und"}
+
+
 def test_misspelled_terms_are_found():
     lexicon = Lexicon({"nuisance": 2.0, "pest": 1.0})
     assert [lexicon._find(w) for w in ("nuisance", "nuisanse", "nuisnce", "nuuisance", "xuisance", "nuisanxx", "pest", "pesd")] == [1, -2, -2, -2, -2, 0, 2, 0]
