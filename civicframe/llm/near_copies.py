@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.llm.components import connected_components
-from civicframe.llm.frames import Memo, per_text, settled
+from civicframe.llm.frames import Memo, per_text, settled, written
 
 #: 36 bands of 6 registers miss a pair with similarity 0.8 once in about 50,000 cases.
 BANDS, BAND_SIZE, BASE = 36, 6, 1.1
@@ -183,7 +183,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     groups = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     groups = groups.join(sizes, "component").withColumnRenamed("id", "doc_id").join(single, "doc_id")
-    members = settled(groups.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id"))
+    members = written(groups.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id"))
 
     # Small groups share tasks; large ones are cut into blocks with some members in common.
     bundles = 1 + members.where(F.col("size") <= BLOCK).count() // BLOCK
