@@ -10,7 +10,7 @@ Layout:
 * ``civicframe.operators``  table operators (cleaning, aggregation, statistics,
   ranking, reshaping, profiling, search)
 * ``civicframe.sources``    readers with declared schemas, ingest jobs with
-  quarantine and merge, and atomic versioned table writes
+  quarantine, and tables that grow load by load
 * ``civicframe.plans``      the analyses themselves, each a function of
   DataFrames plus a ``*_job(spark, data_dir)`` entry point
 * ``civicframe.streaming``  Structured Streaming versions of the landing jobs
