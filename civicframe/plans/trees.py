@@ -25,6 +25,7 @@ from civicframe.functions import (
 from civicframe.operators.aggregate import category_share, weighted_index
 from civicframe.operators.clean import distinct_copies
 from civicframe.operators.independence import independence_test
+from civicframe.operators.odds import adjusted_odds
 from civicframe.operators.query import dataset_pages
 from civicframe.operators.ranking import distinct_page, rank_within, sorted_options, top_k_per_group
 from civicframe.operators.series import series_by_group
@@ -122,6 +123,18 @@ def steward_health_test(trees: DataFrame) -> DataFrame:
     return independence_test(rows, ["boroname", "spc_common"], "steward", "health", count="n_trees")
 
 
+def stewardship_effect(trees: DataFrame) -> DataFrame:
+    """How much stewardship changes the odds that a live tree is in good health.
+
+    Species, borough and trunk diameter are held equal; the odds are a multiple of those without stewards.
+    """
+    known = _alive() & _known("spc_common", "steward", "health", "tree_dbh")
+    rows = species_rows(trees, "boroname", "spc_common", "steward", "health", "tree_dbh", where=known)
+    rows = rows.withColumn("good", F.col("health") == "Good")
+    odds = adjusted_odds(rows, "good", "steward", "None", ["boroname", "spc_common"], ["tree_dbh"], count="n_trees")
+    return odds.select("steward", "n_trees", F.col("share").alias("good_share"), "odds_ratio")
+
+
 def tree_health_share(trees: DataFrame, species: str | None = None) -> DataFrame:
     """Share of each health grade among a borough's trees of one species.
 
@@ -472,6 +485,10 @@ def steward_health_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return steward_health_test(load(spark, data_dir))
 
 
+def stewardship_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stewardship_effect(load(spark, data_dir))
+
+
 def tree_counts_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_counts_cube(load(spark, data_dir))
 
