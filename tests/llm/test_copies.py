@@ -53,6 +53,14 @@ def test_near_copies_equal_brute_force_in_blocks_too(spark, make_docs, monkeypat
     assert found == {i: (len(sets[i]), want[i], want[i] == i) for i in want}
 
 
+def test_texts_that_share_a_template_are_no_candidates(spark, make_docs):
+    rng = random.Random(6)
+    template = words(rng, 60)
+    texts = [template + " " + words(rng, 50) for _ in range(300)]  # two of them have about a third of their shingles in common
+    sketches = near.sketch_documents(make_docs([*texts, template + " one", template + " two"]), 4)
+    assert {(r.a, r.b) for r in near.candidate_links(sketches, 80).collect()} == {(301, 300)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = random.Random(3)
     rows = [(0, None), (1, [0.0] * 4), (2, [1.0, None, 0.0, 0.0]), (3, [math.nan, 1.0, 0.0, 0.0]), (4, []), (5, [1.0, 0.0])]
