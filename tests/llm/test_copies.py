@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import Row
 
+from civicframe.llm import cover_tree, repeats
 from civicframe.llm import near_copies as near
-from civicframe.llm import repeats
 from civicframe.llm.cover_tree import near_vectors
 from civicframe.llm.exact_copies import find_copies
 
@@ -61,7 +63,10 @@ def test_texts_that_share_a_template_are_no_candidates(spark, make_docs):
     assert {(r.a, r.b) for r in near.candidate_links(sketches, 80).collect()} == {(301, 300)}
 
 
-def test_near_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize(("node", "strip_bytes"), [(4096, 32 << 20), (8, 32 << 20), (8, 2 * 8 * 8 * 4)])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, node, strip_bytes):
+    monkeypatch.setattr(cover_tree, "NODE", node)
+    monkeypatch.setattr(cover_tree, "STRIP_BYTES", strip_bytes)
     rng = random.Random(3)
     rows = [(0, None), (1, [0.0] * 4), (2, [1.0, None, 0.0, 0.0]), (3, [math.nan, 1.0, 0.0, 0.0]), (4, []), (5, [1.0, 0.0])]
     rows += [(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(6, 90)] + [(90, [2.0, 0.0]), (91, [3.0, 0.0])]
@@ -74,6 +79,12 @@ def test_near_vectors_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
 
 
+def test_many_nodes_make_few_strips():
+    centres = np.random.default_rng(7).normal(size=(100, 16))
+    groups, nodes = cover_tree.strips_of([Row(top=t, parts=1) for t in range(100)], centres, 16)
+    assert nodes == 13 and len(set(groups.values())) == 8
+
+
 @pytest.mark.parametrize("index_bytes", [repeats.INDEX_BYTES, 1500])
 def test_repeated_passages_equal_brute_force(spark, make_docs, monkeypatch, index_bytes):
     monkeypatch.setattr(repeats, "INDEX_BYTES", index_bytes)
