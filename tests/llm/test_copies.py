@@ -111,3 +111,9 @@ def test_lines_repeated_within_one_text_are_found(spark, make_docs, period):
     gone = {j for i in range(len(text) - width + 1) if counts[text[i : i + width]] > 1 for j in range(i, i + width)}
     (found,) = repeats.without_repeats(make_docs([text]), width).collect()
     assert gone and bytes(found.kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
+def test_equal_passages_give_one_span_each(spark):
+    texts = [(i, bytearray(b"the same line " * 40)) for i in range(5)]
+    found = repeats.repeated_spans(spark.createDataFrame(texts, "row long, bytes binary"), 100, repeats.SEED).collect()
+    assert len(found) == len(set(found)) and {r.row for r in found} == set(range(5))
