@@ -103,7 +103,9 @@ def _add_by_key(spark: SparkSession, rows: DataFrame, key: str, table_path_: str
     later load contradicts is set aside from then on.
     """
     add_load(rows.dropDuplicates(), table_path_)
-    clean, conflicts = split_key_conflicts(read_loads(spark, table_path_, rows.schema), key)
+    # A load holds no row twice, so rows can go straight to the task of their key, where they are compared and counted.
+    landed = read_loads(spark, table_path_, rows.schema).repartition(key)
+    clean, conflicts = split_key_conflicts(landed, key)
     reason = F.when(F.col(key).isNull(), F.lit(f"null {key}")).otherwise(F.lit(f"conflicting {key}"))
     return IngestResult(clean, conflicts.withColumn("reason", reason))
 

@@ -104,3 +104,10 @@ def test_a_load_that_stopped_half_way_is_invisible(spark, tmp_path):
     # What a writer leaves that was stopped before it was done.
     spark.range(100).write.parquet(str(tmp_path / "t" / "load=20200101T000000-stopped" / "_temporary" / "0"))
     assert read_loads(spark, table, "id long").count() == 3
+
+
+def test_reading_a_keyed_table_moves_its_rows_once(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d")], "tree_id long, address string")
+    table = ingest.trees_ingest(spark, rows, str(tmp_path / "trees")).table
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in table.collect()] == [(1, "a")]
