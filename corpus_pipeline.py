@@ -22,6 +22,8 @@ from civicframe.sources.readers import table_path
 from civicframe.sources.store import work_root
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Bytes from which a repeated passage counts as long: 50 words of running text are seldom shorter.
+PASSAGE_BYTES = 250
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts long passages that occur more than once; documents with nothing else go."""
-    left = without_repeats(docs.select(*COLUMNS), carried=("lang", "source", "n_chars"))
+    left = without_repeats(docs.select(*COLUMNS), PASSAGE_BYTES, carried=("lang", "source", "n_chars"))
 
     # A cut may leave parts of a character, which go too.
     whole = F.make_valid_utf8(F.col("kept").cast("string"))

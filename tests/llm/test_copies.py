@@ -113,6 +113,13 @@ def test_lines_repeated_within_one_text_are_found(spark, make_docs, period):
     assert gone and bytes(found.kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
 
 
+def test_a_line_repeated_in_one_text_gives_few_segments(spark):
+    # Substrings nearly as long as the passages: each period of the line has its own segments, which are all equal.
+    texts = spark.createDataFrame([(1, bytearray(b"the same line " * 200))], "row long, bytes binary")
+    found = repeats.text_segments(texts, 100, 98).collect()
+    assert len(found) < 30 and sum(r.passages * len(r.starts) for r in found) == 14 * 200 - 99
+
+
 def test_equal_passages_give_one_span_each(spark):
     texts = [(i, bytearray(b"the same line " * 40)) for i in range(5)]
     found = repeats.repeated_spans(spark.createDataFrame(texts, "row long, bytes binary"), 100, repeats.SEED).collect()
