@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.functions.geometry import edges, inside, polygons
@@ -11,6 +11,8 @@ from civicframe.operators.stats import materialized
 EARTH_RADIUS = 6_371_008.8  # metres
 #: Rows and columns of cells over the extent of all shapes.
 CELLS = 128
+#: Width of the cubes in which near points are looked for, as a multiple of the radius.
+CUBE_WIDTH = 6
 
 
 def _edges(shapes: DataFrame, id_column: str, geometry: str) -> DataFrame:
@@ -97,21 +99,28 @@ def touching_shapes(shapes: DataFrame, id_column: str, geometry: str = "geometry
     return pairs.unionByName(pairs.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
 
 
+def cubes_within(position: Column, reach: Column) -> Column:
+    """Along one axis, the numbers of the cubes that hold points within ``reach`` of a position: one or two."""
+    width = CUBE_WIDTH * reach
+    return F.array_distinct(F.array(F.floor((position - reach) / width), F.floor((position + reach) / width)))
+
+
 def nearest_neighbours(points: DataFrame, id_column: str, kind: str, latitude: str, longitude: str) -> DataFrame:
     """The nearest other point of the same ``kind`` for each point, and its great-circle distance in metres.
 
     Columns: the id, ``kind``, ``nearest_id`` (the smallest of equally near ones) and ``distance_m``; both null where the kind
     has no other point. Points at one place are 0 apart.
 
-    Each place looks for others within a small radius first: in a grid of cubes twice as wide, these lie in 8 cubes at
-    most. Only places that find none look again within a radius four times as large, and so on, so dense areas
+    Each place looks for others within a small radius first: in a grid of cubes six times as wide, these mostly lie in one or
+    two cubes and in 8 at most, so few copies of a place are moved. Only pairs within the radius are compared further. Only places that find none look again within a radius four times as large, and so on, so dense areas
     are done with before the cubes hold many points. The first radius follows from each kind's extent and number of places.
     """
-    rows = points.select(F.col(id_column).alias("id"), F.col(kind).alias("kind"), F.col(latitude).alias("lat"), F.col(longitude).alias("lon"))
+    columns = {"id": id_column, "kind": kind, "lat": latitude, "lon": longitude}
+    rows = materialized(points.select(*[F.col(column).alias(name) for name, column in columns.items()]))
     place = ["kind", "lat", "lon"]
     located = rows.where("lat = lat and lon = lon and not isnan(lat) and not isnan(lon)")
     least = materialized(located.groupBy(*place).agg(F.min("id").alias("first"), F.max("id").alias("last")))
-    second = located.join(least, place).where("id > first").groupBy(*place).agg(F.min("id").alias("second"))
+    second = located.join(least.where("first < last"), place).where("id > first").groupBy(*place).agg(F.min("id").alias("second"))
 
     phi, theta = F.radians("lat"), F.radians("lon")
     places = least.select(
@@ -125,17 +134,17 @@ def nearest_neighbours(points: DataFrame, id_column: str, kind: str, latitude: s
     open_places, found, growth = places.where("first = last"), None, 1
     while not open_places.isEmpty():
         reach = F.col("radius") * growth
-        near = lambda p: F.array_distinct(F.array(F.floor((F.col(p) - reach) / (2 * reach)), F.floor((F.col(p) + reach) / (2 * reach))))
-        asking = open_places.select(*place, "radius", *[near(p).alias(f"c{p}") for p in ("px", "py", "pz")])
+        asking = open_places.select(*place, "radius", *[cubes_within(F.col(p), reach).alias(f"c{p}") for p in ("px", "py", "pz")])
         for p in ("px", "py", "pz"):
             asking = asking.withColumn(f"c{p}", F.explode(f"c{p}"))
-        cubes = [F.floor(F.col(p) / (2 * reach)).alias(f"c{p}") for p in ("px", "py", "pz")]
+        cubes = [F.floor(F.col(p) / (CUBE_WIDTH * reach)).alias(f"c{p}") for p in ("px", "py", "pz")]
         others = places.select("kind", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), F.col("first").alias("other"), *cubes)
         pairs = asking.join(others, ["kind", "cpx", "cpy", "cpz"]).where("lat != lat2 or lon != lon2")
         half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
         distance = half("lat", "lat2") + F.cos(F.radians("lat")) * F.cos(F.radians("lat2")) * half("lon", "lon2")
-        best = pairs.groupBy(*place, "radius").agg(F.min(F.struct(distance.alias("h"), "other")).alias("best"))
-        done = materialized(best.where(2 * F.sqrt("best.h") <= reach).select(*place, "best.other", "best.h"))
+        within = pairs.select(*place, distance.alias("h"), "other", "radius").where(2 * F.sqrt("h") <= reach)
+        best = within.groupBy(*place).agg(F.min(F.struct("h", "other")).alias("best"))
+        done = materialized(best.select(*place, "best.other", "best.h"))
         found = done if found is None else found.unionByName(done)
         open_places, growth = materialized(open_places.join(done, place, "left_anti")), growth * 4
 

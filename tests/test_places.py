@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from civicframe.operators.spatial import nearest_neighbours, touching_shapes, with_shapes
+from civicframe.operators.spatial import cubes_within, nearest_neighbours, touching_shapes, with_shapes
 from civicframe.plans import places, trees
 from civicframe.sources.readers import read_table
 
@@ -107,6 +107,11 @@ def test_nearest_points_equal_brute_force(spark):
             assert distance == pytest.approx(min(others)[0], rel=1e-9, abs=1e-6) and nearest == min(others)[1]
 
 
+def test_most_points_look_into_one_cube_along_an_axis(spark):
+    cubes = spark.range(1000).select(F.size(cubes_within(F.col("id") / 100, F.lit(0.1))).alias("many"))
+    assert cubes.agg(F.avg("many")).first()[0] < 1.5
+
+
 def test_neighbour_clusters_are_mutual(spark, data_root):
     tables = [read_table(spark, os.path.join(data_root, "sf0.001"), n) for n in ("snap", "districts", "boundaries")]
     rows = places.snap_neighbour_clusters(*tables).collect()
