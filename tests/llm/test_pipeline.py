@@ -51,7 +51,7 @@ def test_texts_stay_without_languages_to_learn_from(spark):
 def test_passages_of_over_fifty_words_are_cut_from_all_texts(spark):
     # Made up: 55 words of 5 letters and a space are 329 bytes.
     passage = " ".join("".join(random.Random(f"shared {i}").choices("abcdefgh", k=5)) for i in range(55))
-    texts = [f"{prose(i)} {passage} {prose(-i)}" for i in range(1, 4)] + [prose(9)]
+    texts = [f"{prose(i)}{i} {passage} {i}{prose(-i)}" for i in range(1, 4)] + [prose(9)]
     docs = spark.createDataFrame([(i, t, "aa", "made up", len(t)) for i, t in enumerate(texts)], SCHEMA)
     found = {r.doc_id: r.text for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
     assert found == {i: t.replace(f" {passage} ", "") for i, t in enumerate(texts)}
