@@ -6,10 +6,12 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from tokenizers import Tokenizer
 
+from civicframe.llm.bpe_automaton import TokenAutomaton
 from civicframe.llm.encoding import decode_documents, encode_documents, round_trip_digests
 from civicframe.llm.frames import tokenizer_spec
 from civicframe.llm.packing import best_fit, pack_documents
@@ -41,6 +43,16 @@ def test_encoding_and_counts_equal_the_library(spark, make_docs):
     assert digest == {i: (sha(",".join(map(str, w))), sha(t or "")) for i, (t, w) in enumerate(zip(texts, want))}
 
 
+def test_words_that_come_back_are_encoded_once():
+    own, made = library("byte_bpe_50k.json"), Counter()
+    automaton = TokenAutomaton(own.to_str())
+    automaton.pieces.make = lambda piece: made.update([piece]) or automaton.run(piece)
+    text = " ".join(map("".join, product("abcdefghilmnoprstuvé", repeat=4)))
+    want = own.encode(text, add_special_tokens=False).ids
+    assert automaton.encode(text) == want and automaton.encode(text) == want
+    assert len(made) == 20**4 and made.total() == len(made)
+
+
 def test_packing_keeps_every_token_once(spark, make_docs):
     texts, own = odd_texts(), library("word_bpe_49k.json")
     found = pack_documents(make_docs(texts), tokenizer_spec(spark, None, "word_bpe_49k.json"), capacity=64).collect()
