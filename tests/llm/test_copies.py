@@ -103,6 +103,14 @@ def test_repeated_passages_equal_brute_force(spark, make_docs, monkeypatch, inde
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in found} == want
 
 
+def test_repeated_passages_go_from_400_bytes_on(spark, make_docs):
+    passage = words(random.Random(8), 101)[:400]
+    texts = [f"A{passage}B", f"C{passage}D", f"E{passage[::-1][1:]}F", f"G{passage[::-1][1:]}H"]  # the last two share 399 bytes
+    found = repeats.without_repeats(make_docs(texts)).collect()
+    want = {0: ("AB", 400), 1: ("CD", 400), 2: (texts[2], 0), 3: (texts[3], 0)}
+    assert {r.doc_id: (bytes(r.kept).decode(), r.n_removed) for r in found} == want
+
+
 @pytest.mark.parametrize("period", [99 - repeats.SEED + at for at in (0, 1, 2, 3)])
 def test_lines_repeated_within_one_text_are_found(spark, make_docs, period):
     width, line = 100, "".join(random.Random(5).choices("abcdefgh", k=period))
