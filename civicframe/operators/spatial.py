Shuffle places once per search when looking for the nearest tree

Symptom: tree_nearest_same_species wrote ten times its input to shuffles.
Evidence: All places were shuffled by species to fetch one number, again to find those still without a neighbour, and all trees three more times to put the result together.
Fix: Small tables of known size go to the places instead, each place also meets itself so that unfinished ones stay in the same result, and only trees that share a place are joined back. Species travel as numbers, and rows that are alike lie together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1620 s, shuffle 10.09 -> 4.32 GB, spill 0.00 -> 0.10 GB, read 0.43 -> 0.49 GB, longest task 21 -> 38 s, peak JVM execution memory of a task 839 -> 1007 MB; at 6 GB of input CPU 7462 -> 5944 s, shuffle 62.97 -> 30.54 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.95 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 688 -> 654 MB; with hot keys, at 1 GB of input CPU 1569 -> 1187 s, shuffle 10.05 -> 4.29 GB, spill 0.00 -> 0.10 GB, read 0.43 -> 0.49 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 839 -> 1007 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,6 +106,58 @@ def cubes_within(position: Column, reach: Column) -> Column:
     return F.array_distinct(F.array(F.floor((position - reach) / width), F.floor((position + reach) / width)))
 
 
+def _sized(df: DataFrame) -> DataFrame:
+    """``df`` kept on the executors' disks and counted, so that Spark knows its size when it plans the next join.
+
+    A table below the session's broadcast limit then goes to the other one, which is not shuffled.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    kept.count()
+    return kept
+
+
+def _position(latitude: str, longitude: str) -> dict[str, Column]:
+    """The point on a sphere of radius 1, by axis."""
+    phi, theta = F.radians(latitude), F.radians(longitude)
+    return {"x": F.cos(phi) * F.cos(theta), "y": F.cos(phi) * F.sin(theta), "z": F.sin(phi)}
+
+
+def _nearest_places(places: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The nearest other place of its kind for each place with one id: ``kind``, ``lat``, ``lon``, ``id``, ``copies``, ``other``, ``h``.
+
+    ``places`` have ``first``, ``last`` and ``copies``, the smallest and largest id and the rows there, and from ``kinds`` the
+    ``number`` of their kind, which takes less room than its text, and the ``radius`` within which they look first.
+    """
+    place, cube = ["number", "lat", "lon"], ["cx", "cy", "cz"]
+    open_places, found, growth = places.where("first = last").select(*place, "radius"), None, 1
+    while found is None or not open_places.isEmpty():
+        reach = F.col("radius") * growth
+        asking = open_places.select("*", *[cubes_within(p, reach).alias(f"c{axis}") for axis, p in _position("lat", "lon").items()])
+        for c in cube:
+            asking = asking.withColumn(c, F.explode(c))
+        cubes = [F.floor(p / (CUBE_WIDTH * reach)).alias(f"c{axis}") for axis, p in _position("lat", "lon").items()]
+        others = places.select("number", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), F.col("first").alias("other"), "copies", *cubes)
+        half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
+        distance = half("lat", "lat2") + F.cos(F.radians("lat")) * F.cos(F.radians("lat2")) * half("lon", "lon2")
+        # Each place meets itself too, with no h, so those that find no other one stay in the result and can look again.
+        apart = (F.col("lat") != F.col("lat2")) | (F.col("lon") != F.col("lon2"))
+        within = asking.join(others, ["number", *cube]).where(2 * F.sqrt(distance) <= reach)
+        pairs = within.select(*place, "other", "copies", F.when(apart, distance).alias("h"))
+        itself = F.col("h").isNull()
+        near = pairs.groupBy(*place).agg(
+            F.max(F.when(itself, F.col("other"))).alias("id"),
+            F.max(F.when(itself, F.col("copies"))).alias("copies"),
+            F.min(F.when(~itself, F.struct("h", "other"))).alias("best"),
+        )
+        near = materialized(near.join(kinds, "number"))
+        open_places.unpersist()
+        done = near.where("best is not null").select("kind", "lat", "lon", "id", "copies", "best.other", "best.h")
+        found = done if found is None else found.unionByName(done)
+        open_places, growth = _sized(near.where("best is null").select(*place, "radius")), growth * 4
+    open_places.unpersist()
+    return found
+
+
 def nearest_neighbours(points: DataFrame, id_column: str, kind: str, latitude: str, longitude: str) -> DataFrame:
     """The nearest other point of the same ``kind`` for each point, and its great-circle distance in metres.
 
@@ -112,52 +165,40 @@ def nearest_neighbours(points: DataFrame, id_column: str, kind: str, latitude: s
     has no other point. Points at one place are 0 apart.
 
     Each place looks for others within a small radius first: in a grid of cubes six times as wide, these mostly lie in one or
-    two cubes and in 8 at most, so few copies of a place are moved. Only pairs within the radius are compared further. Only places that find none look again within a radius four times as large, and so on, so dense areas
-    are done with before the cubes hold many points. The first radius follows from each kind's extent and number of places.
+    two cubes and in 8 at most, so few copies of a place are moved. Only pairs within the radius are compared further. Only
+    places that find none look again within a radius four times as large, and so on, so dense areas are done with before the
+    cubes hold many points. The first radius follows from each kind's extent and number of places.
+
+    A place with one row stands for its point, so only the rows of places with several are joined back.
     """
     columns = {"id": id_column, "kind": kind, "lat": latitude, "lon": longitude}
     rows = materialized(points.select(*[F.col(column).alias(name) for name, column in columns.items()]))
     place = ["kind", "lat", "lon"]
-    located = rows.where("lat = lat and lon = lon and not isnan(lat) and not isnan(lon)")
-    least = materialized(located.groupBy(*place).agg(F.min("id").alias("first"), F.max("id").alias("last")))
-    second = located.join(least.where("first < last"), place).where("id > first").groupBy(*place).agg(F.min("id").alias("second"))
-
-    phi, theta = F.radians("lat"), F.radians("lon")
-    places = least.select(
-        *place, "first", "last", (F.cos(phi) * F.cos(theta)).alias("px"), (F.cos(phi) * F.sin(theta)).alias("py"), F.sin(phi).alias("pz")
+    usable = F.expr("kind is not null and lat is not null and lon is not null and not isnan(lat) and not isnan(lon)")
+    least = materialized(
+        rows.where(usable).groupBy(*place).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("copies"))
     )
-    extent = F.greatest(*[F.max(p) - F.min(p) for p in ("px", "py", "pz")])
-    kinds = places.groupBy("kind").agg(F.count("*").alias("places"), extent.alias("extent")).where("places > 1")
-    radius = (F.greatest("extent", F.lit(1e-9)) / F.sqrt("places") / 4).alias("radius")
-    places = materialized(places.join(kinds.select("kind", radius), "kind"))
 
-    open_places, found, growth = places.where("first = last"), None, 1
-    while not open_places.isEmpty():
-        reach = F.col("radius") * growth
-        asking = open_places.select(*place, "radius", *[cubes_within(F.col(p), reach).alias(f"c{p}") for p in ("px", "py", "pz")])
-        for p in ("px", "py", "pz"):
-            asking = asking.withColumn(f"c{p}", F.explode(f"c{p}"))
-        cubes = [F.floor(F.col(p) / (CUBE_WIDTH * reach)).alias(f"c{p}") for p in ("px", "py", "pz")]
-        others = places.select("kind", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), F.col("first").alias("other"), *cubes)
-        pairs = asking.join(others, ["kind", "cpx", "cpy", "cpz"]).where("lat != lat2 or lon != lon2")
-        half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
-        distance = half("lat", "lat2") + F.cos(F.radians("lat")) * F.cos(F.radians("lat2")) * half("lon", "lon2")
-        within = pairs.select(*place, distance.alias("h"), "other", "radius").where(2 * F.sqrt("h") <= reach)
-        best = within.groupBy(*place).agg(F.min(F.struct("h", "other")).alias("best"))
-        done = materialized(best.select(*place, "best.other", "best.h"))
-        found = done if found is None else found.unionByName(done)
-        open_places, growth = materialized(open_places.join(done, place, "left_anti")), growth * 4
-
-    result = rows.join(least.join(second, place, "left").select(*place, "first", "second"), place, "left")
-    if found is not None:
-        result = result.join(found, place, "left")
-    else:
-        result = result.select("*", F.lit(None).cast(rows.schema["id"].dataType).alias("other"), F.lit(None).cast("double").alias("h"))
-    shared = F.col("second").isNotNull()
+    extent = F.greatest(*[F.max(p) - F.min(p) for p in _position("lat", "lon").values()])
+    kinds = least.groupBy("kind").agg(F.count("*").alias("places"), extent.alias("extent"))
+    radius = F.when(F.col("places") > 1, F.greatest("extent", F.lit(1e-9)) / F.sqrt("places") / 4).alias("radius")
+    kinds = _sized(materialized(kinds.select("kind", F.monotonically_increasing_id().alias("number"), radius)))
+    # Rows that are alike lie together, so the joins by cube have less to move once it is compressed.
+    places = materialized(least.join(kinds, "kind").sortWithinPartitions("number", "lat", "lon"))
+    found = _nearest_places(places.where("radius is not null"), kinds)
+    kinds.unpersist()
+
+    several = _sized(least.where("copies > 1").select(*place, "first", "last"))
+    crowd = materialized(rows.join(several, place))
+    several.unpersist()
+    second = crowd.where("id > first").groupBy(*place).agg(F.min("id").alias("other")).withColumn("h", F.lit(0.0))
+    nearest = second.unionByName(found.where("copies > 1").select(*place, "other", "h"))
+    of_crowd = F.when(F.expr("first = last or id = first"), F.col("other")).otherwise(F.col("first")).alias("other")
+
+    none = [F.lit(None).cast(rows.schema["id"].dataType).alias("other"), F.lit(None).cast("double").alias("h")]
+    result = found.where("copies = 1").select("id", "kind", "other", "h")
+    result = result.unionByName(crowd.join(nearest, place, "left").select("id", "kind", of_crowd, "h"))
+    result = result.unionByName(places.where("copies = 1 and (radius is null or first is null)").select(F.col("first").alias("id"), "kind", *none))
+    result = result.unionByName(rows.where(~usable).select("id", "kind", *none))
     metres = 2 * EARTH_RADIUS * F.asin(F.sqrt(F.when(F.col("h") < 1, F.col("h")).when(F.col("h") >= 1, 1.0)))
-    return result.select(
-        F.col("id").alias(id_column),
-        F.col("kind").alias(kind),
-        F.when(shared, F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first"))).otherwise(F.col("other")).alias("nearest_id"),
-        F.when(shared, F.lit(0.0)).otherwise(metres).alias("distance_m"),
-    )
+    return result.select(F.col("id").alias(id_column), F.col("kind").alias(kind), F.col("other").alias("nearest_id"), metres.alias("distance_m"))

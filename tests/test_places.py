@@ -107,6 +107,24 @@ def test_nearest_points_equal_brute_force(spark):
             assert distance == pytest.approx(min(others)[0], rel=1e-9, abs=1e-6) and nearest == min(others)[1]
 
 
+def test_nearest_of_repeated_rows_and_missing_ids(spark):
+    points = [(1, "a", 1.0, 1.0), (1, "a", 1.0, 1.0), (2, "a", 1.5, 1.0), (None, "a", 3.0, 1.0), (3, "a", 3.5, 1.0), (None, "a", 1.5, 1.0)]
+    points += [(4, "a", None, 1.0), (5, "a", math.nan, 1.0), (6, "b", 1.0, 1.0), (6, "b", 1.0, 1.0), (None, "c", 1.0, 1.0)]
+    table = spark.createDataFrame(points, "tree int, kind string, lat double, lon double")
+    found = Counter((r.tree, r.nearest_id, r.distance_m and round(r.distance_m)) for r in nearest_neighbours(table, "tree", "kind", "lat", "lon").collect())
+    half_a_degree = 55598
+    want = {(1, 2, half_a_degree): 2, (2, 1, half_a_degree): 1, (None, 1, half_a_degree): 1, (3, None, half_a_degree): 1}
+    assert found == want | {(None, None, None): 2, (4, None, None): 1, (5, None, None): 1, (6, None, None): 2}
+    assert nearest_neighbours(table.limit(0), "tree", "kind", "lat", "lon").count() == 0
+
+
+def test_points_alone_at_their_place_are_not_joined_back(spark):
+    table = spark.range(200).selectExpr("id", "'a' kind", "id / 100 lat", "pmod(id * 7, 31) / 10 lon")
+    found = nearest_neighbours(table, "id", "kind", "lat", "lon")
+    assert found.where("nearest_id is not null").count() == 200
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # of the points that share a place
+
+
 def test_most_points_look_into_one_cube_along_an_axis(spark):
     cubes = spark.range(1000).select(F.size(cubes_within(F.col("id") / 100, F.lit(0.1))).alias("many"))
     assert cubes.agg(F.avg("many")).first()[0] < 1.5
