Test trees only against the edges of shapes near them

Symptom: tree_location_check spent nearly all of its time on telling which district shape a tree lies in.
Evidence: One stage took 117 of its task seconds: each tree was tested against every edge in its row of the grid, also in cells that lie wholly inside a shape.
Fix: Cells that no edge can pass are settled once, when the grid is made. Others leave out the edges to their left, and the grid is twice as fine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 560 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 117 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9390 -> 2779 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 221 -> 54 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1393 -> 488 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 120 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,7 +11,7 @@ from civicframe.operators.stats import materialized
 
 EARTH_RADIUS = 6_371_008.8  # metres
 #: Rows and columns of cells over the extent of all shapes.
-CELLS = 128
+CELLS = 256
 #: Width of the cubes in which near points are looked for, as a multiple of the radius.
 CUBE_WIDTH = 6
 
@@ -38,7 +38,8 @@ def shapes_by_cell(shapes: DataFrame, id_column: str, geometry: str = "geometry"
     """The shapes that reach into each cell of a grid, and the cell size.
 
     Columns: ``cx``, ``cy`` and ``shapes``, an array of ``id``, ``outline`` and ``holes`` for each polygon there. They hold
-    only the edges in the cell's row, which is enough to tell whether a point of the cell is inside.
+    only the edges in the cell's row that don't lie left of it, which is enough to tell whether a point of the cell is inside.
+    Where no edge can pass through the cell, all of its points are inside or none: both are null, or the polygon is left out.
     """
     lines = _edges(shapes, id_column, geometry)
     size = _cell_size(lines)
@@ -57,7 +58,19 @@ def shapes_by_cell(shapes: DataFrame, id_column: str, geometry: str = "geometry"
         F.collect_list(F.when(F.col("ring") > 0, F.col("edges"))).alias("holes"),
     )
     cells = parts.where("left is not null").select("*", F.explode(_cells(F.col("left"), F.col("right"), size)).alias("cx"))
-    return cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "outline", "holes")).alias("shapes")), size
+    column = lambda x: F.floor(x / size)
+    ahead = lambda ring: F.filter(ring, lambda s: column(F.greatest(s.x1, s.x2)) >= F.col("cx"))
+    near = cells.withColumn("outline", ahead("outline")).withColumn("holes", F.transform("holes", ahead))
+    passes = lambda ring: F.exists(ring, lambda s: column(F.least(s.x1, s.x2)) <= F.col("cx"))
+    centre = ((F.col("cx") + 0.5) * size, (F.col("cy") + 0.5) * size)
+    near = near.withColumn("passed", passes("outline") | F.exists("holes", passes))
+    near = near.where(F.col("passed") | _in_polygon(F.col("outline"), F.col("holes"), *centre))
+    edges_of = [F.when(F.col("passed"), F.col(c)).alias(c) for c in ("outline", "holes")]
+    return near.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", *edges_of)).alias("shapes")), size
+
+
+def _in_polygon(outline: Column, holes: Column, x: Column, y: Column) -> Column:
+    return inside(outline, x, y) & ~F.exists(holes, lambda hole: inside(hole, x, y))
 
 
 def with_shapes(points: DataFrame, shapes: DataFrame, id_column: str, x: str, y: str, name: str = "shape_ids") -> DataFrame:
@@ -68,7 +81,7 @@ def with_shapes(points: DataFrame, shapes: DataFrame, id_column: str, x: str, y:
     """
     cells, size = shapes_by_cell(shapes, id_column)
     place = points.withColumn("cx", F.floor(F.col(x) / size)).withColumn("cy", F.floor(F.col(y) / size))
-    lies_in = lambda s: inside(s.outline, F.col(x), F.col(y)) & ~F.exists(s.holes, lambda h: inside(h, F.col(x), F.col(y)))
+    lies_in = lambda s: s.outline.isNull() | _in_polygon(s.outline, s.holes, F.col(x), F.col(y))
     found = F.array_distinct(F.transform(F.filter("shapes", lies_in), lambda s: s.id))
     joined = place.join(cells, ["cx", "cy"], "left")
     return joined.withColumn(name, F.coalesce(found, F.array())).drop("cx", "cy", "shapes")

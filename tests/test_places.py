@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from civicframe.operators.spatial import cubes_within, nearest_neighbours, touching_shapes, with_shapes
+from civicframe.operators.spatial import cubes_within, nearest_neighbours, shapes_by_cell, touching_shapes, with_shapes
 from civicframe.plans import places, trees
 from civicframe.sources.readers import read_table
 
@@ -57,6 +57,14 @@ def test_points_lie_in_shapes_but_not_in_their_holes(spark):
     assert {r.id: set(r.shape_ids) for r in found.collect()} == want
 
 
+def test_only_cells_at_an_edge_hold_edges(spark):
+    cells, size = shapes_by_cell(spark.createDataFrame(SHAPES[:1], "shape int, geometry string"), "shape")
+    found = {(r.cx, r.cy): r.shapes for r in cells.collect()}
+    cell = lambda x, y: found.get((int(x // size), int(y // size)))
+    assert [(s.id, s.outline, s.holes) for s in cell(7, 7)] == [(1, None, None)]
+    assert cell(3, 3) is None and cell(10, 5)[0].outline and cell(2, 3)[0].holes
+
+
 def test_shapes_touch_at_edges_corners_and_from_within(spark):
     shapes = spark.createDataFrame(SHAPES, "shape int, geometry string")
     assert {(r.id, r.other) for r in touching_shapes(shapes, "shape").collect()} == {(1, 3), (3, 1), (1, 4), (4, 1)}
