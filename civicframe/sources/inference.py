@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-# Whole values only; the first kind that fits every value of a column wins.
+# Whole values only. Each value is matched until the first kind that fits it.
 PATTERNS = {
     "integer": r"^[+-]?[0-9]+\z",
     "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
@@ -25,18 +25,21 @@ def column_kinds(text: DataFrame, na_marker: str | None = None) -> DataFrame:
     without values is ``string``. ``longest`` is the length of its longest value.
     """
     markers = ["NaN", *([na_marker] if na_marker is not None else [])]
-    facts = []
-    for name in text.columns:
+    judged, facts = [], []
+    for i, name in enumerate(text.columns):
         column = F.col(f"`{name}`")
         value = F.when(~column.isin(markers), column)
-        misfits = [F.count_if(~value.rlike(pattern)).alias(kind) for kind, pattern in PATTERNS.items()]
-        counts = [F.count_if(value.isNull()).alias("n_missing"), F.count(value).alias("n"), F.max(F.length(value)).alias("longest")]
-        facts.append(F.struct(F.lit(name).alias("column_name"), *counts, *misfits))
-    kind = F.when(F.col("n") == 0, "string")
-    for name in PATTERNS:
-        kind = kind.when(F.col(name) == 0, name)
-    found = text.agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
-    return found.select("column_name", kind.otherwise("string").alias("kind"), "n_missing", "longest")
+        fits = [F.when(value.rlike(pattern), number) for number, pattern in enumerate(PATTERNS.values())]
+        fits = F.coalesce(*fits, F.when(value.isNotNull(), len(PATTERNS)))
+        judged += [fits.alias(f"fits{i}"), F.length(value).alias(f"length{i}")]
+        counts = [F.count_if(F.col(f"fits{i}").isNull()).alias("n_missing"), F.max(f"length{i}").alias("longest")]
+        facts.append(F.struct(F.lit(name).alias("column_name"), *counts, F.min(f"fits{i}").alias("first"), F.max(f"fits{i}").alias("last")))
+    integer, double, timestamp = range(len(PATTERNS))
+    # Every integer is a double too, so a column of both is double; no other kinds mix.
+    kind = F.when(F.col("last") == integer, "integer").when(F.col("last") == double, "double")
+    kind = kind.when((F.col("first") == timestamp) & (F.col("last") == timestamp), "timestamp").otherwise("string")
+    found = text.select(*judged).agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
+    return found.select("column_name", kind.alias("kind"), "n_missing", "longest")
 
 
 def inferred_schema(text: DataFrame, na_marker: str | None = None) -> StructType:

@@ -40,6 +40,14 @@ def test_kinds_fit_every_value(spark):
                      "none": ("string", 3), "line": ("string", 0)}
 
 
+def test_each_value_is_judged_once(spark):
+    kinds = column_kinds(spark.createDataFrame([("1", "2020-01-02 03:04"), ("1.5", "2")], "mixed string, other string"))
+    assert {r.column_name: r.kind for r in kinds.collect()} == {"mixed": "double", "other": "string"}
+    plan = kinds._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("Aggregate" in line and "RLIKE" in line for line in plan)
+    assert column_kinds(spark.createDataFrame([], "none string")).collect() == [("none", "string", 0, None)]
+
+
 def test_files_load_without_a_declared_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,share,name,code\n1,2.5,"x, y",123456789012345678901\n2,NA,,7\n')
     table = scan_csv(spark, str(tmp_path / "a.csv"))
